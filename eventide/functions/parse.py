@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters up to U+0020 (spaces, tabs, other controls).
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_INTEGER = r"^[+-]?[0-9]+$"
+# The characters U+0000 to U+0020 (controls, tab, space), trimmed from field edges.
+_CONTROLS_AND_SPACE = "".join(chr(i) for i in range(0x21))
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -22,26 +21,32 @@ def col_of(c: str | Column) -> Column:
 
 
 def trim_controls(c: str | Column) -> Column:
-    """Strip characters up to U+0020 from both ends (Spark's ``trim`` keeps tabs)."""
-    return F.regexp_replace(col_of(c), _EDGE_CONTROLS, "")
+    """Strip characters up to U+0020 from both ends (Spark's plain ``trim`` keeps tabs)."""
+    return F.btrim(col_of(c), F.lit(_CONTROLS_AND_SPACE))
 
 
 def strict_long(c: str | Column) -> Column:
-    """A base-10 integer that fits in 64 bits, else null."""
-    c = col_of(c)
-    return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
+    """A base-10 integer (optional sign, ASCII digits) that fits in 64 bits, else null.
+
+    Under ANSI rules ``try_cast`` accepts exactly that form for integers.
+    """
+    return col_of(c).try_cast("bigint")
 
 
 def strict_int(c: str | Column) -> Column:
     """A base-10 integer that fits in 32 bits, else null."""
-    c = col_of(c)
-    return F.when(c.rlike(_INTEGER), c.try_cast("int"))
+    return col_of(c).try_cast("int")
 
 
 def strict_finite_double(c: str | Column) -> Column:
-    """A finite decimal number, else null (NaN, Infinity and words are rejected)."""
+    """A finite decimal number, else null (NaN, Infinity and words are rejected).
+
+    The pattern check comes first because the floating-point cast also reads
+    forms such as ``1d`` or hexadecimal floats.
+    """
     c = col_of(c)
-    return F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+    value = c.try_cast("double")
+    return F.when(c.rlike(_DECIMAL) & ~F.isnan(value) & (F.abs(value) != float("inf")), value)
 
 
 def field(parts: Column, i: int) -> Column:

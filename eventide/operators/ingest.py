@@ -72,9 +72,8 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
             (~_epoch_ok(F.col("_epoch")), "epoch seconds is not an integer in range"),
         ]
     )
-    return parsed.select(
-        "*", reason.alias("reason"), _epoch_to_ts(F.when(reason.isNull(), F.col("_epoch"))).alias("ts")
-    ).drop("_n", "_epoch")
+    ts = _epoch_to_ts(F.when(_epoch_ok(F.col("_epoch")), F.col("_epoch")))
+    return parsed.select("*", reason.alias("reason"), ts.alias("ts")).drop("_n", "_epoch")
 
 
 def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -125,9 +124,8 @@ def parse_sensor(lines: DataFrame, line_col: str = "line") -> DataFrame:
             (F.col("temperature").isNull(), "temperature is not a finite number"),
         ]
     )
-    return parsed.select(
-        "*", reason.alias("reason"), _epoch_to_ts(F.when(reason.isNull(), F.col("_epoch"))).alias("ts")
-    ).drop("_n", "_epoch")
+    ts = _epoch_to_ts(F.when(_epoch_ok(F.col("_epoch")), F.col("_epoch")))
+    return parsed.select("*", reason.alias("reason"), ts.alias("ts")).drop("_n", "_epoch")
 
 
 def good(parsed: DataFrame, columns: list[str]) -> DataFrame:
