@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,12 +24,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and lineage-cutting tables go here so that they
-    survive the loss of an executor.  The setting is read from the session;
-    a job never invents a machine-local folder.
+    survive the loss of an executor.  The setting is read from the session.
+    Only a single-machine (``local``) session without the setting gets a
+    scratch folder of its own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder is as durable as the session itself.
+        root = tempfile.mkdtemp(prefix="eventide-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

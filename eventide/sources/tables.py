@@ -101,13 +101,17 @@ def read_line_stream(
     fmt: str = "parquet",
     schema: T.StructType = LINE_SCHEMA,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Watch a landing folder and read each new file of lines once.
 
     The file source records processed files in the query checkpoint, so a
-    restarted query picks up exactly the files it had not finished.
+    restarted query picks up exactly the files it had not finished.  ``glob``
+    restricts the folder to matching file names.
     """
     reader = spark.readStream.schema(schema).format(fmt)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
