@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the lateness audits and for the final
 results of the continuous jobs (rows judged in arrival order)."""
 
+from eventide.plans import logins_sql, orders_sql
 from eventide.plans.ingest_sql import SENSOR_ROWS
 from eventide.plans.leaderboards_sql import ACCESS_ROWS, BEHAVIOR_ROWS
 
@@ -77,3 +78,9 @@ FROM (SELECT *, {_missed(15, 5, 1)} AS missed FROM ({_prior(SENSOR_ROWS)})) r, r
 WHERE i > missed
 GROUP BY ALL
 """
+
+_ON_TIME_LOGINS = logins_sql.events_from(ON_TIME_LOGINS)
+STREAM_LOGIN_BURSTS = logins_sql.bursts_over(_ON_TIME_LOGINS)
+STREAM_LOGIN_PAIRS = logins_sql.runs_over(2, 2, _ON_TIME_LOGINS)
+STREAM_LOGIN_PATTERN = STREAM_LOGIN_PAIRS
+STREAM_ORDER_TIMEOUTS = orders_sql.strict_over(orders_sql.events_from(ON_TIME_ORDERS))

@@ -3,7 +3,12 @@
 _EVENTS = "SELECT DISTINCT event_id, user_id, event_type, event_time AS sec FROM login_events"
 
 
-def _runs(length: int, within: int) -> str:
+def events_from(source: str) -> str:
+    """Distinct login events of ``source`` (a table or a sub-query) with ``sec``."""
+    return f"SELECT DISTINCT event_id, user_id, event_type, event_time AS sec FROM ({source})"
+
+
+def runs_over(length: int, within: int, events: str = _EVENTS) -> str:
     lags = " AND ".join(f"lag(f, {j}) OVER w" for j in range(1, length))
     return f"""
 SELECT user_id, make_timestamp(fs * 1000000) AS first_ts, make_timestamp(sec * 1000000) AS last_ts,
@@ -11,24 +16,26 @@ SELECT user_id, make_timestamp(fs * 1000000) AS first_ts, make_timestamp(sec * 1
 FROM (
   SELECT *, f AND coalesce({lags}, false) AS run,
          lag(sec, {length - 1}) OVER w AS fs, lag(event_id, {length - 1}) OVER w AS fid
-  FROM (SELECT *, coalesce(event_type = 'fail', false) AS f FROM ({_EVENTS}))
+  FROM (SELECT *, coalesce(event_type = 'fail', false) AS f FROM ({events}))
   WINDOW w AS (PARTITION BY user_id ORDER BY sec, event_id)
 )
 WHERE run AND sec < fs + {within}
 """
 
 
-LOGIN_PAIRS = _runs(2, 2)
+LOGIN_PAIRS = runs_over(2, 2)
 LOGIN_PATTERN = LOGIN_PAIRS
-LOGIN_PATTERN_THREE = _runs(3, 2)
+LOGIN_PATTERN_THREE = runs_over(3, 2)
+
 
-# Bursts: deadlines are rows at failure time + 2 s, placed after events of the
-# same second; the buffer is the run of rows between two resets.
-LOGIN_BURSTS = f"""
+def bursts_over(events: str = _EVENTS) -> str:
+    """Bursts: deadlines are rows at failure time + 2 s, placed after events of
+    the same second; the buffer is the run of rows between two resets."""
+    return f"""
 WITH r AS (
-  SELECT user_id, sec AS t, 0 AS kind, event_id, coalesce(event_type = 'fail', false) AS hit FROM ({_EVENTS})
+  SELECT user_id, sec AS t, 0 AS kind, event_id, coalesce(event_type = 'fail', false) AS hit FROM ({events})
   UNION ALL
-  SELECT user_id, sec + 2, 1, event_id, false FROM ({_EVENTS}) WHERE event_type = 'fail'
+  SELECT user_id, sec + 2, 1, event_id, false FROM ({events}) WHERE event_type = 'fail'
 ), s AS (
   SELECT *, (kind = 1 OR NOT hit) AS reset,
          coalesce(sum(CASE WHEN kind = 1 OR NOT hit THEN 1 ELSE 0 END) OVER (
@@ -45,6 +52,9 @@ SELECT user_id, make_timestamp(f * 1000000) AS first_ts, make_timestamp(l * 1000
 FROM g WHERE closer = 1 AND hits >= 2
 """
 
+
+LOGIN_BURSTS = bursts_over()
+
 LOGIN_FAILURE_COUNTS = """
 SELECT user_id, make_timestamp(((floor(sec / 5)::BIGINT + i) * 5) * 1000000) AS window_end, count(*) AS failures
 FROM (SELECT DISTINCT event_id, user_id, event_time AS sec FROM login_events WHERE event_type = 'fail'),

@@ -2,17 +2,28 @@
 
 _EVENTS = "SELECT DISTINCT event_id, order_id, event_type, event_time AS sec FROM order_events"
 
-ORDER_TIMEOUTS = f"""
+
+def events_from(source: str) -> str:
+    """Distinct order events of ``source`` (a table or a sub-query) with ``sec``."""
+    return f"SELECT DISTINCT event_id, order_id, event_type, event_time AS sec FROM ({source})"
+
+
+def strict_over(events: str = _EVENTS) -> str:
+    """Strict matching: the very next event of the order settles a create."""
+    return f"""
 SELECT order_id, event_id AS create_event_id, make_timestamp(sec * 1000000) AS created_ts,
        make_timestamp((CASE WHEN ns IS NULL OR ns - sec >= 900 THEN sec + 900 ELSE ns END) * 1000000) AS resolved_ts,
        CASE WHEN ns IS NULL OR ns - sec >= 900 THEN 'timeout' WHEN nt = 'pay' THEN 'paid' ELSE 'interrupted' END AS status
 FROM (
   SELECT *, lead(sec) OVER w AS ns, lead(event_type) OVER w AS nt
-  FROM ({_EVENTS}) WINDOW w AS (PARTITION BY order_id ORDER BY sec, event_id)
+  FROM ({events}) WINDOW w AS (PARTITION BY order_id ORDER BY sec, event_id)
 )
 WHERE event_type = 'create'
 """
 
+
+ORDER_TIMEOUTS = strict_over()
+
 ORDER_TIMEOUTS_RELAXED = f"""
 SELECT order_id, event_id AS create_event_id, make_timestamp(sec * 1000000) AS created_ts,
        make_timestamp((CASE WHEN np - sec < 900 THEN np ELSE sec + 900 END) * 1000000) AS resolved_ts,

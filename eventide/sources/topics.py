@@ -45,9 +45,13 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
 
 
-def topic_dump_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_dump_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, glob: str | None = None
+) -> DataFrame:
     """Record files landing in a folder, read as a stream."""
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).format("parquet")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

@@ -23,8 +23,9 @@ from eventide.operators.arrival import prior_high_water
 from eventide.streaming.folders import last_state, write_once
 
 # Far-future event time (epoch seconds) of the marker that closes all windows
-# when the input has ended.
-END_OF_INPUT_SEC = 253_402_214_400  # 9999-12-31 00:00:00 UTC
+# when the input has ended: 2200-01-01 00:00:00 UTC, still inside the range
+# pandas timestamps can hold.
+END_OF_INPUT_SEC = 7_258_118_400
 END_BATCH_ID = 2**62
 
 

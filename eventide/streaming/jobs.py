@@ -10,10 +10,14 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventide.plans.topics import DEFAULT_TOPIC
 from eventide.session import new_run_folder, use_utc
-from eventide.sources.tables import read_line_stream
-from eventide.streaming import windowed
+from eventide.sources.tables import SCHEMAS, read_line_stream
+from eventide.sources.topics import topic_dump_stream
+from eventide.streaming import sequences, text, windowed
+from eventide.streaming.text import relay_topic
 
 
 def stream_hot_items(spark: SparkSession, base: str) -> DataFrame:
@@ -36,3 +40,77 @@ def stream_sensor_min(spark: SparkSession, base: str) -> DataFrame:
     job = windowed.sensor_min_job(spark, new_run_folder(spark, "stream_sensor_min"))
     out = job.run_to_end(read_line_stream(spark, base, glob="sensor_lines.parquet"))
     return out.select("sensor_id", "window_end", "min_temperature")
+
+
+def _feed(spark: SparkSession, base: str, table: str) -> DataFrame:
+    return read_line_stream(spark, base, schema=SCHEMAS[table], glob=f"{table}.parquet")
+
+
+def _alerts(out: DataFrame) -> DataFrame:
+    return out.select(
+        "user_id",
+        F.timestamp_seconds("first_sec").alias("first_ts"),
+        F.timestamp_seconds("last_sec").alias("last_ts"),
+        *[c for c in out.columns if c in ("failures", "first_event_id", "last_event_id")],
+    )
+
+
+def stream_login_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Failed-login burst alerts computed continuously over a login event stream."""
+    use_utc(spark)
+    job = sequences.login_bursts_job(spark, new_run_folder(spark, "stream_login_bursts"))
+    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+
+
+def stream_login_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Back-to-back failed-login alerts computed continuously."""
+    use_utc(spark)
+    job = sequences.login_pairs_job(spark, new_run_folder(spark, "stream_login_pairs"))
+    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+
+
+def stream_login_pattern(spark: SparkSession, base: str) -> DataFrame:
+    """The two-failure login pattern matched continuously (same rule as the pairs)."""
+    use_utc(spark)
+    job = sequences.login_pairs_job(spark, new_run_folder(spark, "stream_login_pattern"), length=2)
+    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+
+
+def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
+    """Order payment tracking run continuously: paid at once, timeouts when 15 minutes pass."""
+    use_utc(spark)
+    job = sequences.order_timeouts_job(spark, new_run_folder(spark, "stream_order_timeouts"))
+    out = job.run_to_end(_feed(spark, base, "order_events"))
+    return out.select(
+        "order_id",
+        "create_event_id",
+        F.timestamp_seconds("created_sec").alias("created_ts"),
+        F.timestamp_seconds("resolved_sec").alias("resolved_ts"),
+        "status",
+    )
+
+
+def stream_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Running word totals over a stream of text lines, upserted per batch."""
+    job = text.WordTotalsJob(spark, new_run_folder(spark, "stream_word_counts"))
+    return job.run_to_end(read_line_stream(spark, base, schema=SCHEMAS["text_lines"], glob="text_lines.parquet"))
+
+
+def stream_topic_lines(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Continuous relay of one topic's records as text lines.
+
+    Here the records come from a dump of the topic landing as files; with a
+    broker, pass ``sources.topics.topic_stream(spark, servers, topic)`` to
+    ``streaming.text.relay_topic`` instead.
+    """
+    run = new_run_folder(spark, "stream_topic_lines")
+    records = topic_dump_stream(spark, base, glob="topic_records.parquet")
+    relay_topic(records, f"{run}/lines", f"{run}/checkpoints/relay", topic, availableNow=True).awaitTermination()
+    return spark.read.schema("topic string, partition int, offset bigint, value string").parquet(f"{run}/lines")
+
+
+def stream_ingest_behavior(spark: SparkSession, base: str) -> DataFrame:
+    """Continuous ingest of behaviour log files into the typed and quarantine tables."""
+    use_utc(spark)
+    job = text.BehaviorIngestJob(spark, new_run_folder(spark, "stream_ingest_behavior"))
+    return job.run_to_end(read_line_stream(spark, base, glob="behavior_lines.parquet"))
