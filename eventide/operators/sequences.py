@@ -149,11 +149,14 @@ def deadline_bursts(
     slice_s = slice_seconds or default_slice_seconds(2 * gap_s)
     x = events.withColumn("_hit", F.coalesce(is_hit, F.lit(False)))
     x = _prepare(x, key, sec_col, dedup_cols, slice_s, before=2 * gap_s, after=0)
-    rows = x.select(key, "_slice", F.col(sec_col).alias("_t"), F.lit(0).alias("_kind"), "_hit", *order_cols)
-    deadlines = rows.where("_hit").select(
-        key, "_slice", (F.col("_t") + gap_s).alias("_t"), F.lit(1).alias("_kind"), F.lit(False).alias("_hit"), *order_cols
+    # Each event row also yields its deadline row (for hits) in the same pass.
+    event = F.struct(F.col(sec_col).alias("t"), F.lit(0).alias("kind"), F.col("_hit").alias("hit"))
+    deadline = F.when(
+        F.col("_hit"), F.struct((F.col(sec_col) + gap_s).alias("t"), F.lit(1).alias("kind"), F.lit(False).alias("hit"))
     )
-    both = rows.unionByName(deadlines)
+    both = x.select(
+        key, "_slice", *order_cols, F.explode(F.filter(F.array(event, deadline), lambda r: r.isNotNull())).alias("_r")
+    ).select(key, "_slice", *order_cols, F.col("_r.t").alias("_t"), F.col("_r.kind").alias("_kind"), F.col("_r.hit").alias("_hit"))
     is_reset = (F.col("_kind") == 1) | ~F.col("_hit")
     w = Window.partitionBy(key, "_slice").orderBy("_t", "_kind", *order_cols)
     seg = F.coalesce(F.sum(is_reset.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -57,7 +57,9 @@ def leaderboard(
     (code-point order for strings).  Columns: window_end, *group_by, rank, key, cnt.
     """
     groups = list(group_by or [])
-    counts = sliding_count(events, groups + [key], ts, size, slide, cluster_by_window=True)
+    # Counts shuffle by (window, key), which spreads hot keys and busy windows;
+    # the ranking then moves at most n rows per window and task.
+    counts = sliding_count(events, groups + [key], ts, size, slide)
     ranked = top_n(counts, ["window_end", *groups], [F.col("cnt").desc(), F.col(key).asc()], n)
     return ranked.select("window_end", *groups, F.col("rank").cast("int"), key, "cnt")
 

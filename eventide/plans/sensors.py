@@ -47,6 +47,6 @@ def sensor_min_processing_time(spark: SparkSession, base: str, size=SIZE, slide=
 
 def coldest_sensors(spark: SparkSession, base: str, n: int = 5, size=SIZE, slide=SLIDE) -> DataFrame:
     """The ``n`` sensors with the lowest minimum temperature in every sliding window."""
-    mins = sensor_min_of(readings(spark, base), size, slide, cluster_by_window=True)
+    mins = sensor_min_of(readings(spark, base), size, slide)
     ranked = top_n(mins, ["window_end"], [F.col("min_temperature").asc(), F.col("sensor_id").asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int"), "sensor_id", "min_temperature")

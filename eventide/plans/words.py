@@ -53,6 +53,7 @@ def running_counts_of(tokens: DataFrame, block_lines: int = RUNNING_COUNT_BLOCK)
     (one row per word and block), so their running sum per word is cheap.
     """
     blocked = tokens.withColumn("_block", F.floor(F.col("line_id") / F.lit(block_lines)).cast("bigint"))
+    # Per-block counts combine map-side before their shuffle.
     per_block = blocked.groupBy("word", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = per_block.select(
         "word",
