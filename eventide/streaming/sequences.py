@@ -19,8 +19,6 @@ pending deadline.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,150 +84,204 @@ class FeedGate:
 
 
 # ---------------------------------------------------------------- rules
-
-
-def _sorted_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame(columns=["key", "event_id", "event_type", "sec"])
-    return pd.concat(frames).sort_values(["sec", "event_id"], kind="stable")
-
-
-def burst_rule(gap: int, min_count: int, failure: str = "fail"):
-    """Per user: failures buffer until deadlines; see ``operators.sequences.deadline_bursts``."""
-
-    def step(key, pdfs, state: GroupState):
-        if pd.isna(key[0]):
-            return
-        if state.exists:
-            buf_sec, buf_id, deadlines = (list(v) for v in state.get)
-        else:
-            buf_sec, buf_id, deadlines = [], [], []
-        out = []
-
-        def fire(until_exclusive: float):
-            while deadlines and deadlines[0] < until_exclusive:
-                deadlines.pop(0)
-                if len(buf_sec) >= min_count:
-                    out.append((key[0], buf_sec[0], buf_sec[-1], len(buf_sec)))
-                buf_sec.clear()
-                buf_id.clear()
-
-        if not state.hasTimedOut:
-            for sec, eid, etype in _sorted_rows(pdfs)[["sec", "event_id", "event_type"]].itertuples(index=False):
-                fire(sec)
-                if etype == failure:
-                    buf_sec.append(int(sec))
-                    buf_id.append(int(eid))
-                    deadlines.append(int(sec) + gap)
-                else:
-                    buf_sec.clear()
-                    buf_id.clear()
-        watermark = state.getCurrentWatermarkMs()
-        fire(watermark / 1000.0)
-        if deadlines:
-            state.update((buf_sec, buf_id, deadlines))
-            state.setTimeoutTimestamp(max(deadlines[0] * 1000, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "first_sec", "last_sec", "failures"])
-
-    schema = "user_id bigint, first_sec bigint, last_sec bigint, failures bigint"
-    state = "buf_sec array<bigint>, buf_id array<bigint>, deadlines array<bigint>"
-    return step, schema, state
-
-
-def run_rule(length: int, within: int, failure: str = "fail"):
+#
+# A rule is applied to a *bucket* of keys at a time (keys hashed into a fixed
+# number of buckets): one call of the state function handles every key of the
+# bucket that has new events or due deadlines, which keeps the per-call cost
+# of the Python worker off the per-key path.  The bucket's state holds one
+# small entry per key that is still waiting for something.
+
+
+class BurstRule:
+    """Per user: failures buffer until deadlines (see ``operators.sequences.deadline_bursts``)."""
+
+    out_schema = "user_id bigint, first_sec bigint, last_sec bigint, failures bigint"
+    state_schema = "keys array<bigint>, buf array<array<bigint>>, deadlines array<array<bigint>>"
+
+    def __init__(self, gap: int, min_count: int, failure: str = "fail"):
+        self.gap, self.min_count, self.failure = gap, min_count, failure
+
+    def load(self, state):
+        keys, bufs, deadlines = state
+        return {k: [list(b), list(d)] for k, b, d in zip(keys, bufs, deadlines)}
+
+    def dump(self, entries):
+        keys = list(entries)
+        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
+
+    def new(self):
+        return [[], []]
+
+    def _fire(self, key, entry, limit, out):
+        buf, deadlines = entry
+        while deadlines and deadlines[0] < limit:
+            deadlines.pop(0)
+            if len(buf) >= self.min_count:
+                out.append((key, buf[0], buf[-1], len(buf)))
+            buf.clear()
+
+    def events(self, key, entry, rows, out):
+        buf, deadlines = entry
+        for sec, _, etype in rows:
+            self._fire(key, entry, sec, out)
+            if etype == self.failure:
+                buf.append(sec)
+                deadlines.append(sec + self.gap)
+            else:
+                buf.clear()
+
+    def settle(self, key, entry, watermark_ms, out):
+        """Fire what is due; return the next timeout (ms) or None when done."""
+        self._fire(key, entry, watermark_ms / 1000.0, out)
+        return entry[1][0] * 1000 if entry[1] else None
+
+
+class RunRule:
     """Per user: ``length`` adjacent failures, the last less than ``within`` after the first."""
 
-    def step(key, pdfs, state: GroupState):
-        if pd.isna(key[0]):
-            return
-        last_sec, last_id, last_fail = (list(v) for v in state.get) if state.exists else ([], [], [])
-        out = []
-        if not state.hasTimedOut:
-            for sec, eid, etype in _sorted_rows(pdfs)[["sec", "event_id", "event_type"]].itertuples(index=False):
-                fail = etype == failure
-                if fail and len(last_fail) == length - 1 and all(last_fail) and sec < last_sec[0] + within:
-                    first_sec, first_id = (last_sec[0], last_id[0]) if length > 1 else (sec, eid)
-                    out.append((key[0], first_sec, int(sec), first_id, int(eid)))
-                last_sec.append(int(sec))
-                last_id.append(int(eid))
-                last_fail.append(bool(fail))
-                if len(last_sec) > length - 1:
-                    del last_sec[0], last_id[0], last_fail[0]
-        watermark = state.getCurrentWatermarkMs()
-        # Once the watermark is past the oldest kept event plus ``within`` it
-        # can no longer start a run: the key's state can go.
-        if last_sec and (last_sec[-1] + within) * 1000 > watermark:
-            state.update((last_sec, last_id, last_fail))
-            state.setTimeoutTimestamp(max((last_sec[-1] + within) * 1000, watermark + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "first_sec", "last_sec", "first_event_id", "last_event_id"])
+    out_schema = "user_id bigint, first_sec bigint, last_sec bigint, first_event_id bigint, last_event_id bigint"
+    state_schema = "keys array<bigint>, secs array<array<bigint>>, ids array<array<bigint>>, fails array<array<boolean>>"
+
+    def __init__(self, length: int, within: int, failure: str = "fail"):
+        self.length, self.within, self.failure = length, within, failure
+
+    def load(self, state):
+        keys, secs, ids, fails = state
+        return {k: [list(a), list(b), list(c)] for k, a, b, c in zip(keys, secs, ids, fails)}
+
+    def dump(self, entries):
+        keys = list(entries)
+        return (keys, *[[entries[k][i] for k in keys] for i in range(3)])
+
+    def new(self):
+        return [[], [], []]
+
+    def events(self, key, entry, rows, out):
+        secs, ids, fails = entry
+        for sec, eid, etype in rows:
+            fail = etype == self.failure
+            if fail and len(fails) == self.length - 1 and all(fails) and (not secs or sec < secs[0] + self.within):
+                first_sec, first_id = (secs[0], ids[0]) if secs else (sec, eid)
+                out.append((key, first_sec, sec, first_id, eid))
+            secs.append(sec)
+            ids.append(eid)
+            fails.append(fail)
+            if len(secs) > self.length - 1:
+                del secs[0], ids[0], fails[0]
+
+    def settle(self, key, entry, watermark_ms, out):
+        # Kept events older than the watermark minus ``within`` can no longer
+        # start a run with anything still to come.
+        secs = entry[0]
+        if secs and (secs[-1] + self.within) * 1000 > watermark_ms:
+            return (secs[-1] + self.within) * 1000
+        return None
+
+
+class OrderRule:
+    """Per order: the very next event settles an open creation (strict matching)."""
 
-    schema = "user_id bigint, first_sec bigint, last_sec bigint, first_event_id bigint, last_event_id bigint"
-    state = "last_sec array<bigint>, last_id array<bigint>, last_fail array<boolean>"
-    return step, schema, state
+    out_schema = "order_id bigint, create_event_id bigint, created_sec bigint, resolved_sec bigint, status string"
+    state_schema = "keys array<bigint>, open_sec array<bigint>, open_id array<bigint>"
 
+    def __init__(self, within: int, create: str = "create", pay: str = "pay"):
+        self.within, self.create, self.pay = within, create, pay
 
-def order_rule(within: int, create: str = "create", pay: str = "pay"):
-    """Per order: the very next event settles an open creation (strict matching)."""
+    def load(self, state):
+        keys, secs, ids = state
+        return {k: [s, i] for k, s, i in zip(keys, secs, ids)}
 
-    def step(key, pdfs, state: GroupState):
-        if pd.isna(key[0]):
-            return
-        open_sec, open_id = state.get if state.exists else (None, None)
-        out = []
+    def dump(self, entries):
+        keys = list(entries)
+        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
 
-        def settle(status, resolved):
-            out.append((key[0], open_id, open_sec, resolved, status))
+    def new(self):
+        return [None, None]
 
+    def events(self, key, entry, rows, out):
+        for sec, eid, etype in rows:
+            open_sec, open_id = entry
+            if open_sec is not None:
+                if sec - open_sec >= self.within:
+                    out.append((key, open_id, open_sec, open_sec + self.within, "timeout"))
+                elif etype == self.pay:
+                    out.append((key, open_id, open_sec, sec, "paid"))
+                else:
+                    out.append((key, open_id, open_sec, sec, "interrupted"))
+                entry[0] = entry[1] = None
+            if etype == self.create:
+                entry[0], entry[1] = sec, eid
+
+    def settle(self, key, entry, watermark_ms, out):
+        open_sec, open_id = entry
+        if open_sec is None:
+            return None
+        deadline_ms = (open_sec + self.within) * 1000
+        # No event earlier than the deadline can still come once the watermark
+        # (newest time minus 1 ms) reaches the deadline minus 1 ms.
+        if watermark_ms >= deadline_ms - 1:
+            out.append((key, open_id, open_sec, open_sec + self.within, "timeout"))
+            entry[0] = entry[1] = None
+            return None
+        return deadline_ms - 2
+
+
+def bucket_step(rule):
+    """The ``applyInPandasWithState`` function that runs ``rule`` for a bucket of keys."""
+    columns = [f.split()[0] for f in rule.out_schema.split(", ")]
+
+    def step(bucket, pdfs, state: GroupState):
+        entries = rule.load(state.get) if state.exists else {}
+        out: list = []
         if not state.hasTimedOut:
-            for sec, eid, etype in _sorted_rows(pdfs)[["sec", "event_id", "event_type"]].itertuples(index=False):
-                sec = int(sec)
-                if open_sec is not None:
-                    if sec - open_sec >= within:
-                        settle("timeout", open_sec + within)
-                    elif etype == pay:
-                        settle("paid", sec)
-                    else:
-                        settle("interrupted", sec)
-                    open_sec, open_id = None, None
-                if etype == create:
-                    open_sec, open_id = sec, int(eid)
+            per_key: dict = {}
+            for pdf in pdfs:
+                for key, sec, eid, etype in zip(
+                    pdf["key"].tolist(), pdf["sec"].tolist(), pdf["event_id"].tolist(), pdf["event_type"].tolist()
+                ):
+                    if key is None or key != key:
+                        continue  # the end-of-input marker only moves the watermark
+                    per_key.setdefault(int(key), []).append((int(sec), int(eid), etype))
+            for key, rows in per_key.items():
+                rows.sort(key=lambda r: (r[0], r[1]))
+                entry = entries.get(key) or rule.new()
+                rule.events(key, entry, rows, out)
+                entries[key] = entry
         watermark = state.getCurrentWatermarkMs()
-        # No event earlier than the deadline can still come once the
-        # watermark (newest time minus 1 ms) reaches the deadline minus 1 ms.
-        if open_sec is not None and watermark >= (open_sec + within) * 1000 - 1:
-            settle("timeout", open_sec + within)
-            open_sec, open_id = None, None
-        if open_sec is not None:
-            state.update((open_sec, open_id))
-            state.setTimeoutTimestamp(max((open_sec + within) * 1000 - 2, watermark + 1))
+        waiting, next_ms = {}, None
+        for key, entry in entries.items():
+            due = rule.settle(key, entry, watermark, out)
+            if due is not None:
+                waiting[key] = entry
+                next_ms = due if next_ms is None else min(next_ms, due)
+        if waiting:
+            state.update(rule.dump(waiting))
+            state.setTimeoutTimestamp(max(next_ms, watermark + 1))
         elif state.exists:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=["order_id", "create_event_id", "created_sec", "resolved_sec", "status"])
+            yield pd.DataFrame(out, columns=columns)
 
-    schema = "order_id bigint, create_event_id bigint, created_sec bigint, resolved_sec bigint, status string"
-    state = "open_sec bigint, open_id bigint"
-    return step, schema, state
+    return step
 
 
 # ------------------------------------------------------------------ jobs
 
 
 class SequenceStreamJob:
-    """Gate plus one stateful rule over a typed event feed."""
+    """Gate plus one stateful rule over a typed event feed.
+
+    ``key_buckets`` is the number of hash buckets keys are grouped into for
+    the state function; it bounds the number of Python calls per micro-batch
+    and should be a few times the number of shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule):
+    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule, key_buckets: int = 256):
         self.spark = spark
         self.root = run_root
         self.gate = FeedGate(run_root, key_col)
-        self.step, self.out_schema, self.state_schema = rule
+        self.rule = rule
+        self.key_buckets = key_buckets
         self.results_root = f"{run_root}/results"
 
     def start_gate(self, events: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
@@ -243,11 +295,17 @@ class SequenceStreamJob:
     def start_rule(self, checkpoint: str, **trigger) -> StreamingQuery:
         ship_package(self.spark)
         accepted = self.spark.readStream.schema(ACCEPTED_SCHEMA).parquet(self.gate.staging_root)
+        bucket = F.pmod(F.xxhash64("key"), F.lit(self.key_buckets)).alias("bucket")
         matched = (
             accepted.withWatermark("ts", "1 millisecond")
-            .groupBy("key")
+            .select(bucket, "key", "event_id", "event_type", "sec", "ts")
+            .groupBy("bucket")
             .applyInPandasWithState(
-                self.step, self.out_schema, self.state_schema, "append", GroupStateTimeout.EventTimeTimeout
+                bucket_step(self.rule),
+                self.rule.out_schema,
+                self.rule.state_schema,
+                "append",
+                GroupStateTimeout.EventTimeTimeout,
             )
         )
         return (
@@ -259,7 +317,7 @@ class SequenceStreamJob:
         )
 
     def results(self) -> DataFrame:
-        return read_batches(self.spark, self.results_root, f"{self.out_schema}, batch_id bigint").drop("batch_id")
+        return read_batches(self.spark, self.results_root, f"{self.rule.out_schema}, batch_id bigint").drop("batch_id")
 
     def run_to_end(self, events: DataFrame) -> DataFrame:
         q = self.start_gate(events, f"{self.root}/checkpoints/gate", availableNow=True)
@@ -271,12 +329,12 @@ class SequenceStreamJob:
 
 
 def login_bursts_job(spark: SparkSession, run_root: str, gap="2 seconds", min_count: int = 2) -> SequenceStreamJob:
-    return SequenceStreamJob(spark, run_root, "user_id", burst_rule(to_seconds(gap), min_count))
+    return SequenceStreamJob(spark, run_root, "user_id", BurstRule(to_seconds(gap), min_count))
 
 
 def login_pairs_job(spark: SparkSession, run_root: str, gap="2 seconds", length: int = 2) -> SequenceStreamJob:
-    return SequenceStreamJob(spark, run_root, "user_id", run_rule(length, to_seconds(gap)))
+    return SequenceStreamJob(spark, run_root, "user_id", RunRule(length, to_seconds(gap)))
 
 
 def order_timeouts_job(spark: SparkSession, run_root: str, within="15 minutes") -> SequenceStreamJob:
-    return SequenceStreamJob(spark, run_root, "order_id", order_rule(to_seconds(within)))
+    return SequenceStreamJob(spark, run_root, "order_id", OrderRule(to_seconds(within)))
