@@ -43,12 +43,7 @@ def prior_high_water(
     v = F.lit(True) if valid is None else F.coalesce(valid, F.lit(False))
     t_valid = F.when(v, F.col(time_col))
     x = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)).cast("bigint")).withColumn("_tv", t_valid)
-    per_block = x.groupBy("_blk").agg(F.max("_tv").alias("_bmax"))
-    # One row per block: a running maximum over them is small enough for one task.
-    before_block = per_block.select(
-        "_blk",
-        F.max("_bmax").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_inherit"),
-    )
+    before_block = _inherited_max(x.groupBy("_blk").agg(F.max("_tv").alias("_bmax")), block)
     within = Window.partitionBy("_blk").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_local", F.max("_tv").over(within))
     x = x.join(before_block, "_blk", "left")
@@ -59,6 +54,25 @@ def prior_high_water(
     return x.withColumn(out_col, F.greatest(*parts)).drop("_blk", "_tv", "_local", "_inherit")
 
 
+def _inherited_max(per_block: DataFrame, block: int) -> DataFrame:
+    """For each block, the maximum over all earlier blocks (``_inherit``).
+
+    Blocks are grouped again into super-blocks of ``block`` blocks: the running
+    maximum runs within each super-block, and only one row per super-block
+    goes through the final single-partition running maximum.  However sparse
+    the arrival positions are, no task sees more than ``block`` rows.
+    """
+    sup = F.floor(F.col("_blk") / F.lit(block)).cast("bigint")
+    x = per_block.withColumn("_sup", sup)
+    earlier = Window.partitionBy("_sup").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_in_sup", F.max("_bmax").over(earlier))
+    per_sup = x.groupBy("_sup").agg(F.max("_bmax").alias("_smax"))
+    before_sup = per_sup.select(
+        "_sup", F.max("_smax").over(Window.orderBy("_sup").rowsBetween(Window.unboundedPreceding, -1)).alias("_from_sups")
+    )
+    return x.join(before_sup, "_sup").select("_blk", F.greatest("_in_sup", "_from_sups").alias("_inherit"))
+
+
 def windows_closed(ts_sec: Column, prior_sec: Column, size: int, slide: int, delay: int = 0) -> Column:
     """How many of a row's sliding windows were closed when it arrived.
 

@@ -23,7 +23,7 @@ from eventide.functions.durations import to_seconds
 
 # Slices are at least this long, and at least SLICE_FACTOR times the context
 # they need, so the copied context stays a small fraction of the data.
-MIN_SLICE_SECONDS = 3600
+MIN_SLICE_SECONDS = 300
 SLICE_FACTOR = 64
 
 

@@ -59,6 +59,9 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 def last_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The state rows written by the latest batch before ``batch_id``, if any."""
+    previous = batch_folder(root, batch_id - 1)
+    if batch_id > 0 and exists(spark, previous):
+        return spark.read.parquet(previous)
     try:
         states = spark.read.parquet(root)
     except AnalysisException:
