@@ -70,6 +70,7 @@ FROM (
 
 STREAM_HOT_ITEMS = _stream_ranked(BEHAVIOR_ROWS, "item_id", 3600, 300, 0, 5, "behavior = 'pv'")
 STREAM_HOT_URLS = _stream_ranked(ACCESS_ROWS, "url", 60, 5, 60, 5)
+STREAM_HOT_IPS = _stream_ranked(ACCESS_ROWS, "ip", 60, 5, 60, 5)
 
 STREAM_SENSOR_MIN = f"""
 SELECT sensor_id, make_timestamp(((floor(epoch / 5)::BIGINT + i) * 5) * 1000000) AS window_end,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ingest
 from eventide.operators.ranking import leaderboard_report, top_n
-from eventide.operators.windows import sliding_count
+from eventide.operators.windows import sliding_aggregate, sliding_count
 from eventide.session import use_utc
 from eventide.sources.tables import read_table
 
@@ -90,6 +90,21 @@ def behavior_window_counts(spark: SparkSession, base: str, size=HOUR, slide=FIVE
     return sliding_count(behavior_events(spark, base), ["behavior"], "ts", size, slide)
 
 
+def window_visitors(spark: SparkSession, base: str, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
+    """Exact distinct viewing users and page views per sliding hour window.
+
+    Views are first counted per (grain, user), so each window merges one row
+    per user and grain; the distinct count per window then runs on those.
+    """
+    views = page_views_of(behavior_events(spark, base))
+    per_user = sliding_aggregate(
+        views, ["user_id"], "ts", size, slide, [F.count(F.lit(1)).alias("_c")], [F.sum("_c").alias("_v")]
+    )
+    return per_user.groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("_v").cast("bigint").alias("views")
+    )
+
+
 def hot_items_of(events: DataFrame, behavior: str = "pv", n: int = 5, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
     return leaderboard(page_views_of(events, behavior), "item_id", "ts", size, slide, n)
 

@@ -91,6 +91,24 @@ URL_WINDOW_COUNTS = _counts(ACCESS_ROWS, "url", 60, 5)
 IP_WINDOW_COUNTS = _counts(ACCESS_ROWS, "ip", 60, 5)
 URL_METHOD_COUNTS = _counts(ACCESS_ROWS, "method", 60, 5)
 
-# Reports: the window, how many ranked entries it has (the text is checked separately).
-HOT_ITEMS_REPORT_ENTRIES = f"SELECT window_end, count(*)::INTEGER AS entries FROM ({HOT_ITEMS}) GROUP BY 1"
-HOT_URLS_REPORT_ENTRIES = f"SELECT window_end, count(*)::INTEGER AS entries FROM ({HOT_URLS}) GROUP BY 1"
+WINDOW_VISITORS = f"""
+SELECT make_timestamp(window_end * 1000000) AS window_end, count(DISTINCT user_id) AS visitors, count(*) AS views
+FROM ({_windows(BEHAVIOR_ROWS, 3600, 300)}) WHERE behavior = 'pv'
+GROUP BY window_end
+"""
+
+
+def _report(ranked: str, title: str, key: str, key_label: str, count_label: str) -> str:
+    """One text block per window: rule, window end, one line per entry, rule."""
+    rule = "=" * 40
+    return f"""
+SELECT window_end, count(*)::INTEGER AS entries,
+       '{rule}' || chr(10) || '{title} for the window ending ' || strftime(window_end, '%Y-%m-%d %H:%M:%S')
+       || chr(10) || string_agg('No.' || rank || ': {key_label}=' || {key} || ' {count_label}=' || cnt, chr(10) ORDER BY rank)
+       || chr(10) || '{rule}' AS report
+FROM ({ranked}) GROUP BY window_end
+"""
+
+
+HOT_ITEMS_REPORT = _report(HOT_ITEMS, "Hot items", "item_id", "item", "views")
+HOT_URLS_REPORT = _report(HOT_URLS, "Hot URLs", "url", "url", "requests")

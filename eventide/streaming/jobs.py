@@ -34,6 +34,13 @@ def stream_hot_urls(spark: SparkSession, base: str) -> DataFrame:
     return job.run_to_end(read_line_stream(spark, base, glob="access_log_lines.parquet"))
 
 
+def stream_hot_ips(spark: SparkSession, base: str) -> DataFrame:
+    """Hot client IPs computed continuously over access-log files, 60 seconds of disorder allowed."""
+    use_utc(spark)
+    job = windowed.hot_ips_job(spark, new_run_folder(spark, "stream_hot_ips"))
+    return job.run_to_end(read_line_stream(spark, base, glob="access_log_lines.parquet"))
+
+
 def stream_sensor_min(spark: SparkSession, base: str) -> DataFrame:
     """Sensor minimum computed continuously over a reading feed, 1 second of disorder allowed."""
     use_utc(spark)

@@ -161,6 +161,11 @@ def hot_urls_job(spark: SparkSession, run_root: str, n: int = 5, delay: int | st
     return WindowedStreamJob(spark, run_root, ingest.parse_access_log, "url", "string", "1 minute", "5 seconds", delay, n=n)
 
 
+def hot_ips_job(spark: SparkSession, run_root: str, n: int = 5, delay: int | str = "60 seconds") -> WindowedStreamJob:
+    """Most active client IPs per sliding minute every 5 seconds, 60 seconds of disorder allowed."""
+    return WindowedStreamJob(spark, run_root, ingest.parse_access_log, "ip", "string", "1 minute", "5 seconds", delay, n=n)
+
+
 def sensor_min_job(spark: SparkSession, run_root: str, delay: int | str = "1 second") -> WindowedStreamJob:
     """Lowest temperature per sensor over sliding 15-second windows, 1 second of disorder allowed."""
     return WindowedStreamJob(

@@ -36,6 +36,9 @@ CASES = [
     (leaderboards.hot_categories, leaderboards_sql.HOT_CATEGORIES),
     (leaderboards.hot_items_per_category, leaderboards_sql.HOT_ITEMS_PER_CATEGORY),
     (leaderboards.hot_users, leaderboards_sql.HOT_USERS),
+    (leaderboards.window_visitors, leaderboards_sql.WINDOW_VISITORS),
+    (leaderboards.hot_items_report, leaderboards_sql.HOT_ITEMS_REPORT),
+    (leaderboards.hot_urls_report, leaderboards_sql.HOT_URLS_REPORT),
     (leaderboards.url_window_counts, leaderboards_sql.URL_WINDOW_COUNTS),
     (leaderboards.ip_window_counts, leaderboards_sql.IP_WINDOW_COUNTS),
     (leaderboards.url_method_counts, leaderboards_sql.URL_METHOD_COUNTS),
@@ -72,7 +75,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[24:], ids=[c[0].__name__ for c in CASES[:12] + CASES[24:]])
+@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[27:], ids=[c[0].__name__ for c in CASES[:12] + CASES[27:]])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 
@@ -81,7 +84,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 def test_quarantine_matches_sql(spark, sf001, job, sql):
     got = job(spark, sf001)
     assert got.where("reason IS NULL OR reason = ''").count() == 0
-    assert_same_rows(got.select("line_id", "line"), sf001, sql)
+    assert_same_rows(got, sf001, sql)
 
 
 @pytest.mark.parametrize("kind", ["behavior", "access_log", "sensor"])
