@@ -37,10 +37,11 @@ def window_ends_of_grain(grain_idx: Column, grain: int, size: int, slide: int) -
     # Windows start at j * slide and cover a grain when start <= lo and start + size >= hi.
     j_hi = F.floor(lo / F.lit(slide)).cast("bigint")
     j_lo = F.ceil((hi - F.lit(size)) / F.lit(slide)).cast("bigint")
-    # When windows are shorter than the slide a grain may lie in none, and
-    # sequence() would then count down; the filter keeps true covers only.
-    starts = F.filter(F.sequence(j_lo, j_hi), lambda j: (j * slide <= lo) & (j * slide + size >= hi))
-    return F.transform(starts, lambda j: j * slide + size)
+    # The ends form one arithmetic run; a plain sequence() keeps this inside
+    # generated code.  When windows are shorter than the slide a grain may lie
+    # in none, and sequence() would count down, hence the guard.
+    ends = F.sequence(j_lo * slide + size, j_hi * slide + size, F.lit(slide).cast("bigint"))
+    return F.when(j_lo <= j_hi, ends).otherwise(F.array().cast("array<bigint>"))
 
 
 def sliding_aggregate(

@@ -80,7 +80,9 @@ class WindowedStreamJob:
             self.key,
             *([self.value] if self.value else []),
             F.col("sec"),
-            F.explode(F.filter(F.sequence(F.lit(1), F.lit(k)), lambda i: i > missed)).alias("_i"),
+            F.explode(
+                F.when(missed < k, F.sequence(missed + 1, F.lit(k))).otherwise(F.array().cast("array<int>"))
+            ).alias("_i"),
         )
         end = (F.floor(F.col("sec") / F.lit(self.slide)).cast("bigint") + F.col("_i")) * self.slide
         agg: Column = F.count(F.lit(1)).alias("n") if self.measure == "count" else F.min(self.value).alias("m")
