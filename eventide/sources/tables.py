@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # One raw text line per row, keyed by its arrival position.
@@ -115,3 +116,33 @@ def read_line_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read plain text files, one record per line, as ``line_id, line``.
+
+    ``line_id`` increases with a line's position within its file and across
+    the files of one read (Spark's monotonically increasing id), which is the
+    arrival order the lateness rules need when lines carry no id of their own.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+
+
+def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch a folder of plain text files; each new line arrives as ``value``."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
+
+
+def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text feed as ``value`` (Spark's socket source).
+
+    The socket source keeps no offsets and cannot replay after a failure, so
+    it suits demonstrations only; production feeds land in a folder
+    (``text_line_stream``) or a topic (``sources.topics``).
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
