@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Consecutive arrival positions per block.
-ARRIVAL_BLOCK = 1 << 20
+# Consecutive arrival positions per block (and blocks per super-block).
+ARRIVAL_BLOCK = 1 << 16
 
 
 def prior_high_water(

@@ -73,3 +73,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+_HDFS_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of the executors' heap.
+
+    Window merges hold one entry per open (window, key), which at scale does
+    not fit in memory; RocksDB keeps it on local disk and checkpoints only the
+    changes.  A provider the session already names is left alone; the choice
+    is recorded in each query's checkpoint on its first run.
+    """
+    current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", _HDFS_STATE)
+    if current == _HDFS_STATE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

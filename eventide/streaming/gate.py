@@ -54,14 +54,16 @@ def gate_batch(
     marked rows as this batch's staging output, and carry the new high-water
     mark forward."""
     carried = carried_high_water(batch, state_root, batch_id)
-    marked = prior_high_water(
-        batch, order_col, sec_col, valid=valid, carried=None if carried is None else F.lit(carried)
-    ).persist()
+    # The batch is read by both passes of the prefix maximum: parse it once.
+    batch = batch.persist()
     try:
+        marked = prior_high_water(
+            batch, order_col, sec_col, valid=valid, carried=None if carried is None else F.lit(carried)
+        )
         write_once(emit(marked), staging_root, batch_id)
-        batch_max = marked.where(valid).agg(F.max(sec_col)).first()[0]
+        batch_max = batch.where(valid).agg(F.max(sec_col)).first()[0]
     finally:
-        marked.unpersist()
+        batch.unpersist()
     hw = max([v for v in (carried, batch_max) if v is not None], default=None)
     save_high_water(batch, state_root, batch_id, hw)
 

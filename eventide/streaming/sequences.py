@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.durations import to_seconds
 from eventide.operators.arrival import prior_high_water
-from eventide.session import ship_package
+from eventide.session import ship_package, use_rocksdb_state
 from eventide.streaming import gate
 from eventide.streaming.folders import last_state, read_batches, write_once
 
@@ -54,6 +54,7 @@ class FeedGate:
         if edges is not None:
             rows = rows.join(edges.select("event_id"), "event_id", "left_anti")
         carried = gate.carried_high_water(batch, self.state_root, batch_id)
+        rows = rows.persist()
         marked = prior_high_water(
             rows, "event_id", "sec", carried=None if carried is None else F.lit(carried)
         )
@@ -70,6 +71,7 @@ class FeedGate:
             write_once(new_edges, self.edges_root, batch_id)
         finally:
             accepted.unpersist()
+            rows.unpersist()
         gate.save_high_water(batch, self.state_root, batch_id, hw)
 
     def end_of_input(self, spark: SparkSession) -> None:
@@ -294,6 +296,7 @@ class SequenceStreamJob:
 
     def start_rule(self, checkpoint: str, **trigger) -> StreamingQuery:
         ship_package(self.spark)
+        use_rocksdb_state(self.spark)
         accepted = self.spark.readStream.schema(ACCEPTED_SCHEMA).parquet(self.gate.staging_root)
         bucket = F.pmod(F.xxhash64("key"), F.lit(self.key_buckets)).alias("bucket")
         matched = (

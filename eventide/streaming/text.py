@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.functions.text import space_tokens
 from eventide.operators import ingest
 from eventide.plans.topics import DEFAULT_TOPIC, topic_lines_of
+from eventide.session import use_rocksdb_state
 from eventide.streaming.folders import read_batches, write_once
 
 
@@ -27,6 +28,7 @@ class WordTotalsJob:
         self.updates_root = f"{run_root}/updates"
 
     def start(self, lines: DataFrame, checkpoint: str, text_col: str = "value", **trigger) -> StreamingQuery:
+        use_rocksdb_state(self.spark)
         words = lines.where(F.col(text_col).isNotNull()).select(F.explode(space_tokens(text_col)).alias("word"))
         totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
         return (

@@ -30,6 +30,7 @@ from eventide.functions.durations import to_seconds
 from eventide.operators import ingest
 from eventide.operators.arrival import windows_closed
 from eventide.operators.ranking import top_n
+from eventide.session import use_rocksdb_state
 from eventide.streaming import gate
 from eventide.streaming.folders import read_batches, write_once
 
@@ -123,6 +124,7 @@ class WindowedStreamJob:
         write_once(closed, self.results_root, batch_id)
 
     def start_aggregate(self, checkpoint: str, **trigger) -> StreamingQuery:
+        use_rocksdb_state(self.spark)
         partials = self.spark.readStream.schema(self.partial_schema).parquet(self.staging_root)
         merged = (
             partials.withWatermark("window_end", f"{self.size + self.delay} seconds")
