@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs."""
+"""Expected-result SQL (DuckDB dialect) for the ingest jobs."""
 
 from eventide.plans.leaderboards_sql import ACCESS_ROWS, BEHAVIOR_ROWS
 

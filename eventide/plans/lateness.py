@@ -1,7 +1,7 @@
 """Lateness audits: which rows the continuous jobs leave out, and why.
 
 The continuous jobs read input in arrival order (line id or event id) and
-judge a row against the newest event time seen before it.  These batch jobs
+check a row against the newest event time seen before it.  These batch jobs
 apply the same rule to a whole table and list the rows that lose some or all
 of their windows, or that the alert jobs ignore, with how far behind they were.
 """

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the lateness audits and for the final
-results of the continuous jobs (rows judged in arrival order)."""
+"""Expected-result SQL (DuckDB dialect) for the lateness audits and for the final
+results of the continuous jobs (rows taken in arrival order)."""
 
 from eventide.plans import logins_sql, orders_sql
 from eventide.plans.ingest_sql import SENSOR_ROWS

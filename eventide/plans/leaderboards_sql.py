@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the leaderboard jobs.
+"""Expected-result SQL (DuckDB dialect) for the leaderboard jobs.
 
 Each constant states a job's result directly in SQL over the raw tables,
 registered as views under their own names.  The tests run these next to the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the failed-login jobs."""
+"""Expected-result SQL (DuckDB dialect) for the failed-login jobs."""
 
 _EVENTS = "SELECT DISTINCT event_id, user_id, event_type, event_time AS sec FROM login_events"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order payment jobs."""
+"""Expected-result SQL (DuckDB dialect) for the order payment jobs."""
 
 _EVENTS = "SELECT DISTINCT event_id, order_id, event_type, event_time AS sec FROM order_events"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor jobs."""
+"""Expected-result SQL (DuckDB dialect) for the sensor jobs."""
 
 from eventide.plans.ingest_sql import SENSOR_ROWS
 

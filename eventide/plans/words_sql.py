@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word-count jobs."""
+"""Expected-result SQL (DuckDB dialect) for the word-count jobs."""
 
 # Tokens of every text line with their 0-based positions.
 TOKENIZE_LINES = """

@@ -2,7 +2,7 @@
 
 Spark's watermark advances once per micro-batch, so on its own it would
 accept a row that arrived after a newer one within the same batch.  The gate
-runs in ``foreachBatch`` and judges each row against the newest event time of
+runs in ``foreachBatch`` and checks each row against the newest event time of
 every row that arrived before it: earlier rows of the same batch (a prefix
 maximum in arrival order) and all earlier batches (a high-water mark it
 carries in a small state table).  The result does not depend on how the input
