@@ -23,6 +23,7 @@ def _secs(ts):
     return int(ts.timestamp())
 
 
+# Behaviour and access-log lines made up for the tests.
 BEHAVIOR = [
     "1,10,7,pv,1704067200",
     "2, 10 ,7, pv ,1704067499",

@@ -42,6 +42,7 @@ def test_behavior_lines_trim_and_case(spark):
 
 
 def test_behavior_bad_lines_are_quarantined_with_a_reason(spark):
+    # Deliberately broken lines, made up for the test.
     rows = [
         "1,10,7,pv",  # short
         "1,x,7,pv,1704067200",  # not a number
@@ -68,12 +69,14 @@ def test_behavior_bad_lines_are_quarantined_with_a_reason(spark):
 def test_fail_switch_stops_on_a_bad_line(spark):
     import pytest
 
+    # "oops" is a broken line made up for the test.
     parsed = ingest.parse_behavior(_lines(spark, ["1,10,7,pv,1704067200", "oops"]))
     with pytest.raises(Exception, match="bad line 2"):
         ingest.fail_on_bad(parsed).collect()
 
 
 def test_access_log_times_are_strict_and_zone_is_ignored(spark):
+    # Log lines made up for the test, several with broken times on purpose.
     rows = [
         "10.0.0.1 - - 01/01/2024:00:00:03 +0000 GET /a",
         "10.0.0.2 - bob 01/01/2024:00:00:04 +0800 POST /a",
@@ -97,6 +100,7 @@ def test_access_log_times_are_strict_and_zone_is_ignored(spark):
 
 
 def test_sensor_lines_need_a_finite_temperature(spark):
+    # Readings made up for the test, several broken on purpose.
     rows = [
         "s1,1704067200,35.5",
         "s1, 1704067204 , 31.0",
@@ -127,6 +131,7 @@ def test_space_tokens_follow_split_on_single_spaces(spark):
 
 
 def test_utf8_decoding_replaces_ill_formed_bytes(spark):
+    # Byte strings made up for the test; the middle ones are corrupted on purpose.
     samples = [b"hello world", "héllo".encode(), b"ab\xff\xfec", b"\xe2\x82x", b"\xf0\x9f\x98", b"", None]
     df = spark.createDataFrame([(s,) for s in samples], "v binary")
     got = [r[0] for r in df.select(utf8_text(F.col("v"))).collect()]

@@ -42,6 +42,7 @@ def test_batch_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, sf0001, job)
 
 
 def test_text_lines_and_table_sink(spark, scratch_dir):
+    # Two made-up behaviour lines and one broken line.
     src = os.path.join(scratch_dir, "lines.txt")
     with open(src, "w") as fh:
         fh.write("1,10,7,pv,1704067200\n2,11,7,pv,1704067201\nbroken\n")
