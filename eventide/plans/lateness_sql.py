@@ -85,3 +85,4 @@ STREAM_LOGIN_BURSTS = logins_sql.bursts_over(_ON_TIME_LOGINS)
 STREAM_LOGIN_PAIRS = logins_sql.runs_over(2, 2, _ON_TIME_LOGINS)
 STREAM_LOGIN_PATTERN = STREAM_LOGIN_PAIRS
 STREAM_ORDER_TIMEOUTS = orders_sql.strict_over(orders_sql.events_from(ON_TIME_ORDERS))
+STREAM_ORDER_TIMEOUTS_RELAXED = orders_sql.relaxed_over(orders_sql.events_from(ON_TIME_ORDERS))

@@ -24,7 +24,10 @@ WHERE event_type = 'create'
 
 ORDER_TIMEOUTS = strict_over()
 
-ORDER_TIMEOUTS_RELAXED = f"""
+
+def relaxed_over(events: str = _EVENTS) -> str:
+    """Relaxed matching: the earliest later pay within the bound settles a create."""
+    return f"""
 SELECT order_id, event_id AS create_event_id, make_timestamp(sec * 1000000) AS created_ts,
        make_timestamp((CASE WHEN np - sec < 900 THEN np ELSE sec + 900 END) * 1000000) AS resolved_ts,
        CASE WHEN np - sec < 900 THEN 'paid' ELSE 'timeout' END AS status
@@ -32,11 +35,14 @@ FROM (
   SELECT *, min(CASE WHEN event_type = 'pay' THEN sec END) OVER (
            PARTITION BY order_id ORDER BY sec, event_id
            ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS np
-  FROM ({_EVENTS})
+  FROM ({events})
 )
 WHERE event_type = 'create'
 """
 
+
+ORDER_TIMEOUTS_RELAXED = relaxed_over()
+
 ORDER_STATUS_COUNTS = f"""
 SELECT make_timestamp((floor(epoch(created_ts) / 3600)::BIGINT * 3600) * 1000000) AS hour_start, status,
        count(*) AS created,

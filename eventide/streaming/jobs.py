@@ -87,7 +87,17 @@ def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order payment tracking run continuously: paid at once, timeouts when 15 minutes pass."""
     use_utc(spark)
     job = sequences.order_timeouts_job(spark, new_run_folder(spark, "stream_order_timeouts"))
-    out = job.run_to_end(_feed(spark, base, "order_events"))
+    return _order_results(job.run_to_end(_feed(spark, base, "order_events")))
+
+
+def stream_order_timeouts_relaxed(spark: SparkSession, base: str) -> DataFrame:
+    """Relaxed payment matching run continuously: any pay within 15 minutes settles a creation."""
+    use_utc(spark)
+    job = sequences.order_timeouts_job(spark, new_run_folder(spark, "stream_order_timeouts_relaxed"), strict=False)
+    return _order_results(job.run_to_end(_feed(spark, base, "order_events")))
+
+
+def _order_results(out: DataFrame) -> DataFrame:
     return out.select(
         "order_id",
         "create_event_id",

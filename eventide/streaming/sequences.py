@@ -228,6 +228,54 @@ class OrderRule:
         return deadline_ms - 2
 
 
+class RelaxedOrderRule:
+    """Per order: a pay settles every open creation it comes less than
+    ``within`` after, whatever lies between (relaxed matching)."""
+
+    out_schema = OrderRule.out_schema
+    state_schema = "keys array<bigint>, open_sec array<array<bigint>>, open_id array<array<bigint>>"
+
+    def __init__(self, within: int, create: str = "create", pay: str = "pay"):
+        self.within, self.create, self.pay = within, create, pay
+
+    def load(self, state):
+        keys, secs, ids = state
+        return {k: [list(a), list(b)] for k, a, b in zip(keys, secs, ids)}
+
+    def dump(self, entries):
+        keys = list(entries)
+        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
+
+    def new(self):
+        return [[], []]
+
+    def _expire(self, key, entry, before_sec, out):
+        secs, ids = entry
+        keep = [(c, i) for c, i in zip(secs, ids) if c + self.within > before_sec]
+        for c, i in zip(secs, ids):
+            if c + self.within <= before_sec:
+                out.append((key, i, c, c + self.within, "timeout"))
+        entry[0], entry[1] = [c for c, _ in keep], [i for _, i in keep]
+
+    def events(self, key, entry, rows, out):
+        for sec, eid, etype in rows:
+            self._expire(key, entry, sec, out)
+            if etype == self.pay:
+                for c, i in zip(*entry):
+                    out.append((key, i, c, sec, "paid"))
+                entry[0], entry[1] = [], []
+            elif etype == self.create:
+                entry[0].append(sec)
+                entry[1].append(eid)
+
+    def settle(self, key, entry, watermark_ms, out):
+        # Creations whose deadline the watermark has reached can no longer be paid.
+        self._expire(key, entry, (watermark_ms + 1) // 1000, out)
+        if not entry[0]:
+            return None
+        return (min(entry[0]) + self.within) * 1000 - 2
+
+
 def bucket_step(rule):
     """The ``applyInPandasWithState`` function that runs ``rule`` for a bucket of keys."""
     columns = [f.split()[0] for f in rule.out_schema.split(", ")]
@@ -339,5 +387,6 @@ def login_pairs_job(spark: SparkSession, run_root: str, gap="2 seconds", length:
     return SequenceStreamJob(spark, run_root, "user_id", RunRule(length, to_seconds(gap)))
 
 
-def order_timeouts_job(spark: SparkSession, run_root: str, within="15 minutes") -> SequenceStreamJob:
-    return SequenceStreamJob(spark, run_root, "order_id", OrderRule(to_seconds(within)))
+def order_timeouts_job(spark: SparkSession, run_root: str, within="15 minutes", strict: bool = True) -> SequenceStreamJob:
+    rule = OrderRule(to_seconds(within)) if strict else RelaxedOrderRule(to_seconds(within))
+    return SequenceStreamJob(spark, run_root, "order_id", rule)

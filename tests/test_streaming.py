@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ingest
 from eventide.plans import ingest_sql, lateness_sql, words_sql
-from eventide.sources.tables import LOGIN_EVENT_SCHEMA, TEXT_LINE_SCHEMA, read_line_stream
+from eventide.sources.tables import LOGIN_EVENT_SCHEMA, ORDER_EVENT_SCHEMA, TEXT_LINE_SCHEMA, read_line_stream
 from eventide.streaming import sequences, text, windowed
 from oracle import assert_same_rows
 
@@ -116,3 +116,24 @@ def test_ingest_stream_writes_each_line_once_across_restarts(spark, sf0001, scra
         job.start(stream, ck, availableNow=True).awaitTermination()
     assert_same_rows(job.typed(), sf0001, ingest_sql.INGEST_BEHAVIOR)
     assert job.typed().count() + job.rejects().count() == lines.count()
+
+
+def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    events = spark.read.parquet(f"{sf001}/order_events.parquet")
+    _land(spark, events, landing, "event_id", 4)
+    for strict, sql in [(True, lateness_sql.STREAM_ORDER_TIMEOUTS), (False, lateness_sql.STREAM_ORDER_TIMEOUTS_RELAXED)]:
+        run = os.path.join(scratch_dir, f"orders-{strict}")
+        job = sequences.order_timeouts_job(spark, run, strict=strict)
+        source = spark.readStream.schema(ORDER_EVENT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
+        job.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
+        job.gate.end_of_input(spark)
+        job.start_rule(f"{run}/checkpoints/rule", availableNow=True).awaitTermination()
+        out = job.results().select(
+            "order_id",
+            "create_event_id",
+            F.timestamp_seconds("created_sec").alias("created_ts"),
+            F.timestamp_seconds("resolved_sec").alias("resolved_ts"),
+            "status",
+        )
+        assert_same_rows(out, sf001, sql)
