@@ -7,7 +7,7 @@ rather than fail.  All of them run inside the JVM (no Python UDFs).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters U+0000 to U+0020 (controls, tab, space), trimmed from field edges.
@@ -54,20 +54,44 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
-def parse_log_time(c: str | Column) -> Column:
-    """Parse ``dd/MM/yyyy:HH:mm:ss`` as a UTC time.
+def computed_once(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df`` with ``cols`` added, each evaluated exactly once per row.
 
-    Every part but the year must have exactly two digits and the date and time
-    must exist; otherwise the result is null.  Any zone written next to the
-    time is ignored: the time is read as UTC whatever the session zone is.
+    The optimizer inlines a projected expression into every filter and
+    projection that reads it (a filter is pushed below the projection that
+    defined its inputs), so a field parsed from a line would otherwise be
+    parsed again by each check and each output that uses it.  Columns produced
+    by a one-row ``inline`` are computed once: a filter on them stays above the
+    generator, and later expressions read the stored values.
     """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
+def log_time_parts(c: str | Column) -> Column:
+    """The six numeric parts of a well-formed ``dd/MM/yyyy:HH:mm:ss``, else null."""
     c = col_of(c)
+    return F.when(c.rlike(_LOG_TIME), F.split(c, "[/:]", -1))
+
+
+def log_time_from_parts(parts: str | Column) -> Column:
+    """The UTC time of ``log_time_parts`` output; null when the date or time does not exist."""
+    parts = col_of(parts)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _LOG_TIME, i).try_cast("int")
+        return F.get(parts, i).try_cast("int")
 
     # make_timestamp reads second 60 as the next minute; a log time never has it.
     stamp = F.try_make_timestamp(
-        part(3), part(2), part(1), part(4), part(5), part(6).cast("decimal(16,6)"), F.lit("UTC")
+        part(2), part(1), part(0), part(3), part(4), part(5).cast("decimal(16,6)"), F.lit("UTC")
     )
-    return F.when(c.rlike(_LOG_TIME) & (part(6) < 60), stamp)
+    return F.when(part(5) < 60, stamp)
+
+
+def parse_log_time(c: str | Column) -> Column:
+    """Parse ``dd/MM/yyyy:HH:mm:ss`` as a UTC time.
+
+    Every part but the year must have exactly two digits and the date and time
+    must exist; otherwise the result is null.  Any zone written next to the
+    time is ignored: the time is read as UTC whatever the session zone is.
+    """
+    return log_time_from_parts(log_time_parts(c))

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import (
+    computed_once,
     field,
-    parse_log_time,
+    log_time_from_parts,
+    log_time_parts,
     strict_finite_double,
     strict_int,
     strict_long,
@@ -52,17 +54,18 @@ def parse_behavior(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Fields are split on commas, fields past the fifth are ignored and each
     field is trimmed of characters up to U+0020.  The behaviour keeps its case.
     """
-    parts = F.split(F.col(line_col), ",", -1)
+    split = computed_once(lines, F.split(F.col(line_col), ",", -1).alias("_parts"))
+    parts = F.col("_parts")
     f = [trim_controls(field(parts, i)) for i in range(5)]
-    parsed = lines.select(
-        "*",
+    parsed = computed_once(
+        split,
         F.size(parts).alias("_n"),
         strict_long(f[0]).alias("user_id"),
         strict_long(f[1]).alias("item_id"),
         strict_int(f[2]).alias("category_id"),
         f[3].alias("behavior"),
         strict_long(f[4]).alias("_epoch"),
-    )
+    ).drop("_parts")
     reason = _first_failure(
         [
             (F.col("_n") < 5, "fewer than 5 fields"),
@@ -82,16 +85,18 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Lines are split on single spaces with empty fields kept; fields 0, 2, 3, 5
     and 6 are taken verbatim and the zone field is ignored.
     """
-    parts = F.split(F.col(line_col), " ", -1)
-    parsed = lines.select(
-        "*",
+    split = computed_once(lines, F.split(F.col(line_col), " ", -1).alias("_parts"))
+    parts = F.col("_parts")
+    fields = computed_once(
+        split,
         F.size(parts).alias("_n"),
         field(parts, 0).alias("ip"),
         field(parts, 2).alias("user_name"),
-        parse_log_time(field(parts, 3)).alias("_ts"),
+        log_time_parts(field(parts, 3)).alias("_time_parts"),
         field(parts, 5).alias("method"),
         field(parts, 6).alias("url"),
-    )
+    ).drop("_parts")
+    parsed = computed_once(fields, log_time_from_parts("_time_parts").alias("_ts")).drop("_time_parts")
     reason = _first_failure(
         [
             (F.col("_n") < 7, "fewer than 7 fields"),
@@ -107,15 +112,16 @@ def parse_sensor(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Fields past the third are ignored; each field is trimmed of characters up
     to U+0020.  Implausible but finite temperatures are kept.
     """
-    parts = F.split(F.col(line_col), ",", -1)
+    split = computed_once(lines, F.split(F.col(line_col), ",", -1).alias("_parts"))
+    parts = F.col("_parts")
     f = [trim_controls(field(parts, i)) for i in range(3)]
-    parsed = lines.select(
-        "*",
+    parsed = computed_once(
+        split,
         F.size(parts).alias("_n"),
         f[0].alias("sensor_id"),
         strict_long(f[1]).alias("_epoch"),
         strict_finite_double(f[2]).alias("temperature"),
-    )
+    ).drop("_parts")
     reason = _first_failure(
         [
             (F.col("_n") < 3, "fewer than 3 fields"),
