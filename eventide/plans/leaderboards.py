@@ -9,7 +9,7 @@ are left out), counts per key and window, and ranks per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ingest
@@ -105,6 +105,64 @@ def window_visitors(spark: SparkSession, base: str, size=HOUR, slide=FIVE_MINUTE
     )
 
 
+# Behaviour flags for the conversion funnel: one bit per step.
+FUNNEL_BITS = {"pv": 1, "cart": 2, "buy": 4}
+
+
+def category_conversion(spark: SparkSession, base: str, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
+    """Per category and sliding hour: the users who viewed it, and how many of
+    them also added one of its items to the cart or bought one."""
+    return category_conversion_of(behavior_events(spark, base), size, slide)
+
+
+def category_conversion_of(events: DataFrame, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
+    """The conversion funnel over typed behaviour rows.
+
+    Columns: window_end, category_id, viewers, carted, bought, cart_rate,
+    buy_rate.  A user counts for a window and category when they viewed it
+    there; carted and bought count those viewers who also did that there.
+
+    Each user's behaviours are folded into one bitmask per (grain, category,
+    user) before the fan-out, so a window merges one row per user and grain.
+    The final count per (window, category) combines map-side, which keeps a
+    very popular category from landing whole on one task.  Only windows and
+    categories with at least one viewer are listed.
+    """
+    events = events.where(F.col("behavior").isin(*FUNNEL_BITS))
+    bit = F.lit(0)
+    for name, value in FUNNEL_BITS.items():
+        bit = F.when(F.col("behavior") == name, F.lit(value)).otherwise(bit)
+    flagged = events.select("category_id", "user_id", "ts", bit.alias("_bit"))
+    per_user = sliding_aggregate(
+        flagged,
+        ["category_id", "user_id"],
+        "ts",
+        size,
+        slide,
+        [F.bit_or("_bit").alias("_b")],
+        [F.bit_or("_b").alias("_flags")],
+    )
+
+    def has(name: str) -> Column:
+        return (F.col("_flags").bitwiseAND(FUNNEL_BITS[name])) != 0
+
+    viewers = per_user.where(has("pv"))
+    counts = viewers.groupBy("window_end", "category_id").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.count(F.when(has("cart"), 1)).alias("carted"),
+        F.count(F.when(has("buy"), 1)).alias("bought"),
+    )
+    return counts.select(
+        "window_end",
+        "category_id",
+        "viewers",
+        "carted",
+        "bought",
+        (F.col("carted") / F.col("viewers")).alias("cart_rate"),
+        (F.col("bought") / F.col("viewers")).alias("buy_rate"),
+    )
+
+
 def hot_items_of(events: DataFrame, behavior: str = "pv", n: int = 5, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
     return leaderboard(page_views_of(events, behavior), "item_id", "ts", size, slide, n)
 

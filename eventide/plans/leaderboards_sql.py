@@ -97,6 +97,20 @@ FROM ({_windows(BEHAVIOR_ROWS, 3600, 300)}) WHERE behavior = 'pv'
 GROUP BY window_end
 """
 
+# Viewers per category and window, and how many of them also carted or bought there.
+CATEGORY_CONVERSION = f"""
+SELECT make_timestamp(window_end * 1000000) AS window_end, category_id,
+       count(*) AS viewers, count(*) FILTER (WHERE carted) AS carted, count(*) FILTER (WHERE bought) AS bought,
+       (count(*) FILTER (WHERE carted))::DOUBLE / count(*) AS cart_rate,
+       (count(*) FILTER (WHERE bought))::DOUBLE / count(*) AS buy_rate
+FROM (
+  SELECT window_end, category_id, user_id,
+         bool_or(behavior = 'pv') AS viewed, bool_or(behavior = 'cart') AS carted, bool_or(behavior = 'buy') AS bought
+  FROM ({_windows(BEHAVIOR_ROWS, 3600, 300)}) GROUP BY window_end, category_id, user_id
+)
+WHERE viewed GROUP BY window_end, category_id
+"""
+
 
 def _report(ranked: str, title: str, key: str, key_label: str, count_label: str) -> str:
     """One text block per window: rule, window end, one line per entry, rule."""

@@ -322,15 +322,24 @@ class SequenceStreamJob:
     """Gate plus one stateful rule over a typed event feed.
 
     ``key_buckets`` is the number of hash buckets keys are grouped into for
-    the state function; it bounds the number of Python calls per micro-batch
-    and should be a few times the number of shuffle partitions.
+    the state function.  Fewer buckets mean fewer Python calls per
+    micro-batch; more buckets mean less state per bucket, which is read and
+    rewritten whole whenever the bucket sees an event.  By default it is
+    ``BUCKETS_PER_PARTITION`` times the session's shuffle partitions, so the
+    state per bucket stays about the same as a cluster and its partition
+    count grow.
     """
 
-    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule, key_buckets: int = 256):
+    BUCKETS_PER_PARTITION = 16
+
+    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule, key_buckets: int | None = None):
         self.spark = spark
         self.root = run_root
         self.gate = FeedGate(run_root, key_col)
         self.rule = rule
+        if key_buckets is None:
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            key_buckets = self.BUCKETS_PER_PARTITION * partitions
         self.key_buckets = key_buckets
         self.results_root = f"{run_root}/results"
 

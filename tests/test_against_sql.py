@@ -37,6 +37,7 @@ CASES = [
     (leaderboards.hot_items_per_category, leaderboards_sql.HOT_ITEMS_PER_CATEGORY),
     (leaderboards.hot_users, leaderboards_sql.HOT_USERS),
     (leaderboards.window_visitors, leaderboards_sql.WINDOW_VISITORS),
+    (leaderboards.category_conversion, leaderboards_sql.CATEGORY_CONVERSION),
     (leaderboards.hot_items_report, leaderboards_sql.HOT_ITEMS_REPORT),
     (leaderboards.hot_urls_report, leaderboards_sql.HOT_URLS_REPORT),
     (leaderboards.url_window_counts, leaderboards_sql.URL_WINDOW_COUNTS),
@@ -75,7 +76,11 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:12] + CASES[27:], ids=[c[0].__name__ for c in CASES[:12] + CASES[27:]])
+# Ingest, behaviour-log counts, the conversion funnel, and everything from the login alerts on.
+ODD_CASES = CASES[:12] + [c for c in CASES if c[0] is leaderboards.category_conversion] + CASES[28:]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ingest
 from eventide.operators.windows import sliding_count, sliding_min
-from eventide.plans.leaderboards import leaderboard, page_views_of
+from eventide.plans.leaderboards import category_conversion_of, leaderboard, page_views_of
 from eventide.operators.ranking import leaderboard_report
 from eventide.plans.sensors import sensor_min_of
 
@@ -110,3 +110,31 @@ def test_report_shows_every_ranked_entry(spark):
     assert lines[0] == lines[-1] and set(lines[0]) == {"="}
     assert "2024-01-01 01:00:00" in lines[1]
     assert lines[2] == "No.1: item=10 views=5" and lines[3] == "No.2: item=7 views=3"
+
+
+# Funnel lines made up for the test: user 1 views, carts and buys in category 7;
+# user 2 views and buys later; user 3 carts without viewing; user 4 writes PV in
+# upper case (not a view) and buys in category 8, which then has no viewers.
+FUNNEL = [
+    "1,10,7,pv,1704067200",
+    "1,11,7,cart,1704067210",
+    "1,11,7,buy,1704067220",
+    "2,10,7,pv,1704067230",
+    "3,12,7,cart,1704067240",
+    "4,30,7,PV,1704067250",
+    "4,31,8,buy,1704067260",
+    "2,12,7,buy,1704070200",
+]
+
+
+def test_category_conversion_counts_viewers_who_also_carted_or_bought(spark):
+    events = ingest.good(ingest.parse_behavior(_lines(spark, FUNNEL)), ingest.BEHAVIOR_COLUMNS)
+    rows = category_conversion_of(events).collect()
+    got = {
+        _secs(r["window_end"]) - T0: (r["category_id"], r["viewers"], r["carted"], r["bought"], r["buy_rate"])
+        for r in rows
+    }
+    assert len(rows) == len(got) == 12
+    for end in range(300, 3601, 300):
+        bought = 2 if end >= 3300 else 1
+        assert got[end] == (7, 2, 1, bought, bought / 2)
