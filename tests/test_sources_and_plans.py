@@ -41,6 +41,25 @@ def test_batch_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, sf0001, job)
         assert bad not in plan, bad
 
 
+PARSED_JOBS = [
+    (leaderboards.page_views, 1),
+    (leaderboards.hot_items, 1),
+    (leaderboards.hot_urls, 2),
+    (sensors.sensor_min, 1),
+]
+
+
+@pytest.mark.parametrize("job,splits", PARSED_JOBS, ids=[j.__name__ for j, _ in PARSED_JOBS])
+def test_each_line_is_split_once(spark, sf0001, job, splits):
+    """The validity filter and the typed columns read one parse of the line
+    (the access log splits its time field a second time)."""
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        job(spark, sf0001).explain()
+    plan = buf.getvalue()
+    assert plan.count("split(") == splits, plan
+
+
 def test_text_lines_and_table_sink(spark, scratch_dir):
     # Two made-up behaviour lines and one broken line.
     src = os.path.join(scratch_dir, "lines.txt")
