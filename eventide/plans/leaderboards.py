@@ -9,9 +9,10 @@ are left out), counts per key and window, and ranks per window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.durations import to_seconds
 from eventide.operators import ingest
 from eventide.operators.ranking import leaderboard_report, top_n
 from eventide.operators.windows import sliding_aggregate, sliding_count
@@ -105,8 +106,8 @@ def window_visitors(spark: SparkSession, base: str, size=HOUR, slide=FIVE_MINUTE
     )
 
 
-# Behaviour flags for the conversion funnel: one bit per step.
-FUNNEL_BITS = {"pv": 1, "cart": 2, "buy": 4}
+# The steps of the conversion funnel, in order.
+FUNNEL_STEPS = ("pv", "cart", "buy")
 
 
 def category_conversion(spark: SparkSession, base: str, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
@@ -121,43 +122,76 @@ def category_conversion_of(events: DataFrame, size=HOUR, slide=FIVE_MINUTES) ->
     Columns: window_end, category_id, viewers, carted, bought, cart_rate,
     buy_rate.  A user counts for a window and category when they viewed it
     there; carted and bought count those viewers who also did that there.
-
-    Each user's behaviours are folded into one bitmask per (grain, category,
-    user) before the fan-out, so a window merges one row per user and grain.
-    The final count per (window, category) combines map-side, which keeps a
-    very popular category from landing whole on one task.  Only windows and
-    categories with at least one viewer are listed.
+    Only windows and categories with at least one viewer are listed.
+
+    An event lies in a run of consecutive windows, so instead of copying each
+    event into all of its windows the job records where coverage starts and
+    stops:
+
+    1. Each event adds +1 at its first window and -1 after its last, per
+       (category, user) and step; these combine map-side per position.
+    2. A running sum per (category, user) over positions tells, from each
+       change on, whether the user is a viewer, a viewer who carted, a viewer
+       who bought; the difference to the previous change is that user's +1 or
+       -1 to the category's counts.
+    3. Those differences are summed per (category, position); a running sum
+       per category turns them into counts, which hold until the next change
+       and are spread over those windows at the end.
+
+    Shuffled rows grow with the events, not with events times windows per
+    event.  The window functions see one row per change position, so a very
+    active user or category puts at most one row per window of the time span,
+    never its raw rows, into one task.
     """
-    events = events.where(F.col("behavior").isin(*FUNNEL_BITS))
-    bit = F.lit(0)
-    for name, value in FUNNEL_BITS.items():
-        bit = F.when(F.col("behavior") == name, F.lit(value)).otherwise(bit)
-    flagged = events.select("category_id", "user_id", "ts", bit.alias("_bit"))
-    per_user = sliding_aggregate(
-        flagged,
-        ["category_id", "user_id"],
-        "ts",
-        size,
-        slide,
-        [F.bit_or("_bit").alias("_b")],
-        [F.bit_or("_b").alias("_flags")],
+    size_s, slide_s = to_seconds(size), to_seconds(slide)
+    rows = events.where(F.col("behavior").isin(*FUNNEL_STEPS) & F.col("ts").isNotNull())
+    sec = F.unix_seconds("ts")
+    # Window j ends at j * slide and holds [j * slide - size, j * slide).
+    first = F.floor(sec / F.lit(slide_s)).cast("bigint") + 1
+    last = F.floor((sec + F.lit(size_s)) / F.lit(slide_s)).cast("bigint")
+    steps = list(FUNNEL_STEPS)
+
+    def marks(pos: Column, sign: int) -> Column:
+        deltas = [F.when(F.col("behavior") == name, F.lit(sign)).otherwise(F.lit(0)).alias(name) for name in steps]
+        return F.struct(pos.alias("_j"), *deltas)
+
+    edges = rows.where(first <= last).select(
+        "category_id", "user_id", F.inline(F.array(marks(first, 1), marks(last + F.lit(1), -1)))
     )
+    per_position = edges.groupBy("category_id", "user_id", "_j").agg(*[F.sum(n).alias(n) for n in steps])
 
-    def has(name: str) -> Column:
-        return (F.col("_flags").bitwiseAND(FUNNEL_BITS[name])) != 0
-
-    viewers = per_user.where(has("pv"))
-    counts = viewers.groupBy("window_end", "category_id").agg(
-        F.count(F.lit(1)).alias("viewers"),
-        F.count(F.when(has("cart"), 1)).alias("carted"),
-        F.count(F.when(has("buy"), 1)).alias("bought"),
+    by_user = Window.partitionBy("category_id", "user_id").orderBy("_j")
+    covered = {n: F.sum(n).over(by_user) > 0 for n in steps}
+    viewer = covered["pv"]
+    state = per_position.select(
+        "category_id",
+        "user_id",
+        "_j",
+        viewer.cast("int").alias("viewers"),
+        (viewer & covered["cart"]).cast("int").alias("carted"),
+        (viewer & covered["buy"]).cast("int").alias("bought"),
+    )
+    counted = ["viewers", "carted", "bought"]
+    flips = state.select(
+        "category_id", "_j", *[(F.col(c) - F.lag(c, 1, 0).over(by_user)).alias(c) for c in counted]
+    ).where(" OR ".join(f"{c} != 0" for c in counted))
+    per_category = flips.groupBy("category_id", "_j").agg(*[F.sum(c).alias(c) for c in counted])
+
+    by_category = Window.partitionBy("category_id").orderBy("_j")
+    running = per_category.select(
+        "category_id",
+        "_j",
+        F.lead("_j").over(by_category).alias("_next"),
+        *[F.sum(c).over(by_category).alias(c) for c in counted],
+    )
+    # Every run of coverage ends, so a change with viewers always has a next one.
+    spread = running.where((F.col("viewers") > 0) & F.col("_next").isNotNull()).select(
+        F.explode(F.sequence("_j", F.col("_next") - F.lit(1))).alias("_j"), "category_id", *counted
     )
-    return counts.select(
-        "window_end",
+    return spread.select(
+        F.timestamp_seconds(F.col("_j") * F.lit(slide_s)).alias("window_end"),
         "category_id",
-        "viewers",
-        "carted",
-        "bought",
+        *[F.col(c).cast("bigint").alias(c) for c in counted],
         (F.col("carted") / F.col("viewers")).alias("cart_rate"),
         (F.col("bought") / F.col("viewers")).alias("buy_rate"),
     )
