@@ -10,9 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import contamination, near_copies, packing, token_counts
+from eventide.llm import (
+    classifier,
+    contamination,
+    line_windows,
+    near_copies,
+    packing,
+    quality_rules,
+    sharding,
+    token_counts,
+)
 from eventide.llm.encoding import tokenizer_file
-from eventide.llm.tables import read
+from eventide.llm.tables import read, settle
 
 DOCUMENT_END = 1
 
@@ -45,3 +54,43 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_copies.near_copies(read(spark, folder, "documents"), words=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for each document, learned from two thirds of the labelled ones."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = classifier.held_out("doc_id", 3, 1)
+    labels = read(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    model = classifier.fit(documents.join(labels, "doc_id"), "quality")
+    scored = classifier.score(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality statistics of each document and whether the voting rules keep it."""
+    measured = quality_rules.with_metrics(read(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    measured = settle(measured, "text-metrics")
+    model = quality_rules.fit_votes(measured)
+    columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return measured.select(
+        "doc_id",
+        *[f"quality_metrics.{c}" for c in columns],
+        quality_rules.base_failed().alias("base_failed"),
+        quality_rules.accepted(model).alias("kept"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without passages of three lines or more that came before."""
+    marked = line_windows.mark_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        F.size("repeated_lines").cast("bigint").alias("n_removed_lines"),
+        line_windows.without_lines(F.col("text"), F.col("repeated_lines")).alias("text"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards whose row counts differ by one at most."""
+    dealt = sharding.deal_into_shards(read(spark, folder, "documents"), 8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -213,3 +213,10 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     own = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("reached"))
     result = sketched.drop("bands").join(settle(reached, "components"), same, "left").select("doc_id", "n_shingles", own.alias("component_id"))
     return result.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+
+
+def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
+    """The rows of ``documents`` that ``near_copies`` keeps, with their columns as they were."""
+    found = near_copies(documents, key, text, **options)
+    kept = settle(found.where("kept").select(F.col("doc_id").alias("kept_key")).distinct(), "kept-keys")
+    return documents.join(kept, F.col(f"`{key}`").eqNullSafe(F.col("kept_key")), "left_semi")
