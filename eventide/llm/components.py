@@ -16,16 +16,17 @@ def components(links: DataFrame) -> DataFrame:
     is gathered per node, so a node may have any number of links.
     """
     both = settle(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
-    labels = settle(both.groupBy(F.col("a").alias("node")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "labels")
-    while True:
-        around = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), "component")
-        near = labels.union(around).groupBy("node").agg(F.min("component").alias("near"))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
+    labels, changed = settle(labels, "labels"), 1
+    while changed:
+        own = labels.select("node", "component", F.col("component").alias("before"))
+        around = both.join(labels, both.b == labels.node).select(F.col("a").alias("node"), "component", F.lit(None).alias("before"))
+        near = own.union(around).groupBy("node").agg(F.min("component").alias("near"), F.max("before").alias("before"))
         further = labels.select(F.col("node").alias("near"), F.col("component").alias("far"))
-        new = near.join(further, "near").join(labels, "node")
-        new = settle(new.select("node", F.least("near", "far").alias("component"), F.col("component").alias("before")), "labels")
+        new = near.join(further, "near").select("node", F.least("near", "far").alias("component"), "before")
+        new = settle(new, "labels")
         changed = new.where("component != before").limit(1).count()
         discard(labels)
         labels = new.select("node", "component")
-        if not changed:
-            discard(both)
-            return labels
+    discard(both)
+    return labels

@@ -8,9 +8,8 @@ corrected for registers that are equal by chance, and then confirmed on the
 full sets.
 
 A group of copies is never compared pair by pair.  Equal sets count as one.
-In each band one set is compared with all others, in some rounds with
-different choices; only sets that are then still in different components are
-compared with each other.
+In each band all sets are compared with a few chosen ones; only sets that are
+then still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -134,7 +133,7 @@ def _full_sets(size: int):
 
 
 def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` that are similar enough."""
+    """Those of the pairs ``id, other`` that are similar enough, once each as ``a < b``."""
     least = percent / 100 - 7 * (0.25 / BUCKETS) ** 0.5  # seven standard errors below the threshold
 
     @F.pandas_udf("double")
@@ -145,13 +144,12 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
     def of(table: DataFrame, side: str, *columns: str) -> DataFrame:
         return table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
 
-    near = pairs
+    near = pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     for side in "ab":
         near = near.join(of(sketches, side, "bands", "n_shingles"), side)
     smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
     near = near.where(100 * smaller >= percent * larger)
     near = near.where(similarity("bands_a", "bands_b", "n_shingles_a", "n_shingles_b") >= least).select("a", "b")
-    near = settle(near, "candidates")
     for side in "ab":
         near = near.join(of(sets, side, "shingles"), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -182,36 +180,32 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
 
     place = ["band", "value"]
     banded = sketches.select("id", F.posexplode("bands").alias(*place))
-    shared = settle(banded.groupBy(*place).count().where("count > 1").select(*place), "shared-bands")
+    shared = banded.groupBy(*place).count().where("count > 1").select(*place)
     banded = settle(banded.join(shared, place), "bands")
-    wanted = settle(banded.select(F.col("id").alias("doc_id")).distinct(), "candidates")
+    wanted = banded.select(F.col("id").alias("doc_id")).distinct()
     texts = documents.select(id_, F.col(f"`{text}`").alias("text")).join(wanted, "doc_id")
     sets = add_from_text(texts, "text", "shingles", T.ArrayType(T.LongType()), lambda: _full_sets(words), ["doc_id"])
     sets = settle(sets.withColumnRenamed("doc_id", "id"), "sets")
 
-    links = None
-    labels = sketches.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
-    for choice in range(_CHOICES + 1):
-        grouped = banded.join(labels, banded.id == labels.node, "left").select(*place, "id", F.coalesce("component", "id").alias("component"))
-        order = F.xxhash64("id", F.lit(choice)) if choice else F.col("id")
-        spread = grouped.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("id", "component"), order).alias("chosen"))
-        split = settle(spread.where("low < high").select(*place, "chosen"), "split-bands")
-        split = grouped.join(split, place)
-        if choice < _CHOICES:
-            pairs = split.where("component != chosen.component").select("id", F.col("chosen.id").alias("other"))
-        else:
-            split = settle(split.drop("chosen"), "split-bands")
-            others = split.select(*place, F.col("id").alias("other"), F.col("component").alias("other_component"))
-            pairs = split.join(others, place).where("component < other_component")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        found = _linked(pairs, sketches, sets, percent)
-        if found.limit(1).count():
-            links = found if links is None else links.union(found)
-            labels = components(links)
+    # Each band's sets against a few chosen ones, the same for most bands of a group.
+    orders = [F.col("id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, _CHOICES)]]
+    chosen = banded.groupBy(*place).agg(F.array(*[F.min_by("id", order) for order in orders]).alias("chosen"))
+    pairs = banded.join(chosen, place).select("id", F.explode("chosen").alias("other"))
+    links = _linked(pairs, sketches, sets, percent)
+    labels = components(links)
+    # Where a band still has several components, all sets of different ones.
+    grouped = banded.join(labels, banded.id == labels.node, "left").select(*place, "id", F.coalesce("component", "id").alias("component"))
+    spread = grouped.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    split = settle(grouped.join(spread.select(*place), place), "split-bands")
+    others = split.select(*place, F.col("id").alias("other"), F.col("component").alias("other_component"))
+    pairs = split.join(others, place).where("component < other_component").select("id", "other")
+    more = _linked(pairs, sketches, sets, percent)
+    if more.limit(1).count():
+        labels = components(links.union(more))
 
     reached = sketches.join(labels, sketches.id == labels.node, "left").select(*same, F.coalesce("component", "id").alias("reached"))
     own = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("reached"))
-    result = sketched.drop("bands").join(settle(reached, "components"), same, "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    result = sketched.drop("bands").join(reached, same, "left").select("doc_id", "n_shingles", own.alias("component_id"))
     return result.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
