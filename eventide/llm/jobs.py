@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventide.llm import (
     classifier,
     contamination,
+    language_model,
     line_windows,
     near_copies,
     packing,
@@ -94,3 +95,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards whose row counts differ by one at most."""
     dealt = sharding.deal_into_shards(read(spark, folder, "documents"), 8)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of nine tenths of them."""
+    return language_model.score_texts(read(spark, folder, "documents"), classifier.held_out("doc_id", 10, 0))
