@@ -122,11 +122,15 @@ def totals(replies: DataFrame) -> dict[int, int]:
     return {row["kind"]: row["total"] for row in sums.collect()}
 
 
-def finish(blocks: DataFrame, replies: DataFrame, result: Callable[..., pa.Table], schema: T.StructType) -> DataFrame:
-    """``result(keys, data, starts, replies)`` of each block; replies are (shard, kind, data) in shard order."""
+def finish(blocks: DataFrame, replies: DataFrame, result: Callable[..., pa.Table], schema: T.StructType | str) -> DataFrame:
+    """``result(block, keys, data, starts, replies)`` of each block.
+
+    Replies are (shard, kind, data) in the shards' order, as the hashes were.
+    """
 
     def run(own: pa.Table, got: pa.Table) -> pa.Table:
-        got = sorted(((s.as_py(), k.as_py(), d.as_buffer()) for s, k, d in zip(*(got.column(c) for c in ("shard", "kind", "data")))), key=lambda x: x[:2])
-        return pa.concat_tables([result(*one[1:], got) for one in unpack(own)])
+        columns = zip(*(got.column(c) for c in ("shard", "kind", "data")))
+        rows = sorted(((s.as_py(), k.as_py(), d.as_buffer()) for s, k, d in columns), key=lambda x: x[:2])
+        return pa.concat_tables([result(*one, rows) for one in unpack(own)])
 
     return blocks.groupBy("block").cogroup(replies.where("block is not null").groupBy("block")).applyInArrow(run, schema)

@@ -18,6 +18,7 @@ from eventide.llm import (
     near_copies,
     packing,
     quality_rules,
+    repeated_strings,
     sharding,
     token_counts,
 )
@@ -100,3 +101,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a model of nine tenths of them."""
     return language_model.score_texts(read(spark, folder, "documents"), classifier.held_out("doc_id", 10, 0))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    cut = repeated_strings.remove_repeated_strings(read(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

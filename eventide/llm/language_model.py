@@ -131,7 +131,7 @@ def _scorer(total: dict[int, int]):
     discount = _discounts(total)
     n_tokens, n_words, n_pairs = (max(total.get(k, 0), 0) for k in (_TOKENS, _KINDS_OF_WORDS, _KINDS_OF_PAIRS))
 
-    def score(keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
+    def score(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         token, before, text = _tokens(data, starts)
         pairs, words = np.unique(_pairs(token, before)), np.unique(np.append(token, _BEGIN))
         count = np.concatenate([np.frombuffer(d, "<u4") for _, kind, d in replies if kind == _PAIRS])
