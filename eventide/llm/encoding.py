@@ -1,55 +1,66 @@
-"""Token ids of texts with a ready-made tokenizer file."""
+"""Token ids of texts with a ready-made byte-level vocabulary."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
-from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
-BYTE_BPE = "byte_bpe_50k.json"
-_SLICE = 256
-_KNOWN_WORDS = 400_000
+BYTE_BPE = "byte_bpe_50k.tiktoken"
+# How texts are split before pairs of bytes are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_KNOWN_WORDS = 500_000
 
 
 def tokenizer_file(name: str = BYTE_BPE) -> str:
-    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder:
-    """Encodes texts, remembering the ids of words it has met.
+class Encoder(dict):
+    """Encodes texts, remembering the ids of words it has met after a space.
 
-    A byte-level tokenizer never joins a space followed by other text to what
-    stands before it, so such texts are encoded word by word from a bounded
-    memory.  Texts with runs of white space are encoded whole.
+    The split never joins a space followed by other text to what stands
+    before it, so such texts are encoded word by word from a bounded memory.
+    Texts with a space before other white space are encoded whole.  Strings
+    that look like special tokens are ordinary text.
     """
 
     _unsafe = re.compile(r" (?:\s|\Z)")
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers; null is empty."""
-        for at in range(0, len(texts), _SLICE):
-            some = [t or "" for t in texts[at : at + _SLICE]]
-            words = [None if self._unsafe.search(t) else t.split(" ") for t in some]
-            if len(self._known) > _KNOWN_WORDS:
-                self._known.clear()
-            new = list(set().union(*(w[1:] for w in words if w)) - self._known.keys())
-            self._known.update(zip(new, self._ids([" " + w for w in new])))
-            heads = iter(self._ids([w[0] if w else t for t, w in zip(some, words)]))
-            known = self._known.__getitem__
-            for w in words:
-                yield next(heads) + b"".join(map(known, w[1:])) if w else next(heads)
+        import tiktoken
+
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
+        self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._ids(" " + word)
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers; null is empty."""
+        if not text:
+            return b""
+        if self._unsafe.search(text):
+            return self._ids(text)
+        if len(self) > _KNOWN_WORDS:  # short words are the ones that come back
+            for word in [w for w in self if len(w) > 8]:
+                del self[word]
+            if len(self) > _KNOWN_WORDS // 2:
+                self.clear()
+        head, *words = text.split(" ")
+        return self._ids(head) + b"".join(map(self.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this process, which its later tasks go on using."""
+    return Encoder(path)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.encoding import Encoder
+from eventide.llm.encoding import encoder
 from eventide.session import ship_package
 
 _WAITING = 1024
@@ -148,7 +148,7 @@ def pack_texts(
         schema = schema.add("input_ids", T.ArrayType(T.IntegerType()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting = Encoder(tokenizer), _Waiting(limits)
+        encode, waiting = encoder(tokenizer).encode, _Waiting(limits)
         sequence = TaskContext.get().partitionId() << _TASK_SEQUENCES
         key_type, out = None, []
 
@@ -174,9 +174,10 @@ def pack_texts(
 
         for batch in batches:
             key_type = batch.column(0).type
-            prompts = encoder.encode(batch.column(2).to_pylist()) if prompt else iter(lambda: b"", None)
-            for row, before, ids in zip(batch.column(0).to_pylist(), prompts, encoder.encode(batch.column(1).to_pylist())):
-                example = (row, before + ids + np.array([end_id], "<u4").tobytes(), len(before) // 4)
+            for row, own, asked in zip(*batch.columns):
+                before = encode(asked.as_py())
+                ids = before + encode(own.as_py()) + np.array([end_id], "<u4").tobytes()
+                example = (row.as_py(), ids, len(before) // 4)
                 start, end = 0, len(example[1]) // 4
                 while start < end:
                     cut = _longest((example, start, min(end, start + limits.tokens)), limits.loss_tokens)

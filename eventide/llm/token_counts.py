@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.encoding import Encoder
+from eventide.llm.encoding import encoder
 from eventide.session import ship_package
 
 _BLOCK = 4096
@@ -25,9 +25,9 @@ def token_lengths(texts: DataFrame, tokenizer: str, text: str = "text") -> DataF
     ship_package(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         for batch in batches:
-            lengths = [len(ids) // 4 for ids in encoder.encode(batch.column(0).to_pylist())]
+            lengths = [len(encode(text.as_py())) // 4 for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["n_tokens"])
 
     return texts.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "n_tokens bigint")
