@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 # The characters U+0000 to U+0020 (controls, tab, space), trimmed from field edges.
 _CONTROLS_AND_SPACE = "".join(chr(i) for i in range(0x21))
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def col_of(c: str | Column) -> Column:
@@ -28,14 +29,16 @@ def trim_controls(c: str | Column) -> Column:
 def strict_long(c: str | Column) -> Column:
     """A base-10 integer (optional sign, ASCII digits) that fits in 64 bits, else null.
 
-    Under ANSI rules ``try_cast`` accepts exactly that form for integers.
+    The pattern check comes first because the cast also trims control characters.
     """
-    return col_of(c).try_cast("bigint")
+    c = col_of(c)
+    return F.when(c.rlike(_INTEGER), c.try_cast("bigint"))
 
 
 def strict_int(c: str | Column) -> Column:
     """A base-10 integer that fits in 32 bits, else null."""
-    return col_of(c).try_cast("int")
+    c = col_of(c)
+    return F.when(c.rlike(_INTEGER), c.try_cast("int"))
 
 
 def strict_finite_double(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ def space_tokens(line: str | Column) -> Column:
     tabs and newlines.  A null line gives an empty array.
     """
     c = col_of(line)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.rtrim(c)
     return (
         F.when(c.isNull(), F.array().cast("array<string>"))
         .when(c == "", F.array(F.lit("")))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventide.operators import ingest
 from eventide.session import use_utc
 from eventide.sources.tables import read_lines, read_table
+from eventide.streaming.folders import exists
 
 PARSERS = {
     "behavior": (ingest.parse_behavior, ingest.BEHAVIOR_COLUMNS, "behavior_lines"),
@@ -121,11 +121,8 @@ def merge_new_keys(spark: SparkSession, new_rows: DataFrame, target_path: str, k
     the number of rows appended.
     """
     fresh = new_rows.dropDuplicates([key])
-    try:
-        existing = spark.read.parquet(target_path).select(key)
-        fresh = fresh.join(existing, key, "left_anti")
-    except AnalysisException:
-        pass
+    if exists(spark, target_path):
+        fresh = fresh.join(spark.read.parquet(target_path).select(key), key, "left_anti")
     fresh = fresh.persist()
     try:
         added = fresh.count()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,16 +118,34 @@ def read_line_stream(
     return reader.load(path)
 
 
+def read_table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One of the known tables under ``base`` as a stream of the files it consists of.
+
+    A table may be a folder of part files or a single file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return read_line_stream(spark, table_path(base, name), schema=SCHEMAS[name])
+    return read_line_stream(spark, base, schema=SCHEMAS[name], glob=f"{name}.parquet")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text files, one record per line, as ``line_id, line``.
 
-    ``line_id`` increases with a line's position within its file and across
-    the files of one read (Spark's monotonically increasing id), which is the
-    arrival order the lateness rules need when lines carry no id of their own.
+    ``line_id`` counts lines from 0 by the files' time of change, then their
+    paths, then the position in the file: the arrival order that the lateness
+    rules need when lines carry no id of their own.  Lines are counted per
+    file block first, so only one row for each block is put in order.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
-    )
+    names = ["file_modification_time", "file_path", "file_block_start"]
+    places = [F.col(f"_metadata.{n}").alias(n) for n in names]
+    lines = spark.read.text(path).select("value", *places, F.monotonically_increasing_id().alias("seen"))
+    blocks = lines.groupBy(*names).agg(F.min("seen").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    blocks = blocks.select(*names, "first", (before - F.col("n")).alias("before"))
+    line_id = F.col("before") + F.col("seen") - F.col("first")
+    return lines.join(blocks, names).select(line_id.alias("line_id"), F.col("value").alias("line"))
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

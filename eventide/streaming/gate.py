@@ -16,16 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import prior_high_water
 from eventide.streaming.folders import last_state, write_once
 
-# Far-future event time (epoch seconds) of the marker that closes all windows
-# when the input has ended: 2200-01-01 00:00:00 UTC, still inside the range
-# pandas timestamps can hold.
-END_OF_INPUT_SEC = 7_258_118_400
 END_BATCH_ID = 2**62
 
 
@@ -34,6 +30,13 @@ def carried_high_water(df: DataFrame, state_root: str, batch_id: int) -> int | N
     return None if state is None else state.first()["hw"]
 
 
+def end_of_input_sec(spark: SparkSession, state_root: str, reach: int) -> int:
+    """An event time that lies more than ``reach`` seconds past everything seen."""
+    state = last_state(spark, state_root, END_BATCH_ID)
+    newest = None if state is None else state.first()["hw"]
+    return (newest or 0) + reach + 2
+
+
 def save_high_water(df: DataFrame, state_root: str, batch_id: int, hw: int | None) -> None:
     spark = df.sparkSession
     write_once(spark.createDataFrame([(hw,)], "hw bigint"), state_root, batch_id)

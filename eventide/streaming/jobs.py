@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans.topics import DEFAULT_TOPIC
 from eventide.session import new_run_folder, use_utc
-from eventide.sources.tables import SCHEMAS, read_line_stream
-from eventide.sources.topics import topic_dump_stream
+from eventide.sources.tables import read_table_stream
 from eventide.streaming import sequences, text, windowed
 from eventide.streaming.text import relay_topic
 
@@ -24,35 +23,31 @@ def stream_hot_items(spark: SparkSession, base: str) -> DataFrame:
     """Hot items computed continuously over behaviour log files as they land."""
     use_utc(spark)
     job = windowed.hot_items_job(spark, new_run_folder(spark, "stream_hot_items"))
-    return job.run_to_end(read_line_stream(spark, base, glob="behavior_lines.parquet"))
+    return job.run_to_end(read_table_stream(spark, base, "behavior_lines"))
 
 
 def stream_hot_urls(spark: SparkSession, base: str) -> DataFrame:
     """Hot URLs computed continuously over access-log files, 60 seconds of disorder allowed."""
     use_utc(spark)
     job = windowed.hot_urls_job(spark, new_run_folder(spark, "stream_hot_urls"))
-    return job.run_to_end(read_line_stream(spark, base, glob="access_log_lines.parquet"))
+    return job.run_to_end(read_table_stream(spark, base, "access_log_lines"))
 
 
 def stream_hot_ips(spark: SparkSession, base: str) -> DataFrame:
     """Hot client IPs computed continuously over access-log files, 60 seconds of disorder allowed."""
     use_utc(spark)
     job = windowed.hot_ips_job(spark, new_run_folder(spark, "stream_hot_ips"))
-    return job.run_to_end(read_line_stream(spark, base, glob="access_log_lines.parquet"))
+    return job.run_to_end(read_table_stream(spark, base, "access_log_lines"))
 
 
 def stream_sensor_min(spark: SparkSession, base: str) -> DataFrame:
     """Sensor minimum computed continuously over a reading feed, 1 second of disorder allowed."""
     use_utc(spark)
     job = windowed.sensor_min_job(spark, new_run_folder(spark, "stream_sensor_min"))
-    out = job.run_to_end(read_line_stream(spark, base, glob="sensor_lines.parquet"))
+    out = job.run_to_end(read_table_stream(spark, base, "sensor_lines"))
     return out.select("sensor_id", "window_end", "min_temperature")
 
 
-def _feed(spark: SparkSession, base: str, table: str) -> DataFrame:
-    return read_line_stream(spark, base, schema=SCHEMAS[table], glob=f"{table}.parquet")
-
-
 def _alerts(out: DataFrame) -> DataFrame:
     return out.select(
         "user_id",
@@ -66,35 +61,35 @@ def stream_login_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Failed-login burst alerts computed continuously over a login event stream."""
     use_utc(spark)
     job = sequences.login_bursts_job(spark, new_run_folder(spark, "stream_login_bursts"))
-    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+    return _alerts(job.run_to_end(read_table_stream(spark, base, "login_events")))
 
 
 def stream_login_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Back-to-back failed-login alerts computed continuously."""
     use_utc(spark)
     job = sequences.login_pairs_job(spark, new_run_folder(spark, "stream_login_pairs"))
-    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+    return _alerts(job.run_to_end(read_table_stream(spark, base, "login_events")))
 
 
 def stream_login_pattern(spark: SparkSession, base: str) -> DataFrame:
     """The two-failure login pattern matched continuously (same rule as the pairs)."""
     use_utc(spark)
     job = sequences.login_pairs_job(spark, new_run_folder(spark, "stream_login_pattern"), length=2)
-    return _alerts(job.run_to_end(_feed(spark, base, "login_events")))
+    return _alerts(job.run_to_end(read_table_stream(spark, base, "login_events")))
 
 
 def stream_order_timeouts(spark: SparkSession, base: str) -> DataFrame:
     """Order payment tracking run continuously: paid at once, timeouts when 15 minutes pass."""
     use_utc(spark)
     job = sequences.order_timeouts_job(spark, new_run_folder(spark, "stream_order_timeouts"))
-    return _order_results(job.run_to_end(_feed(spark, base, "order_events")))
+    return _order_results(job.run_to_end(read_table_stream(spark, base, "order_events")))
 
 
 def stream_order_timeouts_relaxed(spark: SparkSession, base: str) -> DataFrame:
     """Relaxed payment matching run continuously: any pay within 15 minutes settles a creation."""
     use_utc(spark)
     job = sequences.order_timeouts_job(spark, new_run_folder(spark, "stream_order_timeouts_relaxed"), strict=False)
-    return _order_results(job.run_to_end(_feed(spark, base, "order_events")))
+    return _order_results(job.run_to_end(read_table_stream(spark, base, "order_events")))
 
 
 def _order_results(out: DataFrame) -> DataFrame:
@@ -110,7 +105,7 @@ def _order_results(out: DataFrame) -> DataFrame:
 def stream_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Running word totals over a stream of text lines, upserted per batch."""
     job = text.WordTotalsJob(spark, new_run_folder(spark, "stream_word_counts"))
-    return job.run_to_end(read_line_stream(spark, base, schema=SCHEMAS["text_lines"], glob="text_lines.parquet"))
+    return job.run_to_end(read_table_stream(spark, base, "text_lines"))
 
 
 def stream_topic_lines(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -121,7 +116,7 @@ def stream_topic_lines(spark: SparkSession, base: str, topic: str = DEFAULT_TOPI
     ``streaming.text.relay_topic`` instead.
     """
     run = new_run_folder(spark, "stream_topic_lines")
-    records = topic_dump_stream(spark, base, glob="topic_records.parquet")
+    records = read_table_stream(spark, base, "topic_records")
     relay_topic(records, f"{run}/lines", f"{run}/checkpoints/relay", topic, availableNow=True).awaitTermination()
     return spark.read.schema("topic string, partition int, offset bigint, value string").parquet(f"{run}/lines")
 
@@ -130,4 +125,4 @@ def stream_ingest_behavior(spark: SparkSession, base: str) -> DataFrame:
     """Continuous ingest of behaviour log files into the typed and quarantine tables."""
     use_utc(spark)
     job = text.BehaviorIngestJob(spark, new_run_folder(spark, "stream_ingest_behavior"))
-    return job.run_to_end(read_line_stream(spark, base, glob="behavior_lines.parquet"))
+    return job.run_to_end(read_table_stream(spark, base, "behavior_lines"))

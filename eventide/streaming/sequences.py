@@ -13,8 +13,10 @@ Two streaming queries per job:
    Deadlines fire when the watermark shows no earlier event can still come.
 
 Accepted events never go back in time, so a 1 ms watermark delay drops
-nothing; at end of input a far-future marker moves the watermark past every
-pending deadline.
+nothing; at end of input a marker moves the watermark past every pending
+deadline.  Spark's clock for these queries runs at one millisecond for each
+second of event time, so that any event time fits the range of its timestamps
+and of those in pandas.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ class FeedGate:
             rows, "event_id", "sec", carried=None if carried is None else F.lit(carried)
         )
         accepted = marked.where(F.col("prior_max").isNull() | (F.col("sec") >= F.col("prior_max")))
-        accepted = accepted.select("key", "event_id", "event_type", "sec", F.timestamp_seconds("sec").alias("ts"))
+        accepted = accepted.select("key", "event_id", "event_type", "sec", F.timestamp_millis("sec").alias("ts"))
         accepted = accepted.persist()
         try:
             write_once(accepted, self.staging_root, batch_id)
@@ -74,13 +76,14 @@ class FeedGate:
             rows.unpersist()
         gate.save_high_water(batch, self.state_root, batch_id, hw)
 
-    def end_of_input(self, spark: SparkSession) -> None:
+    def end_of_input(self, spark: SparkSession, reach: int) -> None:
+        end = gate.end_of_input_sec(spark, self.state_root, reach)
         marker = spark.range(1).selectExpr(
             "CAST(NULL AS BIGINT) AS key",
             "CAST(NULL AS BIGINT) AS event_id",
             "CAST(NULL AS STRING) AS event_type",
-            f"CAST({gate.END_OF_INPUT_SEC} AS BIGINT) AS sec",
-            f"timestamp_seconds({gate.END_OF_INPUT_SEC}) AS ts",
+            f"CAST({end} AS BIGINT) AS sec",
+            f"timestamp_millis({end}) AS ts",
         )
         gate.write_end_marker(marker, self.staging_root)
 
@@ -102,6 +105,7 @@ class BurstRule:
 
     def __init__(self, gap: int, min_count: int, failure: str = "fail"):
         self.gap, self.min_count, self.failure = gap, min_count, failure
+        self.reach = gap
 
     def load(self, state):
         keys, bufs, deadlines = state
@@ -146,6 +150,7 @@ class RunRule:
 
     def __init__(self, length: int, within: int, failure: str = "fail"):
         self.length, self.within, self.failure = length, within, failure
+        self.reach = within
 
     def load(self, state):
         keys, secs, ids, fails = state
@@ -188,6 +193,7 @@ class OrderRule:
 
     def __init__(self, within: int, create: str = "create", pay: str = "pay"):
         self.within, self.create, self.pay = within, create, pay
+        self.reach = within
 
     def load(self, state):
         keys, secs, ids = state
@@ -237,6 +243,7 @@ class RelaxedOrderRule:
 
     def __init__(self, within: int, create: str = "create", pay: str = "pay"):
         self.within, self.create, self.pay = within, create, pay
+        self.reach = within
 
     def load(self, state):
         keys, secs, ids = state
@@ -297,7 +304,9 @@ def bucket_step(rule):
                 entry = entries.get(key) or rule.new()
                 rule.events(key, entry, rows, out)
                 entries[key] = entry
-        watermark = state.getCurrentWatermarkMs()
+        # The clock's milliseconds are seconds of event time; rules take milliseconds of it.
+        clock = state.getCurrentWatermarkMs()
+        watermark = (clock + 1) * 1000 - 1
         waiting, next_ms = {}, None
         for key, entry in entries.items():
             due = rule.settle(key, entry, watermark, out)
@@ -306,7 +315,7 @@ def bucket_step(rule):
                 next_ms = due if next_ms is None else min(next_ms, due)
         if waiting:
             state.update(rule.dump(waiting))
-            state.setTimeoutTimestamp(max(next_ms, watermark + 1))
+            state.setTimeoutTimestamp(max((next_ms + 1) // 1000 - 1, clock + 1))
         elif state.exists:
             state.remove()
         if out:
@@ -332,7 +341,15 @@ class SequenceStreamJob:
 
     BUCKETS_PER_PARTITION = 16
 
-    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule, key_buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        run_root: str,
+        key_col: str,
+        rule,
+        key_buckets: int | None = None,
+        sinks: tuple[str, ...] = (),
+    ):
         self.spark = spark
         self.root = run_root
         self.gate = FeedGate(run_root, key_col)
@@ -342,6 +359,17 @@ class SequenceStreamJob:
             key_buckets = self.BUCKETS_PER_PARTITION * partitions
         self.key_buckets = key_buckets
         self.results_root = f"{run_root}/results"
+        self.sinks = {status: f"{run_root}/{status}" for status in sinks}
+
+    def _write(self, matched: DataFrame, batch_id: int) -> None:
+        """All results of a batch, and those of each status in ``sinks`` to a folder of their own."""
+        matched = matched.persist()
+        try:
+            for status, folder in self.sinks.items():
+                write_once(matched.where(F.col("status") == status), folder, batch_id)
+            write_once(matched, self.results_root, batch_id)
+        finally:
+            matched.unpersist()
 
     def start_gate(self, events: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return (
@@ -370,19 +398,23 @@ class SequenceStreamJob:
         )
         return (
             matched.writeStream.outputMode("append")
-            .foreachBatch(lambda df, bid: write_once(df, self.results_root, bid))
+            .foreachBatch(self._write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start()
         )
 
+    def end_of_input(self) -> None:
+        """Let every pending deadline fire: the input has ended."""
+        self.gate.end_of_input(self.spark, self.rule.reach)
+
     def results(self) -> DataFrame:
         return read_batches(self.spark, self.results_root, f"{self.rule.out_schema}, batch_id bigint").drop("batch_id")
 
     def run_to_end(self, events: DataFrame) -> DataFrame:
         q = self.start_gate(events, f"{self.root}/checkpoints/gate", availableNow=True)
         q.awaitTermination()
-        self.gate.end_of_input(self.spark)
+        self.end_of_input()
         q = self.start_rule(f"{self.root}/checkpoints/rule", availableNow=True)
         q.awaitTermination()
         return self.results()
@@ -398,4 +430,4 @@ def login_pairs_job(spark: SparkSession, run_root: str, gap="2 seconds", length:
 
 def order_timeouts_job(spark: SparkSession, run_root: str, within="15 minutes", strict: bool = True) -> SequenceStreamJob:
     rule = OrderRule(to_seconds(within)) if strict else RelaxedOrderRule(to_seconds(within))
-    return SequenceStreamJob(spark, run_root, "order_id", rule)
+    return SequenceStreamJob(spark, run_root, "order_id", rule, sinks=("paid", "timeout"))

@@ -14,7 +14,7 @@ Two streaming queries per job:
 
 The second query's watermark trails the newest window end by the window
 size plus the delay, which is exactly enough that no partial the gate lets
-through is ever dropped as late.  At end of input a marker far in the future
+through is ever dropped as late.  At end of input a marker beyond all windows
 moves the watermark past every window so all of them are emitted.
 """
 
@@ -77,16 +77,14 @@ class WindowedStreamJob:
         rows = self.keep(marked.where(F.col("reason").isNull()))
         k = self.size // self.slide
         missed = windows_closed(F.col("sec"), F.col("prior_max"), self.size, self.slide, self.delay)
-        fanned = rows.select(
-            self.key,
-            *([self.value] if self.value else []),
-            F.col("sec"),
-            F.explode(
-                F.when(missed < k, F.sequence(missed + 1, F.lit(k))).otherwise(F.array().cast("array<int>"))
-            ).alias("_i"),
-        )
-        end = (F.floor(F.col("sec") / F.lit(self.slide)).cast("bigint") + F.col("_i")) * self.slide
-        agg: Column = F.count(F.lit(1)).alias("n") if self.measure == "count" else F.min(self.value).alias("m")
+        counts = self.measure == "count"
+        slot = F.floor(F.col("sec") / F.lit(self.slide)).cast("bigint").alias("_slot")
+        # Rows of one slot that missed as many windows share all the others: reduce them first.
+        first: Column = F.count(F.lit(1)).alias("n") if counts else F.min(self.value).alias("m")
+        slots = rows.groupBy(self.key, slot, missed.alias("_missed")).agg(first).where(F.col("_missed") < k)
+        fanned = slots.withColumn("_i", F.explode(F.sequence(F.col("_missed") + 1, F.lit(k))))
+        end = (F.col("_slot") + F.col("_i")) * self.slide
+        agg: Column = F.sum("n").alias("n") if counts else F.min("m").alias("m")
         return fanned.groupBy(F.timestamp_seconds(end).alias("window_end"), self.key).agg(agg)
 
     def _gate(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,8 +105,10 @@ class WindowedStreamJob:
     def end_of_input(self) -> None:
         """Close every window: the input has ended."""
         value = "CAST(0 AS BIGINT) AS n" if self.measure == "count" else "CAST(NULL AS DOUBLE) AS m"
+        # Windows end up to a size after the newest line; the watermark trails by a size and the delay.
+        end = gate.end_of_input_sec(self.spark, self.state_root, 2 * self.size + self.slide + self.delay)
         marker = self.spark.range(1).selectExpr(
-            f"timestamp_seconds({gate.END_OF_INPUT_SEC}) AS window_end",
+            f"timestamp_seconds({end}) AS window_end",
             f"CAST(NULL AS {self.key_type}) AS {self.key}",
             value,
         )

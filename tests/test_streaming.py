@@ -77,7 +77,7 @@ def test_login_alert_streams_survive_restarts(spark, sf001, scratch_dir):
         j.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
         # A second start of the same gate finds nothing new and repeats nothing.
         j.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
-        j.gate.end_of_input(spark)
+        j.end_of_input()
         j.start_rule(f"{run}/checkpoints/rule", availableNow=True).awaitTermination()
         out = j.results().select(
             "user_id",
@@ -127,7 +127,7 @@ def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir)
         job = sequences.order_timeouts_job(spark, run, strict=strict)
         source = spark.readStream.schema(ORDER_EVENT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
         job.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
-        job.gate.end_of_input(spark)
+        job.end_of_input()
         job.start_rule(f"{run}/checkpoints/rule", availableNow=True).awaitTermination()
         out = job.results().select(
             "order_id",
@@ -137,3 +137,7 @@ def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir)
             "status",
         )
         assert_same_rows(out, sf001, sql)
+        for status in ("paid", "timeout"):
+            sunk = spark.read.parquet(job.sinks[status])
+            assert sunk.select("status").distinct().collect() == [(status,)]
+            assert sunk.count() == out.where(F.col("status") == status).count()
