@@ -29,7 +29,7 @@ _MESSAGE = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("kind", pa.
 
 
 def make_blocks(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """``block``, the rows' ``keys``, their texts' bytes end to end and the place where each starts.
+    """``block``, the rows' ``keys``, their texts' compressed bytes and where each text starts.
 
     Block numbers rise with the partition and the row order.  A null text is empty.
     """
@@ -57,7 +57,7 @@ def make_blocks(texts: DataFrame, key: str, text: str) -> DataFrame:
                 columns = [
                     pa.array([number]),
                     pa.ListArray.from_arrays([0, len(keys)], pa.concat_arrays([keys])),
-                    pa.array([data[own[0] : own[-1]].tobytes()], pa.binary()),
+                    pa.array([pa.compress(data[own[0] : own[-1]].tobytes(), "zstd", asbytes=True)], pa.binary()),
                     pa.array([own - own[0]], pa.list_(pa.int64())),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
@@ -68,7 +68,7 @@ def make_blocks(texts: DataFrame, key: str, text: str) -> DataFrame:
 
 def shard_bits(blocks: DataFrame) -> int:
     """How many leading bits name a shard, so that shards stay small at any size."""
-    size = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    size = blocks.agg(F.sum(F.element_at("starts", -1))).first()[0] or 0
     return max(0, int(size // _SHARD_BYTES).bit_length())
 
 
@@ -77,8 +77,19 @@ def unpack(blocks: pa.Table) -> Iterator[tuple[int, pa.Array, np.ndarray, np.nda
     for batch in blocks.to_batches():
         for k in range(len(batch)):
             keys = batch.column("keys").slice(k, 1).flatten()
-            data = np.frombuffer(batch.column("data")[k].as_buffer(), np.uint8)
-            yield batch.column("block")[k].as_py(), keys, data, batch.column("starts").slice(k, 1).flatten().to_numpy()
+            starts = batch.column("starts").slice(k, 1).flatten().to_numpy()
+            data = pa.decompress(batch.column("data")[k].as_buffer(), int(starts[-1]), "zstd")
+            yield batch.column("block")[k].as_py(), keys, np.frombuffer(data, np.uint8), starts
+
+
+def pack_hashes(keys: np.ndarray) -> bytes:
+    """Sorted 64-bit hashes as differences, byte by byte: the leading bytes are zeros, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def open_hashes(data: pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, 8 * n).reshape(8, n)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:

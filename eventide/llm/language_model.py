@@ -56,12 +56,12 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _packed(keys: np.ndarray, *numbers: np.ndarray) -> bytes:
-    return keys.tobytes() + b"".join(n.astype("<u4").tobytes() for n in numbers)
+    return B.pack_hashes(keys) + b"".join(n.astype("<u4").tobytes() for n in numbers)
 
 
 def _opened(data: pa.Buffer, numbers: int) -> tuple[np.ndarray, np.ndarray]:
     n = data.size // (8 + 4 * numbers)
-    return np.frombuffer(data, np.uint64, n), np.frombuffer(data, "<u4", n * numbers, 8 * n).reshape(numbers, n)
+    return B.open_hashes(data, n), np.frombuffer(data, "<u4", n * numbers, 8 * n).reshape(numbers, n)
 
 
 def _questions(kind: int, bits: int):

@@ -32,6 +32,7 @@ _PERIOD = 31
 _COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 lies between two of these
 _SEED = LENGTH - _PERIOD + 1
 _SAMPLES, _STRINGS = 0, 1
+_SPARED = np.uint64(16)  # samples only leave out what can't repeat, and 48 bits of a name are enough for that
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -77,17 +78,6 @@ def _samples(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(places), np.concatenate(names)
 
 
-def _short(names: np.ndarray) -> np.ndarray:
-    """The leading 48 bits: enough to leave out what can't repeat."""
-    return np.ascontiguousarray(names.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:])
-
-
-def _long(data: pa.Buffer) -> np.ndarray:
-    full = np.zeros((data.size // 6, 4), "<u2")
-    full[:, 1:] = np.frombuffer(data, "<u2").reshape(-1, 3)
-    return full.view("<u8").ravel()
-
-
 def _bits(replies: list[tuple], kind: int) -> np.ndarray:
     """Answers of yes or no, each slice with its length before it."""
     found = [np.zeros(0, bool)]
@@ -105,7 +95,7 @@ def _yes_or_no(values: np.ndarray) -> bytes:
 def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions, names and text numbers of the strings that may occur twice."""
     place, name = _samples(data, starts)
-    short = name >> np.uint64(16)
+    short = name >> _SPARED
     distinct, number, count = np.unique(short, return_inverse=True, return_counts=True)
     seed = place[(_bits(replies, _SAMPLES) | (count > 1))[number]]
     near = np.zeros(len(data) + 1, np.int32)
@@ -125,9 +115,9 @@ def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> tupl
 
 def _ask_samples(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray):
-        distinct = np.unique(_samples(data, starts)[1] >> np.uint64(16)) << np.uint64(16)
+        distinct = np.unique(_samples(data, starts)[1] >> _SPARED) << _SPARED
         for shard, own in B.slices(distinct, bits):
-            yield shard, block, _SAMPLES, _short(distinct[own]).tobytes()
+            yield shard, block, _SAMPLES, B.pack_hashes(distinct[own])
 
     return ask
 
@@ -135,7 +125,7 @@ def _ask_samples(bits: int):
 def _ask_strings(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         distinct = np.unique(_strings(data, starts, replies)[1])
-        rows = [(shard, block, _STRINGS, distinct[own].tobytes()) for shard, own in B.slices(distinct, bits)]
+        rows = [(shard, block, _STRINGS, B.pack_hashes(distinct[own])) for shard, own in B.slices(distinct, bits)]
         return pa.Table.from_batches([B.messages(rows)])
 
     return ask
@@ -144,7 +134,7 @@ def _ask_strings(bits: int):
 def _answer(shard: int, rows: list[tuple]):
     """Samples: does another block have it?  Strings: does an earlier block?"""
     rows = sorted(rows, key=lambda r: r[0])
-    names = [_long(data) if kind == _SAMPLES else np.frombuffer(data, "<u8") for _, kind, data in rows]
+    names = [B.open_hashes(data, data.size // 8) for _, _, data in rows]
     owner = np.repeat(np.arange(len(rows)), [len(n) for n in names])
     joined = np.concatenate(names)
     order = np.argsort(joined, kind="stable")
