@@ -92,6 +92,15 @@ def open_hashes(data: pa.Buffer, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, byte by byte, since most are small."""
+    return np.ascontiguousarray(numbers.astype("<u4")).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def open_numbers(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The shards that sorted 64-bit hashes belong to, and where each one's are."""
     shards = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
