@@ -7,15 +7,15 @@ are candidates.  Their similarity is first estimated from equal registers,
 corrected for registers that are equal by chance, and then confirmed on the
 full sets.
 
-A group of copies is never compared pair by pair.  Equal sets count as one.
-In each band all sets are compared with a few chosen ones; only sets that are
-then still in different components are compared with each other.
+A group of copies never lists its pairs.  Equal sets count as one.  The sets
+of a band are searched from the most copied one on, and each is compared only
+with those that no link has reached yet.  Bands too large for a task are searched
+in parts; parts meet each other only where they are not yet joined.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ BUCKETS = 128
 BAND = 4  # with 32 bands of 4, two sets of similarity 0.8 share none with a probability of 5e-8
 _MANTISSA = 10
 _ROUNDS = 4
-_CHOICES = 3
 
 _SKETCH = T.StructType(
     [
@@ -88,16 +87,17 @@ def registers(value: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return ((57 - exponent).clip(0, 63) << _MANTISSA | ((fraction - 0.5) * 2 ** (_MANTISSA + 1)).astype(np.int64)).astype("<u2")
 
 
-def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from equal registers, less those expected to be equal by chance."""
+def level_shares(size: np.ndarray) -> np.ndarray:
+    """How often a register of sets of these sizes has each count of leading zeros."""
     edge = 2.0 ** -np.arange(58)
     low, high = np.append(edge[1:], 0), edge
+    per_bucket = np.maximum(size / BUCKETS, 1)[:, None]
+    return (1 - low) ** per_bucket - (1 - high) ** per_bucket
 
-    def share(size: np.ndarray) -> np.ndarray:
-        per_bucket = np.maximum(size / BUCKETS, 1)[:, None]
-        return (1 - low) ** per_bucket - (1 - high) ** per_bucket
 
-    chance = (share(size_a) * share(size_b)).sum(axis=1) / 2**_MANTISSA
+def estimate(a: np.ndarray, b: np.ndarray, shares_a: np.ndarray, shares_b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity from equal registers, less those expected to be equal by chance."""
+    chance = (shares_a * shares_b).sum(axis=1) / 2**_MANTISSA
     return ((a == b).mean(axis=1) - chance) / (1 - chance)
 
 
@@ -132,32 +132,72 @@ def _full_sets(size: int):
     return full
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``id, other`` that are similar enough, once each as ``a < b``."""
-    least = percent / 100 - 7 * (0.25 / BUCKETS) ** 0.5  # seven standard errors below the threshold
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
-        rows = [np.concatenate([*x, np.zeros(0, np.int64)]).view("<u2").reshape(-1, BUCKETS) for x in (a, b)]
-        return pd.Series(estimate(*rows, size_a.to_numpy(), size_b.to_numpy()))
-
-    def of(table: DataFrame, side: str, *columns: str) -> DataFrame:
-        return table.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns])
-
-    near = pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    for side in "ab":
-        near = near.join(of(sketches, side, "bands", "n_shingles"), side)
-    smaller, larger = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-    near = near.where(100 * smaller >= percent * larger)
-    near = near.where(similarity("bands_a", "bands_b", "n_shingles_a", "n_shingles_b") >= least).select("a", "b")
-    for side in "ab":
-        near = near.join(of(sets, side, "shingles"), side)
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    union = F.size("shingles_a") + F.size("shingles_b") - common
-    return settle(near.where(100 * common >= percent * union).select("a", "b"), "links")
+def joining_links(label: np.ndarray, registers_: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets reachable from each other, one for each label that is joined.
 
-
-def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    Sets with equal labels count as joined already.  From each set the search
+    goes on only to those that nothing has reached yet, so a group of copies
+    is done after a few steps and never lists its pairs.
+    """
+    least = percent / 100 - 7 * (0.25 / BUCKETS) ** 0.5  # seven standard errors below the threshold
+    size = np.array([len(x) for x in sets])
+    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    shares, ends = level_shares(size), np.cumsum(size)
+    codes = [codes[end - n : end] for end, n in zip(ends, size)]
+    marked = np.zeros(ends[-1], bool)
+    by_label = np.argsort(label, kind="stable")
+    places = np.searchsorted(label[by_label], np.arange(label.max() + 2))
+    waiting, found, rest = np.ones(len(sets), bool), [], None
+
+    def reach(which: int) -> list[int]:
+        members = by_label[places[which] : places[which + 1]]
+        waiting[members] = False
+        return members.tolist()
+
+    for first in range(len(sets)):
+        if not waiting[first]:
+            continue
+        queue, rest = reach(label[first]), None
+        while queue:
+            if rest is None:
+                rest = np.flatnonzero(waiting)
+                if not len(rest):
+                    return found
+                those = np.concatenate([codes[i] for i in rest])
+                begins = np.cumsum(size[rest]) - size[rest]
+            one = queue.pop()
+            near = 100 * np.minimum(size[one], size[rest]) >= percent * np.maximum(size[one], size[rest])
+            near &= estimate(registers_[one], registers_[rest], shares[one], shares[rest]) >= least
+            if not near.any():
+                continue
+            marked[codes[one]] = True
+            common = np.add.reduceat(marked[those], begins, dtype=np.int64)
+            marked[codes[one]] = False
+            for other in rest[near & (100 * common >= percent * (size[one] + size[rest] - common))]:
+                if waiting[other]:
+                    found.append((one, int(other)))
+                    queue += reach(label[other])
+                    rest = None
+    return found
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that join the similar sets within each ``band, value, part, other_part``."""
+
+    def joined(group):
+        group = group.take(np.argsort(-group["copies"].to_numpy(), kind="stable"))  # originals first
+        label = group["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+        rows = np.stack(group["bands"].to_numpy()).view("<u2").reshape(-1, BUCKETS)
+        pairs = np.array(joining_links(label, rows, list(group["shingles"].to_numpy()), percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": group["id"].take(pairs[:, 0]), "b": group["id"].take(pairs[:, 1])})
+
+    key = sets.schema["id"].dataType
+    schema = T.StructType([T.StructField("a", key), T.StructField("b", key)])
+    whole = members.join(sets, "id")
+    return settle(whole.groupBy("band", "value", "part", "other_part").applyInArrow(joined, schema), "links")
+
+
+def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, part_size: int = 1 << 21) -> DataFrame:
     """Each row's key (as ``doc_id``), ``n_shingles``, ``component_id`` and ``kept``.
 
     Words end at white space and are lower-cased in ASCII.  A text's set holds
@@ -170,38 +210,49 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     is its own component and is kept.  Rows with a null key take part in no
     group and are kept.  Rows that repeat a key get a row each; their texts may
     count as linked, since links join keys.  Other columns are ignored.
+
+    ``part_size`` bounds the shingles that a task compares at a time.
     """
     id_ = F.col(f"`{key}`").alias("doc_id")
     sketched = add_from_text(documents.select(id_, F.col(f"`{text}`").alias("text")), "text", "sketch", _SKETCH, lambda: _sketches(words), ["doc_id"])
     sketched = settle(sketched.select("doc_id", "sketch.*"), "sketches")
     same = ["n_shingles", "first_sum", "second_sum"]
     useful = sketched.where("n_shingles > 0 and doc_id is not null")
-    sketches = settle(useful.groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-sets")
+    sketches = useful.groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.count("*").alias("copies"))
+    sketches = settle(sketches, "distinct-sets")
 
+    # The sets that share a band; where several bands have the same ones, a single band stands for all.
     place = ["band", "value"]
-    banded = sketches.select("id", F.posexplode("bands").alias(*place))
-    shared = banded.groupBy(*place).count().where("count > 1").select(*place)
-    banded = settle(banded.join(shared, place), "bands")
+    weight = F.col("n_shingles") + BUCKETS
+    banded = sketches.select("id", "copies", weight.alias("weight"), F.xxhash64("id", *same).alias("mark"), F.posexplode("bands").alias(*place))
+    found = banded.groupBy(*place).agg(
+        F.count("*").alias("n"), F.sum("weight").alias("total"), F.bit_xor("mark").alias("mark"), F.max_by("id", F.struct("copies", "mark")).alias("original")
+    )
+    found = found.where("n > 1").groupBy("n", "total", "mark").agg(F.min(F.struct(*place, "original")).alias("first"))
+    found = found.select("first.*", F.ceil(F.col("total") / part_size).alias("parts"))
+    banded = settle(banded.select("id", *place).join(found, place), "bands")
+
     wanted = banded.select(F.col("id").alias("doc_id")).distinct()
     texts = documents.select(id_, F.col(f"`{text}`").alias("text")).join(wanted, "doc_id")
     sets = add_from_text(texts, "text", "shingles", T.ArrayType(T.LongType()), lambda: _full_sets(words), ["doc_id"])
-    sets = settle(sets.withColumnRenamed("doc_id", "id"), "sets")
-
-    # Each band's sets against a few chosen ones, the same for most bands of a group.
-    orders = [F.col("id"), *[F.xxhash64("id", F.lit(k)) for k in range(1, _CHOICES)]]
-    chosen = banded.groupBy(*place).agg(F.array(*[F.min_by("id", order) for order in orders]).alias("chosen"))
-    pairs = banded.join(chosen, place).select("id", F.explode("chosen").alias("other"))
-    links = _linked(pairs, sketches, sets, percent)
+    sets = sets.select(F.col("doc_id").alias("id"), "shingles", F.size("shingles").cast("bigint").alias("n_shingles"))
+    sets = settle(sets.join(sketches.select("id", "n_shingles", "copies", "bands"), ["id", "n_shingles"]).drop("n_shingles"), "sets")
+
+    # A large band is searched in parts, each of which also has the band's most copied set.
+    part = F.pmod(F.xxhash64("id"), "parts")
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)
+    parts = F.when(F.col("id") == F.col("original"), every).otherwise(F.array(part))
+    members = banded.select("id", *place, F.col("id").alias("component"), F.explode(parts).alias("part"))
+    links = _links(members.withColumn("other_part", F.col("part")), sets, percent)
     labels = components(links)
-    # Where a band still has several components, all sets of different ones.
-    grouped = banded.join(labels, banded.id == labels.node, "left").select(*place, "id", F.coalesce("component", "id").alias("component"))
-    spread = grouped.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    split = settle(grouped.join(spread.select(*place), place), "split-bands")
-    others = split.select(*place, F.col("id").alias("other"), F.col("component").alias("other_component"))
-    pairs = split.join(others, place).where("component < other_component").select("id", "other")
-    more = _linked(pairs, sketches, sets, percent)
-    if more.limit(1).count():
-        labels = components(links.union(more))
+    large = banded.where("parts > 1")
+    if large.limit(1).count():
+        # Where such a band still has several components, each part meets each other part.
+        large = large.join(labels, large.id == labels.node, "left").withColumn("component", F.coalesce("component", "id"))
+        split = large.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        pairs = large.join(split.select(*place), place).withColumn("part", part).withColumn("met", F.explode(every)).where("part != met")
+        pairs = pairs.select("id", *place, "component", F.least("part", "met").alias("part"), F.greatest("part", "met").alias("other_part"))
+        labels = components(links.union(_links(pairs, sets, percent)))
 
     reached = sketches.join(labels, sketches.id == labels.node, "left").select(*same, F.coalesce("component", "id").alias("reached"))
     own = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("reached"))

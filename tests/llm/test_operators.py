@@ -87,19 +87,40 @@ def test_repeated_strings(documents, texts):
     assert got == expected
 
 
-def test_near_copies(documents, texts):
-    rows = {r.doc_id: r for r in near_copies.near_copies(documents).collect()}
+def near_copy_rows(texts: dict[int, str]) -> dict[int, tuple]:
+    """Set size, smallest reachable key and verdict of each text, from all pairs."""
     sets = {}
     for key, text in texts.items():
         w = words(text)
         sets[key] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    smallest = {k: k for k in texts}
-    for _ in range(5):
-        for a in texts:
-            for b in texts:
-                if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    assert {k: (r.n_shingles, r.component_id, r.kept) for k, r in rows.items()} == {k: (len(sets[k]), smallest[k], smallest[k] == k) for k in texts}
+    links = [(a, b) for a in texts for b in texts if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    smallest, before = {k: k for k in texts}, None
+    while smallest != before:
+        before = dict(smallest)
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return {k: (len(sets[k]), smallest[k], smallest[k] == k) for k in texts}
+
+
+def test_near_copies(documents, texts):
+    rows = near_copies.near_copies(documents).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == near_copy_rows(texts)
+
+
+@pytest.mark.parametrize("part_size", [3000, 1 << 21])
+def test_copies_on_both_sides_of_the_threshold(spark, part_size):
+    """Made-up copies of one text with up to eight changed words, so that many pairs just miss the threshold."""
+    rng = np.random.default_rng(11)
+    text = [f"w{k}" for k in range(150)]
+    texts = {}
+    for key in range(160):
+        changed = list(text)
+        for place in rng.integers(0, 150, rng.integers(0, 9)):
+            changed[place] = f"c{key}x{place}"
+        texts[key] = " ".join(changed)
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    rows = near_copies.near_copies(documents, part_size=part_size).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == near_copy_rows(texts)
 
 
 def test_estimate_follows_the_true_similarity():
@@ -109,7 +130,7 @@ def test_estimate_follows_the_true_similarity():
         n = int(2000 * share)
         one, two = both[: n + (2000 - n) // 2], np.concatenate([both[:n], both[n + (2000 - n) // 2 :]])
         a, b = (near_copies.registers(x, np.zeros(len(x), np.int64), 1) for x in (one, two))
-        assert near_copies.estimate(a, b, np.array([len(one)]), np.array([len(two)]))[0] == pytest.approx(share, abs=0.15)
+        assert near_copies.estimate(a, b, *(near_copies.level_shares(np.array([len(x)])) for x in (one, two)))[0] == pytest.approx(share, abs=0.15)
 
 
 def test_quality_metrics_and_verdicts(spark, documents, texts):
