@@ -1,14 +1,9 @@
 """Bounded-memory summaries: frequent keys and distinct counts.
 
-Frequent keys use mergeable Misra-Gries summaries.  Each group (a time grain
-or a block of lines) keeps only its ``m`` largest counters, each lowered by
-``tau``, the group's ``m + 1``-th largest count, so a key's kept value
-undercounts by at most ``tau`` and a key not kept counted at most ``tau``.
-Summaries of several groups merge by adding counters and thresholds.  With
-``m >= 1 / e`` the thresholds of all merged groups add up to less than
-``e * N``, so ``lower + sum(tau)`` lies in ``[true count, true count + e * N]``
-for every key, and a merged summary never holds more than ``m`` counters per
-group, however many distinct keys the data has.
+Frequent keys use Spark's mergeable frequent-items sketches.  A sketch tracks
+a fixed number of keys, however many distinct ones the data has, and is built
+in each task before anything is shuffled.  A reported count lies in
+``[true count, true count + e * N]`` for ``N`` summarised rows.
 
 Distinct counts use HyperLogLog sketches, built per grain and unioned.
 """
@@ -17,38 +12,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.windows import window_ends_of_grain
 
 
-def counters_for(error: float) -> int:
-    """Counters per group needed for an error bound of ``error * N``."""
-    return math.ceil(1.0 / error)
+def tracked_for(error: float) -> int:
+    """Keys that a sketch has to track for an error bound of ``error * N``.
 
-
-def misra_gries(counts: DataFrame, group_cols: list[str], key: str, count_col: str, m: int) -> DataFrame:
-    """Reduce exact per-group counts to at most ``m`` counters per group.
-
-    Returns group_cols, key, ``lower`` (the count lowered by the group's
-    threshold ``tau``) and ``carry`` (the group's ``tau`` on its first row,
-    0 elsewhere, so summing ``carry`` over merged rows adds each group's
-    threshold once).  Keeping the ``m + 1`` largest per group is a row-number
-    limit, which Spark applies in each task before the shuffle; the threshold
-    is a window maximum over the same partitioning.
+    A sketch whose table has ``2**k`` slots, of which it fills three quarters,
+    errs by at most ``3.5 / 2**k`` of its rows.
     """
-    ordered = Window.partitionBy(*group_cols).orderBy(F.col(count_col).desc(), F.col(key).asc())
-    whole = Window.partitionBy(*group_cols)
-    top = counts.withColumn("_r", F.row_number().over(ordered)).where(F.col("_r") <= m + 1)
-    tau = F.coalesce(F.max(F.when(F.col("_r") == m + 1, F.col(count_col))).over(whole), F.lit(0))
-    top = top.withColumn("_tau", tau)
-    return top.where(F.col("_r") <= m).select(
-        *group_cols,
-        key,
-        (F.col(count_col) - F.col("_tau")).alias("lower"),
-        F.when(F.col("_r") == 1, F.col("_tau")).otherwise(F.lit(0)).alias("carry"),
-    )
+    return 3 * 2 ** max(3, math.ceil(math.log2(3.5 / error))) // 4
 
 
 def grain_index(ts: str, grain: int) -> Column:
@@ -60,14 +36,14 @@ def window_ends(grain_col: str, grain: int, size: int, slide: int) -> Column:
     return window_ends_of_grain(F.col(grain_col), grain, size, slide)
 
 
-def _rank_merged(merged: DataFrame, partition: list[str], key: str, n: int) -> DataFrame:
-    """Add each partition's summed thresholds to its counters and keep the top ``n``."""
-    whole = Window.partitionBy(*partition) if partition else Window.partitionBy(F.lit(0))
-    scored = merged.withColumn("cnt", F.col("_lower") + F.sum("_carry").over(whole)).where(F.col("_lower") > 0)
-    ordered = (Window.partitionBy(*partition) if partition else Window.partitionBy(F.lit(0))).orderBy(
-        F.col("cnt").desc(), F.col(key).asc()
+def _ranked(summaries: DataFrame, key: str, n: int, tracked: int, *keep: str) -> DataFrame:
+    """The ``n`` most frequent keys of each sketch ``_sk``; ties go to the smaller key."""
+    found = F.call_function("approx_top_k_estimate", F.col("_sk"), F.lit(tracked))
+    ordered = F.array_sort(F.transform(found, lambda x: F.struct((-x["count"]).alias("less"), x["item"].alias("item"))))
+    best = summaries.select(*keep, F.posexplode(F.slice(ordered, 1, n)).alias("_at", "_best"))
+    return best.select(
+        *keep, (F.col("_at") + 1).cast("int").alias("rank"), F.col("_best.item").alias(key), (-F.col("_best.less")).cast("bigint").alias("cnt")
     )
-    return scored.withColumn("rank", F.row_number().over(ordered)).where(F.col("rank") <= n)
 
 
 def approx_top_per_window(
@@ -79,45 +55,28 @@ def approx_top_per_window(
     n: int,
     error: float,
 ) -> DataFrame:
-    """Top ``n`` keys per sliding window from Misra-Gries summaries per grain.
+    """Top ``n`` keys per sliding window from one sketch per grain.
 
     Reported counts lie in ``[c, c + error * N]`` where ``N`` is the window's
     row count.  Columns: window_end, rank, key, cnt.
     """
-    grain = math.gcd(size, slide)
-    m = counters_for(error)
-    counts = df.where(F.col(ts).isNotNull()).groupBy(grain_index(ts, grain).alias("_g"), key).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    kept = misra_gries(counts, ["_g"], key, "_c", m)
-    fanned = kept.select(F.explode(window_ends("_g", grain, size, slide)).alias("_end"), key, "lower", "carry")
-    # One partitioning by window serves the merge and both window steps.
-    merged = (
-        fanned.repartition("_end")
-        .groupBy("_end", key)
-        .agg(F.sum("lower").alias("_lower"), F.sum("carry").alias("_carry"))
-    )
-    ranked = _rank_merged(merged, ["_end"], key, n)
-    return ranked.select(
-        F.timestamp_seconds("_end").alias("window_end"), F.col("rank").cast("int"), key, F.col("cnt").cast("bigint")
-    )
+    grain, tracked = math.gcd(size, slide), tracked_for(error)
+    summary = F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
+    per_grain = df.where(F.col(ts).isNotNull()).groupBy(grain_index(ts, grain).alias("_g")).agg(summary.alias("_sk"))
+    fanned = per_grain.select(F.explode(window_ends("_g", grain, size, slide)).alias("_end"), "_sk")
+    merged = fanned.groupBy("_end").agg(F.call_function("approx_top_k_combine", F.col("_sk"), F.lit(tracked)).alias("_sk"))
+    merged = merged.select(F.timestamp_seconds("_end").alias("window_end"), "_sk")
+    return _ranked(merged, key, n, tracked, "window_end")
 
 
-def approx_top_overall(df: DataFrame, key: str, block_col: str, n: int, error: float) -> DataFrame:
-    """Top ``n`` keys overall from Misra-Gries summaries per block of rows.
+def approx_top_overall(df: DataFrame, key: str, n: int, error: float) -> DataFrame:
+    """Top ``n`` keys overall from one sketch per task, merged at the end.
 
     Reported counts lie in ``[c, c + error * N]``.  Columns: rank, key, cnt.
     """
-    m = counters_for(error)
-    counts = df.groupBy(block_col, key).agg(F.count(F.lit(1)).alias("_c"))
-    kept = misra_gries(counts, [block_col], key, "_c", m)
-    merged = kept.groupBy(key).agg(F.sum("lower").alias("_lower"), F.sum("carry").alias("_carry"))
-    # The summed thresholds of all blocks: one number for every key.
-    slack = merged.agg(F.coalesce(F.sum("_carry"), F.lit(0))).first()[0]
-    scored = merged.where(F.col("_lower") > 0).select(key, (F.col("_lower") + F.lit(slack)).alias("cnt"))
-    head = scored.orderBy(F.col("cnt").desc(), F.col(key).asc()).limit(n)
-    w = Window.orderBy(F.col("cnt").desc(), F.col(key).asc())
-    return head.select(F.row_number().over(w).cast("int").alias("rank"), key, F.col("cnt").cast("bigint"))
+    tracked = tracked_for(error)
+    summary = F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
+    return _ranked(df.agg(summary.alias("_sk")), key, n, tracked)
 
 
 def approx_distinct_per_window(

@@ -1,8 +1,7 @@
 """Leaderboards and visitor counts computed in bounded memory per window.
 
-The exact jobs keep one counter per key and window; these keep at most
-``1 / e`` counters per time grain (Misra-Gries summaries) or one fixed-size
-HyperLogLog sketch per grain, whatever the number of distinct keys, and state
+The exact jobs keep one counter per key and window; these keep one fixed-size
+sketch per time grain, whatever the number of distinct keys, and state
 their error: a reported count is never below the true count and exceeds it
 by at most ``e`` times the window's row count.
 """
@@ -10,15 +9,11 @@ by at most ``e`` times the window's row count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.operators.sketches import approx_distinct_per_window, approx_top_overall, approx_top_per_window
 from eventide.plans.leaderboards import access_requests, behavior_events, page_views_of
 from eventide.plans.words import tokenize_lines
 
-# Lines per block when summarising tokens over all text.
-TOKEN_BLOCK_LINES = 1 << 16
-
 
 def approx_hot_items(spark: SparkSession, base: str, n: int = 5, error: float = 0.001) -> DataFrame:
     """Hot items per sliding hour every 5 minutes, counts within ``error * N``."""
@@ -39,7 +34,4 @@ def approx_window_visitors(spark: SparkSession, base: str, lg_k: int = 14) -> Da
 
 def approx_top_words(spark: SparkSession, base: str, n: int = 20, error: float = 0.0001) -> DataFrame:
     """The most frequent tokens over all lines, counts within ``error * N``."""
-    tokens = tokenize_lines(spark, base).withColumn(
-        "_block", F.floor(F.col("line_id") / F.lit(TOKEN_BLOCK_LINES)).cast("bigint")
-    )
-    return approx_top_overall(tokens, "word", "_block", n, error)
+    return approx_top_overall(tokenize_lines(spark, base), "word", n, error)

@@ -97,7 +97,7 @@ def test_frequent_words_overall_keep_the_stated_error(spark):
     words = [f"w{k}" for k in _zipf(rng, 5000, 300)]
     df = spark.createDataFrame([(i // 50, w) for i, w in enumerate(words)], "b bigint, word string")
     error = 0.02
-    got = approx_top_overall(df, "word", "b", 10, error).collect()
+    got = approx_top_overall(df, "word", 10, error).collect()
     counts = Counter(words)
     n = len(words)
     c10 = sorted(counts.values(), reverse=True)[9]
@@ -107,6 +107,21 @@ def test_frequent_words_overall_keep_the_stated_error(spark):
         assert counts[r.word] >= c10 - 2 * error * n
 
 
+def test_default_error_holds_with_more_keys_than_a_sketch_tracks(spark):
+    """A tenth of the rows go to ten keys; each other key comes once."""
+    rows = spark.range(200_000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 100).otherwise(F.col("id") + 100).alias("k"))
+    rows = rows.withColumn("ts", F.timestamp_seconds(F.lit(1704067200)))
+    frequent = {10 * k: 2000 for k in range(10)}
+    for found in (approx_top_overall(rows, "k", 10, 0.001), approx_top_per_window(rows, "k", "ts", 60, 60, 10, 0.001)):
+        got = {r.k: r.cnt for r in found.collect()}
+        assert set(got) == set(frequent)
+        assert all(2000 <= cnt <= 2000 + 200 for cnt in got.values())
+
+
+def test_no_rows_have_no_frequent_keys(spark):
+    assert approx_top_overall(spark.createDataFrame([], "k string"), "k", 5, 0.01).collect() == []
+
+
 def test_distinct_visitors_are_close_and_capped(spark):
     rng = random.Random(9)
     rows = [(rng.randint(1, 3000), 1704067200 + rng.randint(0, 1800)) for _ in range(20000)]
