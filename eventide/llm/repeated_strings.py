@@ -32,7 +32,7 @@ _PERIOD = 31
 _COVER = (1, 5, 11, 24, 25, 27)  # every difference modulo 31 lies between two of these
 _SEED = LENGTH - _PERIOD + 1
 _SAMPLES, _STRINGS = 0, 1
-_SPARED = np.uint64(16)  # samples only leave out what can't repeat, and 48 bits of a name are enough for that
+_SAMPLE_BITS = 29  # of a sample's name beyond its shard: one in some hundred seems to repeat in a full shard and does not
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -78,6 +78,20 @@ def _samples(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(places), np.concatenate(names)
 
 
+def _spared(bits: int) -> np.uint64:
+    """How many last bits samples go without: they only leave out what can't repeat."""
+    return np.uint64(max(0, 64 - bits - _SAMPLE_BITS))
+
+
+def _packed(names: np.ndarray) -> bytes:
+    return np.array([len(names)], "<u8").tobytes() + pa.compress(B.pack_hashes(names), "zstd", asbytes=True)
+
+
+def _opened(data: pa.Buffer) -> np.ndarray:
+    n = int(np.frombuffer(data, "<u8", 1)[0])
+    return B.open_hashes(pa.decompress(data.slice(8), 8 * n, "zstd"), n)
+
+
 def _bits(replies: list[tuple], kind: int) -> np.ndarray:
     """Answers of yes or no, each slice with its length before it."""
     found = [np.zeros(0, bool)]
@@ -92,10 +106,10 @@ def _yes_or_no(values: np.ndarray) -> bytes:
     return np.array([len(values)], "<u8").tobytes() + np.packbits(values).tobytes()
 
 
-def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions, names and text numbers of the strings that may occur twice."""
     place, name = _samples(data, starts)
-    short = name >> _SPARED
+    short = name >> _spared(bits)
     distinct, number, count = np.unique(short, return_inverse=True, return_counts=True)
     seed = place[(_bits(replies, _SAMPLES) | (count > 1))[number]]
     near = np.zeros(len(data) + 1, np.int32)
@@ -115,17 +129,17 @@ def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> tupl
 
 def _ask_samples(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray):
-        distinct = np.unique(_samples(data, starts)[1] >> _SPARED) << _SPARED
+        distinct = np.unique(_samples(data, starts)[1] >> _spared(bits)) << _spared(bits)
         for shard, own in B.slices(distinct, bits):
-            yield shard, block, _SAMPLES, B.pack_hashes(distinct[own])
+            yield shard, block, _SAMPLES, _packed(distinct[own])
 
     return ask
 
 
 def _ask_strings(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
-        distinct = np.unique(_strings(data, starts, replies)[1])
-        rows = [(shard, block, _STRINGS, B.pack_hashes(distinct[own])) for shard, own in B.slices(distinct, bits)]
+        distinct = np.unique(_strings(data, starts, replies, bits)[1])
+        rows = [(shard, block, _STRINGS, _packed(distinct[own])) for shard, own in B.slices(distinct, bits)]
         return pa.Table.from_batches([B.messages(rows)])
 
     return ask
@@ -134,7 +148,7 @@ def _ask_strings(bits: int):
 def _answer(shard: int, rows: list[tuple]):
     """Samples: does another block have it?  Strings: does an earlier block?"""
     rows = sorted(rows, key=lambda r: r[0])
-    names = [B.open_hashes(data, data.size // 8) for _, _, data in rows]
+    names = [_opened(data) for _, _, data in rows]
     owner = np.repeat(np.arange(len(rows)), [len(n) for n in names])
     joined = np.concatenate(names)
     order = np.argsort(joined, kind="stable")
@@ -148,24 +162,27 @@ def _answer(shard: int, rows: list[tuple]):
         yield shard, block, kind, _yes_or_no(answers[end - len(own) : end])
 
 
-def _remove(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
-    place, name, text = _strings(data, starts, replies)
-    distinct, first, number = np.unique(name, return_index=True, return_inverse=True)
-    earlier = _bits(replies, _STRINGS)[number] if len(name) else np.zeros(0, bool)
-    gone = place[earlier | (text > text[first][number])]
-    edges = np.zeros(len(data) + 1, np.int32)
-    np.add.at(edges, gone, 1)
-    np.add.at(edges, gone + LENGTH, -1)
-    covered = np.cumsum(edges[:-1]) > 0
-    spans, kept = [], []
-    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-        own = covered[a:b]
-        turns = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
-        spans.append([{"start": x, "end": y} for x, y in zip(turns[::2], turns[1::2])])
-        kept.append(data[a:b][~own].tobytes() if turns else data[a:b].tobytes())
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    columns = [keys, pa.array(np.diff(starts)), pa.array(spans, kind), pa.array(kept, pa.binary())]
-    return pa.Table.from_arrays(columns, names=["doc_id", "n_bytes", "spans", "kept"])
+def _remove(bits: int):
+    def remove(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
+        place, name, text = _strings(data, starts, replies, bits)
+        distinct, first, number = np.unique(name, return_index=True, return_inverse=True)
+        earlier = _bits(replies, _STRINGS)[number] if len(name) else np.zeros(0, bool)
+        gone = place[earlier | (text > text[first][number])]
+        edges = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edges, gone, 1)
+        np.add.at(edges, gone + LENGTH, -1)
+        covered = np.cumsum(edges[:-1]) > 0
+        spans, kept = [], []
+        for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            own = covered[a:b]
+            turns = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
+            spans.append([{"start": x, "end": y} for x, y in zip(turns[::2], turns[1::2])])
+            kept.append(data[a:b][~own].tobytes() if turns else data[a:b].tobytes())
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        columns = [keys, pa.array(np.diff(starts)), pa.array(spans, kind), pa.array(kept, pa.binary())]
+        return pa.Table.from_arrays(columns, names=["doc_id", "n_bytes", "spans", "kept"])
+
+    return remove
 
 
 def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,7 +211,7 @@ def remove_repeated_strings(documents: DataFrame, key: str = "doc_id", text: str
     number = T.StructField("n_bytes", T.LongType())
     span = T.StructType([T.StructField(n, T.LongType()) for n in ("start", "end")])
     schema = T.StructType([rows.schema["doc_id"], number, T.StructField("spans", T.ArrayType(span)), T.StructField("kept", T.BinaryType())])
-    cut = B.finish(blocks, samples.union(strings), _remove, schema)
+    cut = B.finish(blocks, samples.union(strings), _remove(bits), schema)
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.col("n_bytes").alias("end"))).cast(_SPANS)
     copies = hashed.join(firsts, "text").where("doc_id > first").select("doc_id", "n_bytes", whole.alias("spans"), F.lit(b"").alias("kept"))
