@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.encoding import encoder
+from eventide.llm.tables import settle
 from eventide.session import ship_package
 
 _BLOCK = 4096
@@ -44,9 +45,11 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     lengths are left out; an empty table gives no rows.
 
     Lengths are summed in blocks first, so no task sees more than one block
-    and one row for each block.
+    and one row for each block.  The counts are read twice, so they are written
+    to the checkpoint folder first: one row for each length.
     """
     counts = lengths.where("n_tokens is not null").groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    counts = settle(counts, "length-counts")
     counts = counts.withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
     weight = F.col("n_docs") * F.col("n_tokens")
     inside = Window.partitionBy("block").orderBy(F.desc("n_tokens"))
