@@ -101,6 +101,15 @@ def open_numbers(data: pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def squeeze(data: bytes) -> bytes:
+    """Compressed bytes, with their full length before them."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: pa.Buffer) -> pa.Buffer:
+    return pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8).to_pybytes(), "little"), "zstd")
+
+
 def slices(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """The shards that sorted 64-bit hashes belong to, and where each one's are."""
     shards = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)

@@ -56,10 +56,11 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _packed(keys: np.ndarray, *numbers: np.ndarray) -> bytes:
-    return B.pack_hashes(keys) + b"".join(n.astype("<u4").tobytes() for n in numbers)
+    return B.squeeze(B.pack_hashes(keys) + b"".join(n.astype("<u4").tobytes() for n in numbers))
 
 
 def _opened(data: pa.Buffer, numbers: int) -> tuple[np.ndarray, np.ndarray]:
+    data = B.expand(data)
     n = data.size // (8 + 4 * numbers)
     return B.open_hashes(data, n), np.frombuffer(data, "<u4", n * numbers, 8 * n).reshape(numbers, n)
 
@@ -83,7 +84,7 @@ def _count_pairs(bits: int):
         asked = [_opened(data, 1) for _, _, data in rows]
         keys, counts = _summed([k for k, _ in asked], [c[0] for _, c in asked])
         for (block, _, _), (own, _) in zip(rows, asked):
-            yield shard, block, _PAIRS, B.pack_numbers(counts[np.searchsorted(keys, own)])
+            yield shard, block, _PAIRS, B.squeeze(B.pack_numbers(counts[np.searchsorted(keys, own)]))
         keys, counts = keys[counts > 0], counts[counts > 0]
         context, first = np.unique(keys >> _LOW << _LOW, return_index=True)
         if len(keys):
@@ -115,7 +116,7 @@ def _count_words(shard: int, rows: list[tuple]):
     for block, own, _ in asked:
         short = own >> _LOW << _LOW
         reply = np.concatenate([look(keys, counts, own)[None], look(word, kinds, short)[None], look(context, follow, short)])
-        yield shard, block, _WORDS, B.pack_numbers(reply)
+        yield shard, block, _WORDS, B.squeeze(B.pack_numbers(reply))
     yield shard, None, _TOKENS, None, int(counts.sum())
     yield shard, None, _KINDS_OF_WORDS, None, int((counts > 0).sum())
 
@@ -134,8 +135,8 @@ def _scorer(total: dict[int, int]):
     def score(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         token, before, text = _tokens(data, starts)
         pairs, words = np.unique(_pairs(token, before)), np.unique(np.append(token, _BEGIN))
-        count = np.concatenate([B.open_numbers(d) for _, kind, d in replies if kind == _PAIRS])
-        about = np.concatenate([B.open_numbers(d).reshape(6, -1) for _, kind, d in replies if kind == _WORDS], axis=1).astype(float)
+        count = np.concatenate([B.open_numbers(B.expand(d)) for _, kind, d in replies if kind == _PAIRS])
+        about = np.concatenate([B.open_numbers(B.expand(d)).reshape(6, -1) for _, kind, d in replies if kind == _WORDS], axis=1).astype(float)
         count = count[np.searchsorted(pairs, _pairs(token, before))]
         known, kinds_before = about[:2, np.searchsorted(words, token)]
         follow, once, twice, more = about[2:, np.searchsorted(words, before)]

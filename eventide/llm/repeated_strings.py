@@ -83,15 +83,6 @@ def _spared(bits: int) -> np.uint64:
     return np.uint64(max(0, 64 - bits - _SAMPLE_BITS))
 
 
-def _packed(names: np.ndarray) -> bytes:
-    return np.array([len(names)], "<u8").tobytes() + pa.compress(B.pack_hashes(names), "zstd", asbytes=True)
-
-
-def _opened(data: pa.Buffer) -> np.ndarray:
-    n = int(np.frombuffer(data, "<u8", 1)[0])
-    return B.open_hashes(pa.decompress(data.slice(8), 8 * n, "zstd"), n)
-
-
 def _bits(replies: list[tuple], kind: int) -> np.ndarray:
     """Answers of yes or no, each slice with its length before it."""
     found = [np.zeros(0, bool)]
@@ -131,7 +122,7 @@ def _ask_samples(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray):
         distinct = np.unique(_samples(data, starts)[1] >> _spared(bits)) << _spared(bits)
         for shard, own in B.slices(distinct, bits):
-            yield shard, block, _SAMPLES, _packed(distinct[own])
+            yield shard, block, _SAMPLES, B.squeeze(B.pack_hashes(distinct[own]))
 
     return ask
 
@@ -139,7 +130,7 @@ def _ask_samples(bits: int):
 def _ask_strings(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         distinct = np.unique(_strings(data, starts, replies, bits)[1])
-        rows = [(shard, block, _STRINGS, _packed(distinct[own])) for shard, own in B.slices(distinct, bits)]
+        rows = [(shard, block, _STRINGS, B.squeeze(B.pack_hashes(distinct[own]))) for shard, own in B.slices(distinct, bits)]
         return pa.Table.from_batches([B.messages(rows)])
 
     return ask
@@ -148,7 +139,8 @@ def _ask_strings(bits: int):
 def _answer(shard: int, rows: list[tuple]):
     """Samples: does another block have it?  Strings: does an earlier block?"""
     rows = sorted(rows, key=lambda r: r[0])
-    names = [_opened(data) for _, _, data in rows]
+    packed = [B.expand(data) for _, _, data in rows]
+    names = [B.open_hashes(data, data.size // 8) for data in packed]
     owner = np.repeat(np.arange(len(rows)), [len(n) for n in names])
     joined = np.concatenate(names)
     order = np.argsort(joined, kind="stable")
