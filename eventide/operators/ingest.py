@@ -8,7 +8,7 @@ table and the quarantine table always cover every line exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import (
@@ -146,6 +146,13 @@ def rejects(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def count_bad(parsed: DataFrame, seen: Observation | None) -> DataFrame:
+    """Count ``lines`` and ``bad_lines`` while the rows pass; ``seen.get`` has them once the job has run."""
+    if seen is None:
+        return parsed
+    return parsed.observe(seen, F.count(F.lit(1)).alias("lines"), F.count("reason").alias("bad_lines"))
+
+
 def fail_on_bad(parsed: DataFrame) -> DataFrame:
     """Make the job fail on the first bad line instead of quarantining it."""
     message = F.format_string("bad line %s: %s", F.col("line_id"), F.col("reason"))

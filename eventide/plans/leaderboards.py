@@ -9,7 +9,7 @@ are left out), counts per key and window, and ranks per window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.durations import to_seconds
@@ -26,18 +26,18 @@ MINUTE, FIVE_SECONDS = "1 minute", "5 seconds"
 # ---------------------------------------------------------------- inputs
 
 
-def behavior_events(spark: SparkSession, base: str) -> DataFrame:
+def behavior_events(spark: SparkSession, base: str, seen: Observation | None = None) -> DataFrame:
     """Typed behaviour rows of the good lines of ``behavior_lines``."""
     use_utc(spark)
     parsed = ingest.parse_behavior(read_table(spark, base, "behavior_lines"))
-    return ingest.good(parsed, ingest.BEHAVIOR_COLUMNS)
+    return ingest.good(ingest.count_bad(parsed, seen), ingest.BEHAVIOR_COLUMNS)
 
 
-def access_requests(spark: SparkSession, base: str) -> DataFrame:
+def access_requests(spark: SparkSession, base: str, seen: Observation | None = None) -> DataFrame:
     """Typed requests of the good lines of ``access_log_lines``."""
     use_utc(spark)
     parsed = ingest.parse_access_log(read_table(spark, base, "access_log_lines"))
-    return ingest.good(parsed, ingest.ACCESS_COLUMNS)
+    return ingest.good(ingest.count_bad(parsed, seen), ingest.ACCESS_COLUMNS)
 
 
 # ---------------------------------------------------------- generic form
@@ -201,9 +201,20 @@ def hot_items_of(events: DataFrame, behavior: str = "pv", n: int = 5, size=HOUR,
     return leaderboard(page_views_of(events, behavior), "item_id", "ts", size, slide, n)
 
 
-def hot_items(spark: SparkSession, base: str, behavior: str = "pv", n: int = 5, size=HOUR, slide=FIVE_MINUTES) -> DataFrame:
-    """Most viewed items per sliding hour, refreshed every 5 minutes."""
-    return hot_items_of(behavior_events(spark, base), behavior, n, size, slide)
+def hot_items(
+    spark: SparkSession,
+    base: str,
+    behavior: str = "pv",
+    n: int = 5,
+    size=HOUR,
+    slide=FIVE_MINUTES,
+    seen: Observation | None = None,
+) -> DataFrame:
+    """Most viewed items per sliding hour, refreshed every 5 minutes.
+
+    ``seen`` counts the lines read and those left out as bad.
+    """
+    return hot_items_of(behavior_events(spark, base, seen), behavior, n, size, slide)
 
 
 def hot_bought_items(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
@@ -252,9 +263,14 @@ def url_method_counts(spark: SparkSession, base: str, size=MINUTE, slide=FIVE_SE
     return sliding_count(access_requests(spark, base), ["method"], "ts", size, slide)
 
 
-def hot_urls(spark: SparkSession, base: str, n: int = 5, size=MINUTE, slide=FIVE_SECONDS) -> DataFrame:
-    """Most requested URLs per sliding minute, refreshed every 5 seconds."""
-    return leaderboard(access_requests(spark, base), "url", "ts", size, slide, n)
+def hot_urls(
+    spark: SparkSession, base: str, n: int = 5, size=MINUTE, slide=FIVE_SECONDS, seen: Observation | None = None
+) -> DataFrame:
+    """Most requested URLs per sliding minute, refreshed every 5 seconds.
+
+    ``seen`` counts the lines read and those left out as bad.
+    """
+    return leaderboard(access_requests(spark, base, seen), "url", "ts", size, slide, n)
 
 
 def hot_ips(spark: SparkSession, base: str, n: int = 5, size=MINUTE, slide=FIVE_SECONDS) -> DataFrame:

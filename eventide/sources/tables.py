@@ -92,7 +92,9 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw line files (``line_id bigint, line string``) with a fixed schema."""
+    """Read raw line files (``line_id bigint, line string``) with a fixed schema, or plain text."""
+    if fmt == "text":
+        return read_text_lines(spark, path)
     return spark.read.schema(LINE_SCHEMA).format(fmt).load(path)
 
 
@@ -130,30 +132,46 @@ def read_table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_line_stream(spark, base, schema=SCHEMAS[name], glob=f"{name}.parquet")
 
 
+# Where a line of a text file stands, in the order of arrival.
+_PLACE = ["file_modification_time", "file_path", "file_block_start"]
+
+
+def _with_places(lines: DataFrame) -> DataFrame:
+    return lines.select("value", *[F.col(f"_metadata.{n}").alias(n) for n in _PLACE])
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files, one record per line, as ``line_id, line``.
+    """Read plain text files, one record per line, as ``line_id, line``."""
+    return number_lines(_with_places(spark.read.text(path)))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``line_id, line`` of text lines that carry their places; lines with an id of their own stay as they are.
 
     ``line_id`` counts lines from 0 by the files' time of change, then their
     paths, then the position in the file: the arrival order that the lateness
     rules need when lines carry no id of their own.  Lines are counted per
     file block first, so only one row for each block is put in order.
     """
-    names = ["file_modification_time", "file_path", "file_block_start"]
-    places = [F.col(f"_metadata.{n}").alias(n) for n in names]
-    lines = spark.read.text(path).select("value", *places, F.monotonically_increasing_id().alias("seen"))
-    blocks = lines.groupBy(*names).agg(F.min("seen").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    blocks = blocks.select(*names, "first", (before - F.col("n")).alias("before"))
+    if "line_id" in lines.columns:
+        return lines
+    lines = lines.withColumn("seen", F.monotonically_increasing_id())
+    blocks = lines.groupBy(*_PLACE).agg(F.min("seen").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    blocks = blocks.select(*_PLACE, "first", (before - F.col("n")).alias("before"))
     line_id = F.col("before") + F.col("seen") - F.col("first")
-    return lines.join(blocks, names).select(line_id.alias("line_id"), F.col("value").alias("line"))
+    return lines.join(blocks, _PLACE).select(line_id.alias("line_id"), F.col("value").alias("line"))
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch a folder of plain text files; each new line arrives as ``value``."""
+    """Watch a folder of plain text files; each new line arrives as ``value``, with its place.
+
+    The windowed jobs number the lines of each micro-batch by their places.
+    """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return _with_places(reader.load(path))
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -10,7 +10,7 @@ from eventide.functions.text import space_tokens
 from eventide.operators import ingest
 from eventide.plans.topics import DEFAULT_TOPIC, topic_lines_of
 from eventide.session import use_rocksdb_state
-from eventide.streaming.folders import read_batches, write_once
+from eventide.streaming.folders import exists, read_batches, write_once
 
 
 class WordTotalsJob:
@@ -18,14 +18,22 @@ class WordTotalsJob:
 
     The count per word lives in Spark's state store; in update mode each
     micro-batch emits only the words whose totals changed, and the sink
-    upserts them into a table keyed by word (every batch's changes are
-    written once; the table's current value for a word is its latest change).
+    upserts them into a table keyed by word: every batch's changes are written
+    once, and every ``merge_every`` batches they are merged with the table
+    before them, so reading it never goes further back than that.
     """
 
-    def __init__(self, spark: SparkSession, run_root: str):
+    def __init__(self, spark: SparkSession, run_root: str, merge_every: int = 20):
         self.spark = spark
         self.root = run_root
         self.updates_root = f"{run_root}/updates"
+        self.merged_root = f"{run_root}/merged"
+        self.merge_every = merge_every
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        write_once(changed, self.updates_root, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            write_once(self.table(), self.merged_root, batch_id)
 
     def start(self, lines: DataFrame, checkpoint: str, text_col: str = "value", **trigger) -> StreamingQuery:
         use_rocksdb_state(self.spark)
@@ -33,7 +41,7 @@ class WordTotalsJob:
         totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
         return (
             totals.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: write_once(df, self.updates_root, bid))
+            .foreachBatch(self._upsert)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start()
@@ -41,8 +49,14 @@ class WordTotalsJob:
 
     def table(self) -> DataFrame:
         """The current total of every word."""
-        updates = read_batches(self.spark, self.updates_root, "word string, cnt bigint, batch_id bigint")
-        return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+        schema = "word string, cnt bigint, batch_id bigint"
+        totals = read_batches(self.spark, self.updates_root, schema)
+        if exists(self.spark, self.merged_root):
+            merged = read_batches(self.spark, self.merged_root, schema)
+            last = merged.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                totals = totals.where(F.col("batch_id") > last).union(merged.where(F.col("batch_id") == last))
+        return totals.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 
     def run_to_end(self, lines: DataFrame, text_col: str = "value") -> DataFrame:
         self.start(lines, f"{self.root}/checkpoints/words", text_col, availableNow=True).awaitTermination()

@@ -31,6 +31,7 @@ from eventide.operators import ingest
 from eventide.operators.arrival import windows_closed
 from eventide.operators.ranking import top_n
 from eventide.session import use_rocksdb_state
+from eventide.sources.tables import number_lines
 from eventide.streaming import gate
 from eventide.streaming.folders import read_batches, write_once
 
@@ -88,13 +89,13 @@ class WindowedStreamJob:
         return fanned.groupBy(F.timestamp_seconds(end).alias("window_end"), self.key).agg(agg)
 
     def _gate(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = self.parse(batch).withColumn("sec", F.unix_seconds("ts"))
+        parsed = self.parse(number_lines(batch)).withColumn("sec", F.unix_seconds("ts"))
         gate.gate_batch(
             parsed, batch_id, "line_id", "sec", F.col("reason").isNull(), self.state_root, self.staging_root, self._partials
         )
 
     def start_gate(self, lines: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
-        """Run the gate over a stream of raw line rows (``line_id, line``)."""
+        """Run the gate over a stream of raw line rows (``line_id, line``) or of text files' lines."""
         return (
             lines.writeStream.foreachBatch(self._gate)
             .option("checkpointLocation", checkpoint)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventide.functions.parse import parse_log_time, strict_int, strict_long
 from eventide.functions.text import space_tokens
-from eventide.plans.ingest import merge_new_keys
-from eventide.sources.tables import LOGIN_EVENT_SCHEMA, ORDER_EVENT_SCHEMA, read_line_stream, read_text_lines
+from eventide.operators import ingest
+from eventide.plans import leaderboards
+from eventide.plans.ingest import access_log_rejects, behavior_rejects, merge_new_keys
+from eventide.sources.tables import LOGIN_EVENT_SCHEMA, ORDER_EVENT_SCHEMA, read_line_stream, read_text_lines, text_line_stream
 from eventide.streaming import jobs, sequences, windowed
 
 
@@ -66,6 +69,30 @@ def test_text_lines_count_up_by_file_time_and_position(spark, scratch_dir):
     assert got == list(enumerate(line for _, lines in files for line in lines))
 
 
+def test_windows_over_text_files_follow_arrival(spark, scratch_dir):
+    # Made-up readings: the last file brings one that is late for the windows up to 105.
+    for k, (name, lines) in enumerate([("b.log", ["s,101,3.0", "s,107,2.0"]), ("c.log", ["s,108,4.0"]), ("a.log", ["s,102,1.0"])]):
+        path = os.path.join(scratch_dir, "in", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    for files in (1, None):
+        job = windowed.WindowedStreamJob(
+            spark, f"{scratch_dir}/run-{files}", ingest.parse_sensor, "sensor_id", "string", 15, 5, 0
+        )
+        out = job.run_to_end(text_line_stream(spark, f"{scratch_dir}/in", files))
+        got = {r[0]: r[1] for r in out.select(F.unix_seconds("window_end"), "cnt").collect()}
+        assert got == {105: 1, 110: 4, 115: 4, 120: 2}
+
+
+def test_leaderboards_count_the_lines_they_leave_out(spark, sf0001):
+    for job, rejects in [(leaderboards.hot_items, behavior_rejects), (leaderboards.hot_urls, access_log_rejects)]:
+        seen = Observation()
+        job(spark, sf0001, seen=seen).collect()
+        assert seen.get["bad_lines"] == rejects(spark, sf0001).count() < seen.get["lines"]
+
+
 def test_tokens_before_a_line_ending_are_kept(spark):
     lines = ["foo  \n", "a \r\n", "a \u2028", "a  ", " a b", "", "  "]
     df = spark.createDataFrame([(x,) for x in lines], "v string").select(space_tokens("v"))

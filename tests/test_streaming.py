@@ -93,7 +93,7 @@ def test_word_totals_stream_only_grow_and_end_at_batch_totals(spark, sf0001, scr
     landing = os.path.join(scratch_dir, "landing")
     lines = spark.read.parquet(f"{sf0001}/text_lines.parquet")
     _land(spark, lines, landing, "line_id", 3)
-    job = text.WordTotalsJob(spark, os.path.join(scratch_dir, "run"))
+    job = text.WordTotalsJob(spark, os.path.join(scratch_dir, "run"), merge_every=2)
     stream = read_line_stream(spark, landing + "/*", schema=TEXT_LINE_SCHEMA, max_files_per_trigger=1)
     job.start(stream, os.path.join(scratch_dir, "run", "ck"), availableNow=True).awaitTermination()
     updates = spark.read.parquet(job.updates_root)
@@ -102,6 +102,7 @@ def test_word_totals_stream_only_grow_and_end_at_batch_totals(spark, sf0001, scr
         (F.col("a.batch_id") < F.col("b.batch_id")) & (F.col("a.cnt") > F.col("b.cnt"))
     )
     assert shrinking.count() == 0
+    assert [r[0] for r in spark.read.parquet(job.merged_root).select("batch_id").distinct().collect()] == [1]
     assert_same_rows(job.table(), sf0001, words_sql.WORD_COUNTS)
 
 
