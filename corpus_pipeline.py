@@ -22,7 +22,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages of three lines or more that an earlier one has."""
+    """All documents, without passages of three lines or more, or whole shorter texts, that came before."""
     cut = line_windows.drop_repeated_lines(docs)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 

@@ -1,9 +1,11 @@
 """Remove passages of three or more lines that a corpus has seen before.
 
-Every three consecutive lines form a window.  Windows are hashed and counted
+Every three consecutive lines form a window; a text with fewer lines is one
+window as a whole, so its later copies go too.  Windows are hashed and counted
 over all documents; of a repeated one the first occurrence stays, and the
 lines under its later occurrences are removed.  Overlapping windows join, so
-a long repeated passage goes as a whole, while a single common line stays.
+a long repeated passage goes as a whole, while a single common line within a
+longer text stays.
 """
 
 from __future__ import annotations
@@ -22,22 +24,24 @@ def _lines(text: Column) -> Column:
 
 
 def _windows(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, text_hash, place`` and the 128-bit hash ``h1, h2`` of each window with a word."""
+    """``key, text_hash``, the ``place`` and ``last`` line and the 128-bit hash ``h1, h2`` of each window with a word."""
     body = F.col(f"`{text}`")
 
     def hashed(lines: Column) -> Column:
-        starts = F.slice(lines, 1, F.greatest(F.size(lines) - (LINES - 1), F.lit(0)))
+        starts = F.slice(lines, 1, F.greatest(F.size(lines) - (LINES - 1), F.lit(1)))
 
         def window(line: Column, at: Column) -> Column:
+            # Lines after the end of a short text are null, which neither adds to the hash nor to the text.
             own = [line, *[F.get(lines, at + k) for k in range(1, LINES)]]
-            blank = F.length(F.btrim(F.concat(*own), F.lit(" \t\x0b\x0c\r"))) == 0
-            return F.when(~blank, F.struct(F.xxhash64(*own).alias("h1"), F.xxhash64(F.lit(1), *own).alias("h2")))
+            blank = F.length(F.btrim(F.concat_ws("", *own), F.lit(" \t\x0b\x0c\r"))) == 0
+            last = F.least(at + LINES, F.size(lines)) - 1
+            return F.when(~blank, F.struct(last.alias("last"), F.xxhash64(*own).alias("h1"), F.xxhash64(F.lit(1), *own).alias("h2")))
 
         return F.transform(starts, window)
 
     windows = F.transform(F.array(_lines(body)), hashed)[0]
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.xxhash64(body).alias("text_hash"), F.posexplode(windows).alias("place", "hash"))
-    return rows.where("hash is not null").select(*_KEY, "place", "hash.h1", "hash.h2")
+    return rows.where("hash is not null").select(*_KEY, "place", "hash.*")
 
 
 def mark_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -45,8 +49,8 @@ def mark_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     What comes first is decided by the key, then by the place in the text.
     Rows that agree in key and text count as one document, so neither loses
-    lines to the other.  Null texts and texts of fewer than three lines have
-    no window; they get an empty list.  A column of that name is replaced.
+    lines to the other.  Null and blank texts have no window; they get an
+    empty list.  A column of that name is replaced.
     """
     windows = _windows(documents, key, text)
     spot = F.struct(*_KEY, "place")
@@ -54,8 +58,8 @@ def mark_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     # Written first, so that the join can split a window that very many documents share.
     repeated = settle(repeated, "repeated-windows")
     later = windows.join(repeated, ["h1", "h2"]).where(spot > F.col("first"))
-    places = later.groupBy(*_KEY).agg(F.collect_set("place").alias("places"))
-    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + LINES - 1))))
+    places = later.groupBy(*_KEY).agg(F.collect_set(F.struct("place", "last")).alias("places"))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["place"], p["last"]))))
     places = places.select(F.struct(*_KEY).alias("of"), F.sort_array(covered).alias("places"))
     kept = [F.col(f"d.`{c}`") for c in documents.columns if c.lower() != "repeated_lines"]
     same = F.col(f"d.`{key}`").eqNullSafe(F.col("p.of.key")) & (F.xxhash64(F.col(f"d.`{text}`")) == F.col("p.of.text_hash"))

@@ -204,13 +204,20 @@ def test_repeated_lines(documents, texts):
     first = {}
     for key in sorted(texts):
         lines, gone = texts[key].split("\n"), set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2)):
             window = tuple(lines[k : k + 3])
             if "".join(window).strip() and first.setdefault(window, (key, k)) != (key, k):
-                gone |= {k, k + 1, k + 2}
+                gone |= {*range(k, k + len(window))}
         assert (got[key] or "") == "\n".join(x for k, x in enumerate(lines) if k not in gone)
 
 
+def test_short_texts_are_windows_of_their_own(spark):
+    rows = ["one", "one", "one\ntwo", "one\ntwo", "one\ntwo\n", "one\ntwo\n", " ", " ", "two\none", "one\ntwo\n\nfour"]
+    marked = line_windows.mark_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"))
+    gone = {r.doc_id: r.repeated_lines for r in marked.collect() if r.repeated_lines}
+    assert gone == {1: [0], 3: [0, 1], 5: [0, 1, 2], 9: [0, 1, 2]}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(documents, texts):
     rows = sharding.deal_into_shards(documents, 4).collect()
     slots, groups = defaultdict(list), defaultdict(set)
