@@ -5,7 +5,9 @@ the training texts' bigrams and answer how often each bigram of a block
 occurs.  A second exchange does the same for words: how often each one occurs,
 how many different words stand before it, and what follows it how often.
 
-In bigrams a word is known by the first 32 bits of its hash.
+In bigrams a word is known by the first 32 bits of its hash.  Both halves are
+mixed, so the bigrams after a common word are spread over all shards; what
+each shard has counted after a word is summed where the words are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ _PAIRS, _WORDS, _CONTEXT, _BEFORE = range(4)
 _TOTALS = _ONCE, _TWICE, _THRICE, _FOUR_TIMES, _KINDS_OF_PAIRS, _TOKENS, _KINDS_OF_WORDS = range(10, 17)
 _LOW = np.uint64(32)
 _ADDED = 0.1
+_MIX = 0x9E3779B97F4A7C15
+_UNMIX = pow(_MIX, -1, 1 << 64)
 
 
 def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,17 +46,23 @@ def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return token, before, text
 
 
+def _mixed(keys: np.ndarray, factor: int = _MIX) -> np.ndarray:
+    """Other numbers, one for each, whose leading bits depend on all bits; ``_UNMIX`` as the factor leads back."""
+    keys = (keys ^ (keys >> _LOW)) * np.uint64(factor)
+    return keys ^ (keys >> _LOW)
+
+
 def _pairs(token: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (before >> _LOW << _LOW) | (token >> _LOW)
+    return _mixed((before >> _LOW << _LOW) | (token >> _LOW))
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with their summed counts."""
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    """Sorted distinct keys with their summed counts, of which each key can have several rows."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts, axis=-1)
     order = np.argsort(keys)
-    keys, counts = keys[order], counts[order].astype(np.int64)
+    keys, counts = keys[order], counts[..., order].astype(np.int64)
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts, first, axis=-1) if len(first) else counts
 
 
 def _packed(keys: np.ndarray, *numbers: np.ndarray) -> bytes:
@@ -86,13 +96,13 @@ def _count_pairs(bits: int):
         for (block, _, _), (own, _) in zip(rows, asked):
             yield shard, block, _PAIRS, B.squeeze(B.pack_numbers(counts[np.searchsorted(keys, own)]))
         keys, counts = keys[counts > 0], counts[counts > 0]
-        context, first = np.unique(keys >> _LOW << _LOW, return_index=True)
-        if len(keys):
-            kinds = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
-            yield shard, None, _CONTEXT, _packed(context, *kinds)
-            word, before = np.unique(keys << _LOW, return_counts=True)
-            for other, own in B.slices(word, bits):
-                yield other, None, _BEFORE, _packed(word[own], before[own])
+        pairs = _mixed(keys, _UNMIX)
+        context, kinds = _summed([pairs >> _LOW << _LOW], [np.stack([counts, counts == 1, counts == 2, counts > 2])])
+        for other, own in B.slices(context, bits):
+            yield other, None, _CONTEXT, _packed(context[own], *kinds[:, own])
+        word, before = np.unique(pairs << _LOW, return_counts=True)
+        for other, own in B.slices(word, bits):
+            yield other, None, _BEFORE, _packed(word[own], before[own])
         for times, kind in enumerate(_TOTALS[:4], 1):
             yield shard, None, kind, None, int((counts == times).sum())
         yield shard, None, _KINDS_OF_PAIRS, None, len(keys)
@@ -107,7 +117,7 @@ def _count_words(shard: int, rows: list[tuple]):
     none = np.zeros(0, np.uint64)
     keys, counts = _summed([none, *(k for _, k, _ in asked)], [none, *(c[0] for _, _, c in asked)])
     word, kinds = _summed([none, *(k for k, _ in before)], [none, *(c[0] for _, c in before)])
-    context, follow = known[0] if known else (none, np.zeros((4, 0), np.int64))
+    context, follow = _summed([none, *(k for k, _ in known)], [np.zeros((4, 0), np.int64), *(c for _, c in known)])
 
     def look(table: np.ndarray, values: np.ndarray, own: np.ndarray) -> np.ndarray:
         at = np.searchsorted(table, own).clip(0, max(0, len(table) - 1))
