@@ -7,7 +7,9 @@ without links fill the shards up.  So row counts differ by one at most, and a
 group is cut only where a shard is full.
 
 Places in an order are found in two steps, counts by bucket and then ranks
-inside each bucket, so neither a shard nor a group is sorted in one task.
+inside each bucket, so neither a shard nor a group is sorted in one task.  A
+group larger than a bucket's usual part is sorted in several pieces, which
+follow each other; so each group stands together in the order.
 """
 
 from __future__ import annotations
@@ -22,14 +24,20 @@ _BUCKETS, _PARTS = 256, 64
 
 def _ranked(rows: DataFrame, by: str, name: str) -> DataFrame:
     """``rows`` with their place (from 0) among the rows that share ``by``, groups together."""
-    order = [F.pmod("text_group", F.lit(_BUCKETS)), F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(_PARTS))]
-    rows = rows.withColumns({"bucket": order[0], "part": order[1]})
-    place = [by, "bucket", "part"]
-    before = Window.partitionBy(by).orderBy("bucket", "part").rowsBetween(Window.unboundedPreceding, -1)
+    large = F.col("pieces") > 1
+    piece = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.greatest("pieces", F.lit(1)))
+    order = {
+        "bucket": F.pmod("text_group", F.lit(_BUCKETS)),
+        "own": F.when(large, F.col("text_group")).otherwise(0),
+        "part": F.when(large, piece).otherwise(F.pmod(F.xxhash64("text_group"), F.lit(_PARTS))),
+    }
+    rows = rows.withColumns(order)
+    place = [by, *order]
+    before = Window.partitionBy(by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy(*place).count().select(*place, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     inside = F.row_number().over(Window.partitionBy(*place).orderBy("text_group", "doc_id"))
     ranked = rows.withColumn("inside", inside).join(counts, place)
-    return ranked.withColumn(name, F.col("before") + F.col("inside") - 1).drop("bucket", "part", "before", "inside")
+    return ranked.withColumn(name, F.col("before") + F.col("inside") - 1).drop(*order, "before", "inside")
 
 
 def _by_shard(values: list[int], shard: Column) -> Column:
@@ -56,9 +64,10 @@ def deal_into_shards(documents: DataFrame, shards: int, key: str = "doc_id", tex
     )
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    linked = settle(rows.groupBy("text_group").count().where("count > 1").select("text_group"), "linked-texts")
-    waiting, done = rows.join(linked, "text_group"), rows.join(linked, "text_group", "left_anti")
-    singles = done
+    pieces = F.ceil(F.col("count") / (total // (_BUCKETS * _PARTS) + 1)).alias("pieces")
+    linked = settle(rows.groupBy("text_group").count().where("count > 1").select("text_group", pieces), "linked-texts")
+    waiting = rows.join(linked, "text_group")
+    singles = rows.join(linked, "text_group", "left_anti").withColumn("pieces", F.lit(1).cast("bigint"))
     settled: list[DataFrame] = []
     waiting = settle(waiting, "linked-rows")
     for _ in range(rounds):
