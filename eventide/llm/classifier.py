@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.llm.tables import settle
 from eventide.llm.textcolumn import add_from_text
 from eventide.llm.wordbytes import LOWER, SPACED, parts, text_bytes, word_hashes, word_spans
 
@@ -84,11 +85,17 @@ def _feature_lists(column: pa.Array) -> list[dict]:
 def fit(labelled: DataFrame, label: str, text: str = "text", most_rows: int = 6000, passes: int = 12) -> FactorisationMachine:
     """Learn from ``labelled`` rows, at most ``most_rows`` of them, chosen by a hash of the text.
 
+    Rows that agree in text and label count once, so copies take no places.
     Rows with a null label are left out.  Without any row the model gives one
     half for every text.  The rows' features are few and go to the driver.
     """
     rows = labelled.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{label}`").cast("double").alias("label"), F.col(f"`{text}`").alias("text"))
-    chosen = rows.orderBy(F.xxhash64("text"), "label").limit(most_rows)
+    place = ["hash", "label"]
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    # The last place is found by hashes alone, so that only the chosen texts are exchanged.
+    places = settle(rows.select(*place).distinct().orderBy(*place).limit(most_rows), "sampled-texts")
+    last = places.agg(F.max("hash")).first()[0]
+    chosen = rows.where(F.col("hash") <= F.lit(last).cast("bigint")).dropDuplicates(place).orderBy(*place).limit(most_rows)
     table = add_from_text(chosen, "text", "features", _FEATURES, lambda: _feature_lists, ["label"]).toArrow().combine_chunks()
     random = np.random.Generator(np.random.PCG64(7))
     weights, factors, bias = np.zeros(_SIZE), random.normal(0, 0.01, (_SIZE, _FACTORS)), 0.0
