@@ -18,14 +18,18 @@ from eventide.llm import (
     near_copies,
     packing,
     quality_rules,
+    ranked_search,
     repeated_strings,
     sharding,
     token_counts,
+    url_rules,
 )
 from eventide.llm.encoding import tokenizer_file
 from eventide.llm.tables import read, settle
 
 DOCUMENT_END = 1
+# What to do with pages of a host and its subdomains whose path starts so.
+STATED_URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +117,25 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, among all of them."""
+    index = ranked_search.build_index(read(spark, folder, "documents"))
+    found = ranked_search.search(index, read(spark, folder, "benchmark"), "item_id", n=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("document").alias("doc_id"), "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to block by their urls.
+
+    The number that ends a page's path is that of the document taken from it.
+    Rules are learned from the urls of labelled documents: those of low
+    quality or toxic ones are to be blocked.
+    """
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    document = F.regexp_extract(url_rules.path_of(F.col("url")), r"([0-9]{1,18})(?:\.[A-Za-z]+)?/?$", 1).try_cast("bigint")
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 0).alias("poor"), (F.max("toxic") == 1).alias("toxic"))
+    labelled = pages.select("url", document.alias("doc_id")).join(labels, "doc_id").select("url", (F.col("poor") | F.col("toxic")).alias("blocked"))
+    judged = url_rules.judge_urls(pages, url_rules.learn_rules(labelled, "url", "blocked"), STATED_URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "learned_rule")

@@ -95,6 +95,44 @@ def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[begin]) * down[begin])
 
 
+def _pieces(data: np.ndarray, is_word: np.ndarray) -> Iterator[np.ndarray]:
+    """A text's bytes in pieces of about PART_BYTES, cut between words."""
+    first = 0
+    while first < len(data):
+        last = min(first + PART_BYTES, len(data))
+        while last < len(data):
+            gap = np.flatnonzero(~is_word[data[last : last + PART_BYTES]])
+            last = min(last + (int(gap[0]) if len(gap) else PART_BYTES), len(data))
+            if len(gap):
+                break
+        yield data[first:last]
+        first = last
+
+
+def hashed_words(column: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Hashes of the words, lower-cased in ASCII, for some texts at a time.
+
+    Gives the first text's number, how many texts there are, the hashes and
+    the number of each one's text.  A long text is hashed piece by piece, so it
+    costs eight bytes or so for each word besides its own bytes.
+    """
+    data, starts = text_bytes(column)
+    for first, some, own in parts(data, starts):
+        n = len(own) - 1
+        if len(some) <= 2 * PART_BYTES:
+            some = LOWER[some]
+            begin, end, text = word_spans(some, own, is_word)
+            yield first, n, word_hashes(some, begin, end), text
+            continue
+        found = []
+        for piece in _pieces(some, is_word):
+            piece = LOWER[piece]
+            begin, end, _ = word_spans(piece, np.array([0, len(piece)]), is_word)
+            found.append(word_hashes(piece, begin, end))
+        words = np.concatenate(found)
+        yield first, n, words, np.zeros(len(words), np.int64)  # a part of this size is a single text
+
+
 def shingles(words: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run of ``size`` words in one text, and its text's number.
 
