@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from eventide.functions.durations import to_seconds
 
-# Slices are at least this long, and at least SLICE_FACTOR times the context
-# they need, so the copied context stays a small fraction of the data.
+# Slices are SLICE_FACTOR times as long as the context they need, so that the
+# copied context stays a small fraction of the data.  Rules with a long reach
+# get shorter ones, since a slice is what one task has to hold of a busy key.
 MIN_SLICE_SECONDS = 300
+LONG_SLICE_SECONDS = 4 * 3600
 SLICE_FACTOR = 64
 
 
 def default_slice_seconds(reach_seconds: int) -> int:
-    return max(MIN_SLICE_SECONDS, SLICE_FACTOR * max(reach_seconds, 1))
+    return max(MIN_SLICE_SECONDS, min(SLICE_FACTOR * reach_seconds, LONG_SLICE_SECONDS), 2 * reach_seconds)
 
 
 def time_slices(

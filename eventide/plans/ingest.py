@@ -8,6 +8,8 @@ rows by event id so that loading the same rows again adds nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,17 @@ def sensor_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ingest.rejects(parsed_lines(spark, base, "sensor"))
 
 
+def log_quality(spark: SparkSession, base: str) -> DataFrame:
+    """``log, outcome, lines``: how many lines of each raw log are good, short or invalid.
+
+    A short line has too few fields; any other line that can't be parsed is invalid.
+    """
+    short = F.startswith(F.col("reason"), F.lit("fewer than"))
+    outcome = F.when(F.col("reason").isNull(), "good").when(short, "short").otherwise("invalid")
+    logs = [parsed_lines(spark, base, kind).select(F.lit(table).alias("log"), outcome.alias("outcome")) for kind, (_, _, table) in PARSERS.items()]
+    return reduce(DataFrame.union, logs).groupBy("log", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def run_line_ingest(
     spark: SparkSession,
     kind: str,

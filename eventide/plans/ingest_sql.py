@@ -88,3 +88,19 @@ INGEST_ORDER_EVENTS = """
 SELECT DISTINCT event_id, order_id, event_type, make_timestamp(event_time * 1000000) AS ts
 FROM order_events
 """
+
+LOG_QUALITY = f"""
+SELECT log, outcome, count(*) AS lines
+FROM (
+  SELECT 'behavior_lines' AS log,
+         CASE WHEN line_id IN (SELECT line_id FROM ({BEHAVIOR_ROWS})) THEN 'good' WHEN len(string_split(line, ',')) < 5 THEN 'short' ELSE 'invalid' END AS outcome
+  FROM behavior_lines
+  UNION ALL SELECT 'access_log_lines',
+         CASE WHEN line_id IN (SELECT line_id FROM ({ACCESS_ROWS})) THEN 'good' WHEN len(string_split(line, ' ')) < 7 THEN 'short' ELSE 'invalid' END
+  FROM access_log_lines
+  UNION ALL SELECT 'sensor_lines',
+         CASE WHEN line_id IN (SELECT line_id FROM ({SENSOR_ROWS})) THEN 'good' WHEN len(string_split(line, ',')) < 3 THEN 'short' ELSE 'invalid' END
+  FROM sensor_lines
+)
+GROUP BY log, outcome
+"""

@@ -1,5 +1,7 @@
 """Expected-result SQL (DuckDB dialect) for the failed-login jobs."""
 
+from eventide.plans.leaderboards_sql import BEHAVIOR_ROWS
+
 _EVENTS = "SELECT DISTINCT event_id, user_id, event_type, event_time AS sec FROM login_events"
 
 
@@ -61,3 +63,42 @@ FROM (SELECT DISTINCT event_id, user_id, event_time AS sec FROM login_events WHE
      range(1, 13) t(i)
 GROUP BY ALL
 """
+
+# The run number of an event is that of the last event that no failure less than 2 s before it leads up to.
+LOGIN_BREAK_INS = """
+WITH e AS (
+  SELECT *, coalesce(lag(event_type) OVER w = 'fail' AND event_time - lag(event_time) OVER w < 2, false) AS linked
+  FROM (SELECT DISTINCT * FROM login_events) WINDOW w AS (PARTITION BY user_id ORDER BY event_time, event_id)
+), r AS (
+  SELECT *, sum((NOT linked)::INTEGER) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS run FROM e
+), s AS (
+  SELECT user_id, run, count(*) AS failures, min(event_time) AS first_failed FROM r WHERE event_type = 'fail' GROUP BY ALL
+)
+SELECT event_id, user_id, ip, make_timestamp(first_failed * 1000000) AS first_failed_ts,
+       make_timestamp(event_time * 1000000) AS success_ts, failures
+FROM r JOIN s USING (user_id, run) WHERE event_type = 'success' AND failures >= 2
+"""
+
+IP_BLOCKLIST = """
+WITH f AS (SELECT DISTINCT ip, user_id, event_time AS t FROM login_events WHERE event_type = 'fail' AND ip IS NOT NULL),
+q AS (
+  SELECT a.ip, a.t FROM (SELECT DISTINCT ip, t FROM f) a JOIN f b ON a.ip = b.ip AND b.t > a.t - 86400 AND b.t <= a.t
+  GROUP BY a.ip, a.t HAVING count(DISTINCT b.user_id) >= 3
+)
+SELECT ip, make_timestamp(min(q.t) * 1000000) AS blocked_ts,
+       (SELECT count(DISTINCT user_id) FROM login_events l WHERE l.ip = q.ip AND event_type = 'fail') AS failed_users,
+       (SELECT count(DISTINCT user_id) FROM login_events l WHERE l.ip = q.ip AND event_type = 'success') AS entered_users
+FROM q GROUP BY ip
+"""
+
+BREAK_IN_PURCHASES = f"""
+WITH b AS ({LOGIN_BREAK_INS}), p AS (
+  SELECT line_id, user_id, item_id, make_timestamp(epoch * 1000000) AS bought_ts FROM ({BEHAVIOR_ROWS}) WHERE behavior = 'buy'
+)
+SELECT line_id, user_id, item_id, bought_ts, event_id AS break_in_event_id, success_ts AS break_in_ts
+FROM (
+  SELECT p.*, event_id, success_ts, row_number() OVER (PARTITION BY line_id ORDER BY success_ts DESC, event_id DESC) AS k
+  FROM p JOIN b ON p.user_id = b.user_id AND bought_ts >= success_ts AND bought_ts < success_ts + INTERVAL 24 HOUR
+)
+WHERE k = 1
+"""

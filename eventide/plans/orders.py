@@ -9,7 +9,7 @@ by (event time, event id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import sequences
@@ -104,3 +104,29 @@ def write_order_results(results: DataFrame, paid_path: str, timeout_path: str, m
         results.where(F.col("status") == "timeout").write.mode(mode).parquet(timeout_path)
     finally:
         results.unpersist()
+
+
+def payment_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Payments of orders that were never created, already paid or already cancelled."""
+    return payment_problems_of(order_rows(spark, base))
+
+
+def payment_problems_of(rows: DataFrame) -> DataFrame:
+    """``event_id, problem, order_id, paid_ts``: a row for each payment and problem.
+
+    All that matters of an order's history is its first creation, payment and
+    cancellation, three minima that are taken before anything is shuffled.
+    Each payment is then compared with them, whenever it comes.
+    """
+    at = F.struct("sec", "event_id")
+
+    def first(kind: str) -> Column:
+        return F.min(F.when(F.col("event_type") == kind, at)).alias(kind)
+
+    history = rows.where(F.col("event_type").isin("create", "pay", "cancel")).groupBy("order_id").agg(first("create"), first("pay"), first("cancel"))
+    payments = rows.where(F.col("event_type") == "pay").select("order_id", "sec", "event_id").distinct()
+    problems = F.array(
+        F.when(F.col("create").isNull(), "no_order"), F.when(F.col("pay") < at, "paid_before"), F.when(F.col("cancel") < at, "cancelled")
+    )
+    found = payments.join(history, "order_id").withColumn("problem", F.explode(F.array_compact(problems)))
+    return found.select("event_id", "problem", "order_id", F.timestamp_seconds("sec").alias("paid_ts"))

@@ -50,3 +50,18 @@ SELECT make_timestamp((floor(epoch(created_ts) / 3600)::BIGINT * 3600) * 1000000
 FROM ({ORDER_TIMEOUTS})
 GROUP BY ALL
 """
+
+PAYMENT_AUDIT = """
+WITH e AS (SELECT DISTINCT event_id, order_id, event_type, event_time FROM order_events),
+p AS (SELECT * FROM e WHERE event_type = 'pay'),
+earlier AS (
+  SELECT p.event_id, e.event_type FROM p JOIN e USING (order_id)
+  WHERE (e.event_time, e.event_id) < (p.event_time, p.event_id)
+)
+SELECT event_id, problem, order_id, make_timestamp(event_time * 1000000) AS paid_ts
+FROM (
+  SELECT p.*, 'no_order' AS problem FROM p WHERE order_id NOT IN (SELECT order_id FROM e WHERE event_type = 'create')
+  UNION ALL SELECT p.*, 'paid_before' FROM p WHERE event_id IN (SELECT event_id FROM earlier WHERE event_type = 'pay')
+  UNION ALL SELECT p.*, 'cancelled' FROM p WHERE event_id IN (SELECT event_id FROM earlier WHERE event_type = 'cancel')
+)
+"""

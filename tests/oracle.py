@@ -37,7 +37,7 @@ def _norm(v):
         return _norm(v.item())
     import datetime as _dt
 
-    if isinstance(v, _dt.datetime):
+    if isinstance(v, _dt.date):
         return _norm(pd.Timestamp(v))
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)

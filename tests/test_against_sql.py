@@ -17,6 +17,8 @@ from eventide.plans import (
     orders_sql,
     sensors,
     sensors_sql,
+    shoppers,
+    shoppers_sql,
     words,
     words_sql,
 )
@@ -62,6 +64,16 @@ CASES = [
     (lateness.late_behavior_lines, lateness_sql.LATE_BEHAVIOR_LINES),
     (lateness.late_access_lines, lateness_sql.LATE_ACCESS_LINES),
     (lateness.late_login_events, lateness_sql.LATE_LOGIN_EVENTS),
+    (shoppers.user_sessions, shoppers_sql.USER_SESSIONS),
+    (shoppers.next_items, shoppers_sql.NEXT_ITEMS),
+    (shoppers.abandoned_carts, shoppers_sql.ABANDONED_CARTS),
+    (shoppers.user_retention, shoppers_sql.USER_RETENTION),
+    (shoppers.purchase_paths, shoppers_sql.PURCHASE_PATHS),
+    (logins.login_break_ins, logins_sql.LOGIN_BREAK_INS),
+    (logins.ip_blocklist, logins_sql.IP_BLOCKLIST),
+    (logins.break_in_purchases, logins_sql.BREAK_IN_PURCHASES),
+    (orders.payment_audit, orders_sql.PAYMENT_AUDIT),
+    (ingest.log_quality, ingest_sql.LOG_QUALITY),
 ]
 
 REJECTS = [
