@@ -72,6 +72,31 @@ STREAM_HOT_ITEMS = _stream_ranked(BEHAVIOR_ROWS, "item_id", 3600, 300, 0, 5, "be
 STREAM_HOT_URLS = _stream_ranked(ACCESS_ROWS, "url", 60, 5, 60, 5)
 STREAM_HOT_IPS = _stream_ranked(ACCESS_ROWS, "ip", 60, 5, 60, 5)
 
+
+def site_traffic_over(rows: str) -> str:
+    """Requests and distinct clients per minute over the lines that are on time."""
+    return f"""
+SELECT make_timestamp(((floor(epoch / 5)::BIGINT + i) * 5) * 1000000) AS window_end, count(*) AS requests, count(DISTINCT ip) AS clients
+FROM (SELECT *, {_missed(60, 5, 60)} AS missed FROM ({_prior(rows)})) r, range(1, 13) t(i)
+WHERE i > missed
+GROUP BY ALL
+"""
+
+
+STREAM_SITE_TRAFFIC = site_traffic_over(ACCESS_ROWS)
+
+# Each reading in order of arrival, with the clock it moved; then the times at which a sensor's latest reading was an hour old.
+STREAM_SENSOR_OUTAGES = f"""
+WITH c AS (SELECT line_id, sensor_id, epoch, greatest(coalesce(prior, epoch), epoch) - 1 AS clock FROM ({_prior(SENSOR_ROWS)})),
+a AS (SELECT * FROM c WHERE epoch > clock - 3600),
+m AS (SELECT *, max(epoch) OVER (PARTITION BY sensor_id ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last FROM a)
+SELECT sensor_id, make_timestamp(last * 1000000) AS last_ts
+FROM (
+  SELECT sensor_id, last FROM m WHERE clock >= last + 3600
+  UNION SELECT sensor_id, max(epoch) FROM a GROUP BY sensor_id HAVING max(epoch) + 3600 <= (SELECT max(clock) FROM c)
+)
+"""
+
 STREAM_SENSOR_MIN = f"""
 SELECT sensor_id, make_timestamp(((floor(epoch / 5)::BIGINT + i) * 5) * 1000000) AS window_end,
        min(temperature) AS min_temperature

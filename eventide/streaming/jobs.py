@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.plans.topics import DEFAULT_TOPIC
 from eventide.session import new_run_folder, use_utc
 from eventide.sources.tables import read_table_stream
-from eventide.streaming import sequences, text, windowed
+from eventide.streaming import outages, sequences, text, windowed
 from eventide.streaming.text import relay_topic
 
 
@@ -48,6 +48,15 @@ def stream_sensor_min(spark: SparkSession, base: str) -> DataFrame:
     return out.select("sensor_id", "window_end", "min_temperature")
 
 
+def stream_sensor_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts on sensors that have sent no reading for an hour, raised while they are still silent."""
+    use_utc(spark)
+    run = new_run_folder(spark, "stream_sensor_outages")
+    job = outages.SensorOutageJob(spark, run)
+    job.start(read_table_stream(spark, base, "sensor_lines"), f"{run}/checkpoint", availableNow=True).awaitTermination()
+    return job.results()
+
+
 def _alerts(out: DataFrame) -> DataFrame:
     return out.select(
         "user_id",

@@ -42,7 +42,8 @@ class WindowedStreamJob:
     ``parse`` turns raw line rows into parsed rows with ``reason`` (null for
     good lines) and ``ts``; ``keep`` selects the rows that count (all good
     lines still advance time).  ``measure`` is ``"count"`` or ``"min"`` of
-    ``value``.
+    ``value``.  ``summarise`` turns the rows of closed windows, all keys of a
+    window together, into the job's result.
     """
 
     def __init__(
@@ -59,13 +60,14 @@ class WindowedStreamJob:
         measure: str = "count",
         value: str | None = None,
         n: int | None = None,
+        summarise: Callable[[DataFrame], DataFrame] = lambda df: df,
     ):
         self.spark = spark
         self.root = run_root
         self.parse, self.keep = parse, keep
         self.key, self.key_type = key, key_type
         self.size, self.slide, self.delay = to_seconds(size), to_seconds(slide), to_seconds(delay)
-        self.measure, self.value, self.n = measure, value, n
+        self.measure, self.value, self.n, self.summarise = measure, value, n, summarise
         self.state_root = f"{run_root}/gate_state"
         self.staging_root = f"{run_root}/partials"
         self.results_root = f"{run_root}/results"
@@ -122,7 +124,7 @@ class WindowedStreamJob:
         if self.n is not None:
             ranked = top_n(closed, ["window_end"], [F.col("cnt").desc(), F.col(self.key).asc()], self.n)
             closed = ranked.select("window_end", F.col("rank").cast("int"), self.key, "cnt")
-        write_once(closed, self.results_root, batch_id)
+        write_once(self.summarise(closed), self.results_root, batch_id)
 
     def start_aggregate(self, checkpoint: str, **trigger) -> StreamingQuery:
         use_rocksdb_state(self.spark)
@@ -171,6 +173,18 @@ def hot_ips_job(spark: SparkSession, run_root: str, n: int = 5, delay: int | str
     return WindowedStreamJob(spark, run_root, ingest.parse_access_log, "ip", "string", "1 minute", "5 seconds", delay, n=n)
 
 
+def site_traffic_job(spark: SparkSession, run_root: str, delay: int | str = "60 seconds") -> WindowedStreamJob:
+    """Requests and distinct clients per sliding minute every 5 seconds, 60 seconds of disorder allowed.
+
+    The state holds a count for each client of an open window, so the number of
+    distinct clients is exact.
+    """
+    return WindowedStreamJob(
+        spark, run_root, ingest.parse_access_log, "ip", "string", "1 minute", "5 seconds", delay,
+        summarise=lambda closed: closed.groupBy("window_end").agg(F.sum("cnt").alias("requests"), F.count(F.lit(1)).alias("clients")),
+    )
+
+
 def sensor_min_job(spark: SparkSession, run_root: str, delay: int | str = "1 second") -> WindowedStreamJob:
     """Lowest temperature per sensor over sliding 15-second windows, 1 second of disorder allowed."""
     return WindowedStreamJob(
