@@ -12,6 +12,7 @@ import numpy as np
 BYTE_BPE = "byte_bpe_50k.tiktoken"
 # How texts are split before pairs of bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 _KNOWN_WORDS = 500_000
 
 
@@ -25,8 +26,9 @@ class Encoder(dict):
 
     The split never joins a space followed by other text to what stands
     before it, so such texts are encoded word by word from a bounded memory.
-    Texts with a space before other white space are encoded whole.  Strings
-    that look like special tokens are ordinary text.
+    Texts with a space before other white space are encoded whole.  The string
+    that marks the end of a text is one token, whose id follows those of the
+    vocabulary.
     """
 
     _unsafe = re.compile(r" (?:\s|\Z)")
@@ -36,6 +38,7 @@ class Encoder(dict):
 
         with open(path, "rb") as file:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
+        self._end = np.array(len(ranks), "<u4").tobytes()
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
@@ -49,6 +52,8 @@ class Encoder(dict):
         """The ids of a text as little-endian unsigned 32-bit numbers; null is empty."""
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return self._end.join(self.encode(part) for part in text.split(END_OF_TEXT))
         if self._unsafe.search(text):
             return self._ids(text)
         if len(self) > _KNOWN_WORDS:  # short words are the ones that come back

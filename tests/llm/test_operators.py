@@ -37,7 +37,6 @@ def ids(texts) -> dict[int, list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return {k: tokenizer.encode(t, add_special_tokens=False).ids for k, t in texts.items()}
 
 
@@ -170,7 +169,7 @@ def test_classifier_on_texts_it_has_not_seen(spark, documents):
     rng = np.random.default_rng(1)
     rows = [(k, " ".join(f"w{x}" + "$$" * (k % 2) for x in rng.integers(0, 500, 80)), 1 - k % 2) for k in range(300)]
     table = spark.createDataFrame(rows, "doc_id int, text string, label int")
-    model = classifier.fit(table.where("doc_id < 200"), "label")
+    model = classifier.fit(table.where("doc_id < 200"), table, "doc_id", "label")
     scored = classifier.score(table.where("doc_id >= 200"), model).collect()
     assert sum((r.score >= 0.5) == bool(r.label) for r in scored) >= 98
     assert all(0 <= r.score <= 1 for r in classifier.score(documents, model).collect())
@@ -239,7 +238,7 @@ def _operators(benchmark):
         "distinct": near_copies.keep_first,
         "rules": quality_rules.keep_good,
         "model": lambda d: language_model.score_texts(d, classifier.held_out("doc_id", 4, 0)),
-        "classifier": lambda d: classifier.score(d, classifier.fit(d.withColumn("label", F.lit(1)), "label")),
+        "classifier": lambda d: classifier.score(d, classifier.fit(d, d.withColumn("label", F.lit(1)), "doc_id", "label")),
         "contamination": lambda d: contamination.mark_contamination(d, benchmark),
         "lines": line_windows.drop_repeated_lines,
         "shards": lambda d: sharding.deal_into_shards(d, 4),
