@@ -82,20 +82,22 @@ def _feature_lists(column: pa.Array) -> list[dict]:
     return out
 
 
-def fit(labelled: DataFrame, label: str, text: str = "text", most_rows: int = 6000, passes: int = 12) -> FactorisationMachine:
-    """Learn from ``labelled`` rows, at most ``most_rows`` of them, chosen by a hash of the text.
+def fit(
+    texts: DataFrame, labels: DataFrame, key: str, label: str, text: str = "text", most_rows: int = 6000, passes: int = 12
+) -> FactorisationMachine:
+    """Learn from the texts that have a row in ``labels``, at most ``most_rows`` of them, chosen by a hash of the text.
 
     Rows that agree in text and label count once, so copies take no places.
-    Rows with a null label are left out.  Without any row the model gives one
-    half for every text.  The rows' features are few and go to the driver.
+    Rows with a null key or label are left out.  Without any row the model
+    gives one half for every text.  The rows' features are few and go to the driver.
     """
-    rows = labelled.where(F.col(f"`{label}`").isNotNull()).select(F.col(f"`{label}`").cast("double").alias("label"), F.col(f"`{text}`").alias("text"))
+    given = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("double").alias("label")).where("label is not null")
+    rows = texts.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("hash"), F.col(f"`{text}`").alias("text"))
     place = ["hash", "label"]
-    rows = rows.withColumn("hash", F.xxhash64("text"))
-    # The last place is found by hashes alone, so that only the chosen texts are exchanged.
-    places = settle(rows.select(*place).distinct().orderBy(*place).limit(most_rows), "sampled-texts")
-    last = places.agg(F.max("hash")).first()[0]
-    chosen = rows.where(F.col("hash") <= F.lit(last).cast("bigint")).dropDuplicates(place).orderBy(*place).limit(most_rows)
+    # The places are dealt by hashes alone; only the chosen texts are then fetched.
+    places = rows.select("key", "hash").join(given, "key").groupBy(*place).agg(F.min("key").alias("key"))
+    places = settle(places.orderBy(*place).limit(most_rows), "sampled-texts")
+    chosen = rows.join(F.broadcast(places), ["key", "hash"]).dropDuplicates(place).orderBy(*place)
     table = add_from_text(chosen, "text", "features", _FEATURES, lambda: _feature_lists, ["label"]).toArrow().combine_chunks()
     random = np.random.Generator(np.random.PCG64(7))
     weights, factors, bias = np.zeros(_SIZE), random.normal(0, 0.01, (_SIZE, _FACTORS)), 0.0

@@ -67,7 +67,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = classifier.held_out("doc_id", 3, 1)
     labels = read(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = classifier.fit(documents.join(labels, "doc_id"), "quality")
+    model = classifier.fit(documents, labels, "doc_id", "quality")
     scored = classifier.score(documents, model, keep=["doc_id"])
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
