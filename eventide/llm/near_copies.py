@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventide.llm.components import components
-from eventide.llm.tables import settle
+from eventide.llm.tables import discard, settle
 from eventide.llm.textcolumn import add_from_text
 from eventide.llm.wordbytes import LOWER, SPACED, mix, parts, shingles, text_bytes, word_hashes, word_spans
 
@@ -233,7 +233,8 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     banded = settle(banded.select("id", *place).join(found, place), "bands")
 
     wanted = banded.select(F.col("id").alias("doc_id")).distinct()
-    texts = documents.select(id_, F.col(f"`{text}`").alias("text")).join(wanted, "doc_id")
+    # Grows with the corpus, so the hint plans it alike at every size.
+    texts = documents.select(id_, F.col(f"`{text}`").alias("text")).join(wanted.hint("merge"), "doc_id")
     sets = add_from_text(texts, "text", "shingles", T.ArrayType(T.LongType()), lambda: _full_sets(words), ["doc_id"])
     sets = sets.select(F.col("doc_id").alias("id"), "shingles", F.size("shingles").cast("bigint").alias("n_shingles"))
     sets = settle(sets.join(sketches.select("id", "n_shingles", "copies", "bands"), ["id", "n_shingles"]).drop("n_shingles"), "sets")
@@ -244,7 +245,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
     parts = F.when(F.col("id") == F.col("original"), every).otherwise(F.array(part))
     members = banded.select("id", *place, F.col("id").alias("component"), F.explode(parts).alias("part"))
     links = _links(members.withColumn("other_part", F.col("part")), sets, percent)
-    labels = components(links)
+    labels, joined = components(links), [links]
     large = banded.where("parts > 1")
     if large.limit(1).count():
         # Where such a band still has several components, each part meets each other part.
@@ -252,16 +253,20 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", w
         split = large.groupBy(*place).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         pairs = large.join(split.select(*place), place).withColumn("part", part).withColumn("met", F.explode(every)).where("part != met")
         pairs = pairs.select("id", *place, "component", F.least("part", "met").alias("part"), F.greatest("part", "met").alias("other_part"))
-        labels = components(links.union(_links(pairs, sets, percent)))
+        joined += [_links(pairs, sets, percent), labels]
+        labels = components(links.union(joined[1]))
 
     reached = sketches.join(labels, sketches.id == labels.node, "left").select(*same, F.coalesce("component", "id").alias("reached"))
     own = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("reached"))
     result = sketched.drop("bands").join(reached, same, "left").select("doc_id", "n_shingles", own.alias("component_id"))
-    return result.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+    result = settle(result.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))), "near-copies")
+    discard(sketched, sketches, banded, sets, labels, *joined)
+    return result
 
 
 def keep_first(documents: DataFrame, key: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """The rows of ``documents`` that ``near_copies`` keeps, with their columns as they were."""
     found = near_copies(documents, key, text, **options)
-    kept = settle(found.where("kept").select(F.col("doc_id").alias("kept_key")).distinct(), "kept-keys")
-    return documents.join(kept, F.col(f"`{key}`").eqNullSafe(F.col("kept_key")), "left_semi")
+    gone = settle(found.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"), "later-copies")
+    discard(found)
+    return documents.alias("d").join(gone.alias("g"), F.col(f"d.`{key}`") == F.col("g.doc_id"), "left_anti")
