@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.llm.tables import settle
+
 _SPACE = " \t\n\x0b\x0c\r"
 _WINDOW = 8
 _METRICS = "quality_metrics"
@@ -180,5 +182,6 @@ def keep_good(texts: DataFrame, text: str = "text") -> DataFrame:
     stays empty.
     """
     columns = [F.col(f"`{c}`") for c in texts.columns]
-    measured = with_metrics(texts.select(F.struct(*columns).alias("row"), F.col(f"`{text}`").alias("text")))
+    # Written once, since the statistics cost far more than the texts' place on disk.
+    measured = settle(with_metrics(texts.select(F.struct(*columns).alias("row"), F.col(f"`{text}`").alias("text"))).drop("text"), "measured-texts")
     return measured.where(accepted(fit_votes(measured))).select("row.*")
