@@ -22,8 +22,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages of three lines or more, or whole shorter texts, that came before."""
-    cut = line_windows.drop_repeated_lines(docs)
+    """The documents without passages of three lines or more, or whole shorter texts, that came before.
+
+    Documents of which nothing is left go.
+    """
+    cut = line_windows.drop_repeated_lines(docs).where(F.length(F.btrim("text", F.lit(" \t\n\x0b\x0c\r"))) > 0)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
