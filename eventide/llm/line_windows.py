@@ -57,14 +57,14 @@ def mark_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     repeated = windows.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(spot).alias("first")).where("n > 1").drop("n")
     # Written first, so that the join can split a window that very many documents share.
     repeated = settle(repeated, "repeated-windows")
-    later = windows.join(repeated.hint("merge"), ["h1", "h2"]).where(spot > F.col("first"))
+    later = windows.join(repeated.hint("shuffle_hash"), ["h1", "h2"]).where(spot > F.col("first"))
     places = later.groupBy(*_KEY).agg(F.collect_set(F.struct("place", "last")).alias("places"))
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p["place"], p["last"]))))
     places = places.select(F.struct(*_KEY).alias("of"), F.sort_array(covered).alias("places"))
     kept = [F.col(f"d.`{c}`") for c in documents.columns if c.lower() != "repeated_lines"]
     same = F.col(f"d.`{key}`").eqNullSafe(F.col("p.of.key")) & (F.xxhash64(F.col(f"d.`{text}`")) == F.col("p.of.text_hash"))
-    # Both joins grow with the corpus; the hints plan them alike at every size.
-    joined = documents.alias("d").join(settle(places, "repeated-lines").hint("merge").alias("p"), same, "left")
+    # Both joins grow with the corpus; the hints plan them alike at every size and spare sorting the texts.
+    joined = documents.alias("d").join(settle(places, "repeated-lines").hint("shuffle_hash").alias("p"), same, "left")
     return joined.select(*kept, F.coalesce("p.places", F.array().cast("array<int>")).alias("repeated_lines"))
 
 
