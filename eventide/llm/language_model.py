@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from eventide.llm import blocks as B
 from eventide.llm.tables import settle
-from eventide.llm.wordbytes import LOWER, SPACED, parts, word_hashes, word_spans
+from eventide.llm.wordbytes import SPACED, distinct, hashed_words
 
 _BEGIN, _END = np.uint64(0x1234567890ABCDEF), np.uint64(0xFEDCBA0987654321)
 _PAIRS, _WORDS, _CONTEXT, _BEFORE = range(4)
@@ -34,12 +34,10 @@ _UNMIX = pow(_MIX, -1, 1 << 64)
 def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and one end for each text, the hash before each, and text numbers."""
     hashes, owner = [], []
-    for first, some, own in parts(data, starts):
-        some = LOWER[some]
-        begin, end, text = word_spans(some, own, SPACED)
-        at = np.cumsum(np.bincount(text, minlength=len(own) - 1))
-        hashes.append(np.insert(word_hashes(some, begin, end), at, _END))
-        owner.append(np.insert(text, at, np.arange(len(own) - 1)) + first)
+    for first, n, words, text in hashed_words(data, starts, SPACED):
+        at = np.cumsum(np.bincount(text, minlength=n))
+        hashes.append(np.insert(words, at, _END))
+        owner.append(np.insert(text, at, np.arange(n)) + first)
     token, text = np.concatenate(hashes), np.concatenate(owner)
     before = np.concatenate([[_BEGIN], token[:-1]])
     before[1:][text[1:] != text[:-1]] = _BEGIN
@@ -82,9 +80,9 @@ def _questions(kind: int, bits: int):
         token, before, text = _tokens(data, starts)
         trained = ~np.array(keys.field("held_out").to_pylist(), bool)
         asked = [_pairs(token, before)] if kind == _PAIRS else [token, np.array([_BEGIN])]
-        distinct, counts = _summed(asked, [trained[text], np.zeros(1, bool)][: len(asked)])
-        for shard, own in B.slices(distinct, bits):
-            yield shard, block, kind, _packed(distinct[own], counts[own])
+        names, counts = _summed(asked, [trained[text], np.zeros(1, bool)][: len(asked)])
+        for shard, own in B.slices(names, bits):
+            yield shard, block, kind, _packed(names[own], counts[own])
 
     return ask
 
@@ -144,7 +142,7 @@ def _scorer(total: dict[int, int]):
 
     def score(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         token, before, text = _tokens(data, starts)
-        pairs, words = np.unique(_pairs(token, before)), np.unique(np.append(token, _BEGIN))
+        pairs, words = distinct(_pairs(token, before)), distinct(np.append(token, _BEGIN))
         count = np.concatenate([B.open_numbers(B.expand(d)) for _, kind, d in replies if kind == _PAIRS])
         about = np.concatenate([B.open_numbers(B.expand(d)).reshape(6, -1) for _, kind, d in replies if kind == _WORDS], axis=1).astype(float)
         count = count[np.searchsorted(pairs, _pairs(token, before))]

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from eventide.llm.components import components
 from eventide.llm.tables import discard, settle
 from eventide.llm.textcolumn import add_from_text
-from eventide.llm.wordbytes import LOWER, SPACED, mix, parts, shingles, text_bytes, word_hashes, word_spans
+from eventide.llm.wordbytes import SPACED, hashed_words, mix, shingles, text_bytes
 
 BUCKETS = 128
 BAND = 4  # with 32 bands of 4, two sets of similarity 0.8 share none with a probability of 5e-8
@@ -45,16 +45,13 @@ _FIELDS = list(to_arrow_type(_SKETCH))
 
 def _sets(column: pa.Array, size: int):
     """Sorted distinct shingles and their texts, for some texts at a time."""
-    data, starts = text_bytes(column)
-    for first, some, own in parts(data, starts):
-        some = LOWER[some]
-        begin, end, text = word_spans(some, own, SPACED)
-        value, owner = shingles(word_hashes(some, begin, end), text, size)
+    for first, n, words, text in hashed_words(*text_bytes(column), SPACED):
+        value, owner = shingles(words, text, size)
         order = np.lexsort((value, owner))
         value, owner = value[order], owner[order]
         new = np.ones(len(value), bool)
         new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-        yield first, len(own) - 1, value[new], owner[new]
+        yield first, n, value[new], owner[new]
 
 
 def registers(value: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:

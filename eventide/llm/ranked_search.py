@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from eventide.llm.blocks import expand, open_hashes, pack_hashes, squeeze
 from eventide.llm.tables import discard, settle
 from eventide.llm.textcolumn import add_from_text
-from eventide.llm.wordbytes import ALPHANUMERIC, hashed_words
+from eventide.llm.wordbytes import ALPHANUMERIC, distinct, hashed_words, text_bytes
 from eventide.session import ship_package
 
 BLOCK = 128
@@ -216,7 +216,7 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, words, owners, n, size = [], [], [], 0, 0
         for batch in batches:
-            for first, count, hashes, owner in hashed_words(batch.column(1), ALPHANUMERIC):
+            for first, count, hashes, owner in hashed_words(*text_bytes(batch.column(1)), ALPHANUMERIC):
                 keys.append(batch.column(0).slice(first, count))
                 words.append(hashes)
                 owners.append(owner + n)
@@ -245,8 +245,8 @@ def _query_terms(queries: DataFrame, key: str, text: str) -> DataFrame:
     def start():
         def terms(column: pa.Array) -> list[np.ndarray]:
             found = []
-            for _, n, words, owner in hashed_words(column, ALPHANUMERIC):
-                found += [np.unique(some).view(np.int64) for some in np.split(words, np.searchsorted(owner, np.arange(1, n)))]
+            for _, n, words, owner in hashed_words(*text_bytes(column), ALPHANUMERIC):
+                found += [distinct(some).view(np.int64) for some in np.split(words, np.searchsorted(owner, np.arange(1, n)))]
             return found
 
         return terms
@@ -287,7 +287,7 @@ def _term_gains(index: DataFrame, terms: np.ndarray, corpus: Corpus) -> tuple[np
 def _best_of_tasks(index: DataFrame, queries: pa.Table, corpus: Corpus, n: int, schema: T.StructType) -> DataFrame:
     """``query, document, score``: each task's ``n`` best documents for each query."""
     keys, lists = queries.column("key").combine_chunks(), [np.array(t, np.int64).view(np.uint64) for t in queries.column("terms").to_pylist()]
-    terms, document_type = np.unique(np.concatenate(lists)), to_arrow_type(schema["document"].dataType)
+    terms, document_type = distinct(np.concatenate(lists)), to_arrow_type(schema["document"].dataType)
     weights, limits = _term_gains(index, terms, corpus)
     plans = []
     for own in lists:

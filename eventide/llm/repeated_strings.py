@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from eventide.llm import blocks as B
 from eventide.llm.tables import settle
-from eventide.llm.wordbytes import mix, parts
+from eventide.llm.wordbytes import distinct, mix, parts
 
 LENGTH = 50
 _PERIOD = 31
@@ -101,7 +101,7 @@ def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple], bits: i
     """Positions, names and text numbers of the strings that may occur twice."""
     place, name = _samples(data, starts)
     short = name >> _spared(bits)
-    distinct, number, count = np.unique(short, return_inverse=True, return_counts=True)
+    _, number, count = np.unique(short, return_inverse=True, return_counts=True)
     seed = place[(_bits(replies, _SAMPLES) | (count > 1))[number]]
     near = np.zeros(len(data) + 1, np.int32)
     np.add.at(near, np.maximum(seed - (_PERIOD - 1), 0), 1)
@@ -120,17 +120,17 @@ def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple], bits: i
 
 def _ask_samples(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray):
-        distinct = np.unique(_samples(data, starts)[1] >> _spared(bits)) << _spared(bits)
-        for shard, own in B.slices(distinct, bits):
-            yield shard, block, _SAMPLES, B.squeeze(B.pack_hashes(distinct[own]))
+        names = distinct(_samples(data, starts)[1] >> _spared(bits)) << _spared(bits)
+        for shard, own in B.slices(names, bits):
+            yield shard, block, _SAMPLES, B.squeeze(B.pack_hashes(names[own]))
 
     return ask
 
 
 def _ask_strings(bits: int):
     def ask(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
-        distinct = np.unique(_strings(data, starts, replies, bits)[1])
-        rows = [(shard, block, _STRINGS, B.squeeze(B.pack_hashes(distinct[own]))) for shard, own in B.slices(distinct, bits)]
+        names = distinct(_strings(data, starts, replies, bits)[1])
+        rows = [(shard, block, _STRINGS, B.squeeze(B.pack_hashes(names[own]))) for shard, own in B.slices(names, bits)]
         return pa.Table.from_batches([B.messages(rows)])
 
     return ask
@@ -157,7 +157,7 @@ def _answer(shard: int, rows: list[tuple]):
 def _remove(bits: int):
     def remove(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         place, name, text = _strings(data, starts, replies, bits)
-        distinct, first, number = np.unique(name, return_index=True, return_inverse=True)
+        _, first, number = np.unique(name, return_index=True, return_inverse=True)
         earlier = _bits(replies, _STRINGS)[number] if len(name) else np.zeros(0, bool)
         gone = place[earlier | (text > text[first][number])]
         edges = np.zeros(len(data) + 1, np.int32)

@@ -86,6 +86,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; for many numbers, sorting them takes a fraction of the time of ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new]
+
+
 def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from running sums of weighted bytes."""
     size = 1 << max(PART_BYTES.bit_length(), int(len(data)).bit_length())
@@ -109,14 +117,13 @@ def _pieces(data: np.ndarray, is_word: np.ndarray) -> Iterator[np.ndarray]:
         first = last
 
 
-def hashed_words(column: pa.Array, is_word: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def hashed_words(data: np.ndarray, starts: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Hashes of the words, lower-cased in ASCII, for some texts at a time.
 
     Gives the first text's number, how many texts there are, the hashes and
     the number of each one's text.  A long text is hashed piece by piece, so it
     costs eight bytes or so for each word besides its own bytes.
     """
-    data, starts = text_bytes(column)
     for first, some, own in parts(data, starts):
         n = len(own) - 1
         if len(some) <= 2 * PART_BYTES:
