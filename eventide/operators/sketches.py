@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.windows import window_ends_of_grain
 
 
 def tracked_for(error: float) -> int:
@@ -31,9 +32,30 @@ def grain_index(ts: str, grain: int) -> Column:
     return F.floor(F.unix_seconds(F.col(ts)) / F.lit(grain)).cast("bigint")
 
 
-def window_ends(grain_col: str, grain: int, size: int, slide: int) -> Column:
-    """End times (epoch seconds) of the windows holding a grain."""
-    return window_ends_of_grain(F.col(grain_col), grain, size, slide)
+def merge_per_window(per_grain: DataFrame, merges: dict[str, Callable[[str], Column]], grain: int, size: int, slide: int) -> DataFrame:
+    """Merge the summaries of grains ``_g`` into those of sliding windows, as ``_end`` and the merged columns.
+
+    Grains are put into blocks as long as a window.  Within a block, summaries
+    are merged step by step from its start to each grain and from each grain to
+    its end.  A window lies in two blocks at most, so it only joins the end of
+    one and the start of the next, however many grains it holds.
+    """
+    n = size // grain
+    first = F.floor(F.col("_g") / F.lit(n)).cast("bigint") * n  # of the block
+    rows = per_grain.withColumn("_block", first)
+    up, down = (Window.partitionBy("_block").orderBy(order) for order in (F.asc("_g"), F.desc("_g")))
+    so_far = [merge(name).over(up.rowsBetween(Window.unboundedPreceding, 0)).alias(f"{name}_so_far") for name, merge in merges.items()]
+    to_come = [merge(name).over(down.rowsBetween(Window.unboundedPreceding, 0)).alias(f"{name}_to_come") for name, merge in merges.items()]
+    # A merged start also serves the windows that end in the empty grains after it, and a merged end those that begin in the ones before.
+    until = F.coalesce(F.lead("_g").over(up), F.col("_block") + n) - 1
+    since = F.coalesce(F.lag("_g").over(up) + 1, F.col("_block") + 1)
+    rows = rows.select("_g", until.alias("_until"), since.alias("_since"), *so_far, *to_come)
+    starts = F.struct((F.col("_g") + 1).alias("low"), (F.col("_until") + 1).alias("high"), *[F.col(f"{name}_so_far").alias(name) for name in merges])
+    ends = F.struct((F.col("_since") + n).alias("low"), (F.col("_g") + n).alias("high"), *[F.col(f"{name}_to_come").alias(name) for name in merges])
+    halves = rows.select(F.explode(F.array(starts, ends)).alias("_half")).where("_half.low <= _half.high")
+    windows = halves.select(F.explode(F.sequence("_half.low", "_half.high")).alias("_end"), *[F.col(f"_half.{name}").alias(name) for name in merges])
+    windows = windows.withColumn("_end", F.col("_end") * grain).where((F.col("_end") - size) % slide == 0)
+    return windows.groupBy("_end").agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
 
 def _ranked(summaries: DataFrame, key: str, n: int, tracked: int, *keep: str) -> DataFrame:
@@ -63,8 +85,8 @@ def approx_top_per_window(
     grain, tracked = math.gcd(size, slide), tracked_for(error)
     summary = F.call_function("approx_top_k_accumulate", F.col(key), F.lit(tracked))
     per_grain = df.where(F.col(ts).isNotNull()).groupBy(grain_index(ts, grain).alias("_g")).agg(summary.alias("_sk"))
-    fanned = per_grain.select(F.explode(window_ends("_g", grain, size, slide)).alias("_end"), "_sk")
-    merged = fanned.groupBy("_end").agg(F.call_function("approx_top_k_combine", F.col("_sk"), F.lit(tracked)).alias("_sk"))
+    combine = {"_sk": lambda name: F.call_function("approx_top_k_combine", F.col(name), F.lit(tracked))}
+    merged = merge_per_window(per_grain, combine, grain, size, slide)
     merged = merged.select(F.timestamp_seconds("_end").alias("window_end"), "_sk")
     return _ranked(merged, key, n, tracked, "window_end")
 
@@ -92,10 +114,9 @@ def approx_distinct_per_window(
     per_grain = df.where(F.col(ts).isNotNull()).groupBy(grain_index(ts, grain).alias("_g")).agg(
         F.hll_sketch_agg(value, lg_k).alias("_sk"), F.count(F.lit(1)).alias("_n")
     )
-    fanned = per_grain.select(F.explode(window_ends("_g", grain, size, slide)).alias("_end"), "_sk", "_n")
-    merged = fanned.groupBy("_end").agg(F.hll_union_agg("_sk", True).alias("_sk"), F.sum("_n").alias("views"))
+    merged = merge_per_window(per_grain, {"_sk": F.hll_union_agg, "_n": F.sum}, grain, size, slide)
     return merged.select(
         F.timestamp_seconds("_end").alias("window_end"),
-        F.least(F.hll_sketch_estimate("_sk"), F.col("views")).cast("bigint").alias("visitors"),
-        F.col("views").cast("bigint"),
+        F.least(F.hll_sketch_estimate("_sk"), F.col("_n")).cast("bigint").alias("visitors"),
+        F.col("_n").cast("bigint").alias("views"),
     )

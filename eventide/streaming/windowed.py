@@ -191,22 +191,3 @@ def sensor_min_job(spark: SparkSession, run_root: str, delay: int | str = "1 sec
         spark, run_root, ingest.parse_sensor, "sensor_id", "string", "15 seconds", "5 seconds", delay,
         measure="min", value="temperature",
     )
-
-
-def sensor_min_on_arrival(lines: DataFrame, size="15 seconds", slide="5 seconds", delay="1 second") -> DataFrame:
-    """The sensor minimum with windows on the processing clock.
-
-    Each reading is stamped with the time its micro-batch is processed, so the
-    windows follow arrival, not the readings' own times; a watermark on that
-    stamp lets Spark emit and drop each window once it has passed.  Returns a
-    streaming DataFrame for append mode.
-    """
-    parsed = ingest.good(ingest.parse_sensor(lines), ingest.SENSOR_COLUMNS).withColumn(
-        "arrived", F.current_timestamp()
-    )
-    return (
-        parsed.withWatermark("arrived", f"{to_seconds(delay)} seconds")
-        .groupBy(F.window("arrived", f"{to_seconds(size)} seconds", f"{to_seconds(slide)} seconds"), "sensor_id")
-        .agg(F.min("temperature").alias("min_temperature"))
-        .select("sensor_id", F.col("window.end").alias("window_end"), "min_temperature")
-    )

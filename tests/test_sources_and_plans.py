@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import io
 import os
+import time
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import approx, lateness, leaderboards, logins, orders, sensors, topics, words
+from eventide.plans.ingest import run_line_ingest
+from eventide.plans.orders import order_timeouts, write_order_results
 from eventide.sources.sinks import stream_to_table, write_table
 from eventide.sources.tables import read_line_stream, read_text_lines
-from eventide.streaming.windowed import sensor_min_on_arrival
+from eventide.sources.topics import kafka_options
+from eventide.streaming.clock import RESULT, open_window_ends, sensor_min_on_arrival
 
 BATCH_JOBS = [
     leaderboards.hot_items,
@@ -74,20 +79,55 @@ def test_text_lines_and_table_sink(spark, scratch_dir):
     assert spark.read.parquet(out).count() == 3
 
 
-def test_processing_clock_windows_and_streaming_sink(spark, scratch_dir):
-    landing = os.path.join(scratch_dir, "landing")
-    spark.createDataFrame([(1, "s1,1704067200,3.5"), (2, "s1,1704067201,1.5"), (3, "s2,1,2.0")], "line_id bigint, line string") \
-        .coalesce(1).write.parquet(landing + "/a")
-    out = os.path.join(scratch_dir, "out")
-    q = stream_to_table(
-        sensor_min_on_arrival(read_line_stream(spark, landing + "/*")),
-        out,
-        os.path.join(scratch_dir, "ck"),
-        "sensor_min_on_arrival",
-        availableNow=True,
-    )
-    q.awaitTermination()
-    # Windows close only when the processing clock moves on, so a single
-    # batch may emit nothing yet; whatever was emitted must be right.
-    for r in spark.read.parquet(out).collect():
-        assert (r.sensor_id, r.min_temperature) in {("s1", 1.5), ("s2", 2.0)}
+def test_processing_clock_windows_close_on_a_quiet_feed(spark, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    rows = [(1, "s1,1704067200,3.5"), (2, "s1,1704067201,1.5"), (3, "s2,1,2.0"), (4, "bad line")]
+    spark.createDataFrame(rows, "line_id bigint, line string").coalesce(1).write.parquet(f"{landing}/a")
+    found = sensor_min_on_arrival(read_line_stream(spark, f"{landing}/*"), "6 seconds", "2 seconds")
+    query = stream_to_table(found, out, f"{scratch_dir}/ck", "sensor_min_on_arrival", processingTime="1 second")
+    closed, until = [], time.monotonic() + 120
+    try:
+        # Nothing more lands; each reading is in three windows, which the clock alone has to close.
+        while len(closed) < 6 and time.monotonic() < until and query.isActive:
+            time.sleep(1)
+            if os.path.isdir(f"{out}/_spark_metadata"):
+                closed = spark.read.schema(RESULT).parquet(out).collect()
+    finally:
+        query.stop()
+    assert sorted((r["sensor_id"], r["min_temperature"]) for r in closed) == [("s1", 1.5)] * 3 + [("s2", 2.0)] * 3
+    ends = sorted({r["window_end"].timestamp() for r in closed})
+    assert len(ends) == 3 and ends[2] - ends[0] == 4 and ends[0] % 2 == 0
+
+
+def test_windows_that_hold_a_time():
+    assert list(open_window_ends(7_000, 6_000, 2_000)) == [8_000, 10_000, 12_000]
+    assert list(open_window_ends(8_000, 6_000, 2_000)) == [10_000, 12_000, 14_000]
+
+
+def test_topic_reader_options():
+    options = kafka_options("a:1,b:2", "lines", group="g", extra={"startingOffsets": "earliest"})
+    assert options == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "subscribe": "lines",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "true",
+        "kafka.group.id": "g",
+    }
+    assert kafka_options("a:1", "lines")["startingOffsets"] == "latest"
+
+
+def test_order_results_go_to_a_main_and_a_side_output(spark, sf0001, scratch_dir):
+    results = order_timeouts(spark, sf0001)
+    write_order_results(results, f"{scratch_dir}/paid", f"{scratch_dir}/late")
+    for folder, status in (("paid", "paid"), ("late", "timeout")):
+        written = spark.read.parquet(f"{scratch_dir}/{folder}")
+        assert 0 < written.count() == results.where(F.col("status") == status).count() == written.where(F.col("status") == status).count()
+
+
+def test_line_ingest_writes_both_tables_or_fails(spark, sf0001, scratch_dir):
+    lines = f"{sf0001}/sensor_lines.parquet"
+    run_line_ingest(spark, "sensor", lines, f"{scratch_dir}/good", f"{scratch_dir}/bad")
+    good, bad = (spark.read.parquet(f"{scratch_dir}/{name}").count() for name in ("good", "bad"))
+    assert good > 0 < bad and good + bad == spark.read.parquet(lines).count()
+    with pytest.raises(Exception, match="bad line"):
+        run_line_ingest(spark, "sensor", lines, f"{scratch_dir}/strict", f"{scratch_dir}/none", on_error="fail")

@@ -3,6 +3,7 @@ each against a direct computation on small inputs."""
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.arrival import prior_high_water, windows_closed
-from eventide.operators.sketches import approx_distinct_per_window, approx_top_overall, approx_top_per_window
+from eventide.operators.sketches import approx_distinct_per_window, approx_top_overall, approx_top_per_window, merge_per_window
 from eventide.plans.topics import topic_lines_of, topic_tokens_of
 from eventide.plans.words import counts_of, running_counts_of, tokens_of
 
@@ -127,13 +128,27 @@ def test_distinct_visitors_are_close_and_capped(spark):
     rows = [(rng.randint(1, 3000), 1704067200 + rng.randint(0, 1800)) for _ in range(20000)]
     df = spark.createDataFrame(rows, "u bigint, s bigint").withColumn("ts", F.timestamp_seconds("s"))
     got = approx_distinct_per_window(df, "u", "ts", 600, 300).collect()
+    close = 0
     for r in got:
         end = int(r.window_end.timestamp())
         inside = [u for u, s in rows if end - 600 <= s < end]
         true = len(set(inside))
         assert r.views == len(inside)
         assert r.visitors <= r.views
-        assert abs(r.visitors - true) <= 0.03 * true
+        close += abs(r.visitors - true) <= 0.02 * true
+    assert close >= 0.95 * len(got) > 0
+
+
+def test_merged_windows_are_those_of_all_their_grains(spark):
+    rng = random.Random(6)
+    for size, slide in ((60, 5), (60, 60), (50, 20), (10, 30)):
+        grain = math.gcd(size, slide)
+        grains = {rng.randint(-60, 60): rng.randint(1, 9) for _ in range(30)}  # most are empty
+        table = spark.createDataFrame(list(grains.items()), "_g bigint, n bigint")
+        found = merge_per_window(table, {"n": F.sum}, grain, size, slide).collect()
+        ends = [e for e in range(-4000, 4000) if (e - size) % slide == 0]
+        expected = {e: sum(n for g, n in grains.items() if e - size <= g * grain < e) for e in ends}
+        assert {r["_end"]: r["n"] for r in found} == {e: n for e, n in expected.items() if n} and len(found) == len({r["_end"] for r in found})
 
 
 def test_topic_relay_decodes_and_keeps_every_record(spark, sf001):
