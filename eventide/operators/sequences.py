@@ -138,7 +138,8 @@ def deadline_bursts(
     buffer but cancels no deadline; every deadline empties the buffer and,
     when it held at least ``min_count`` hits, gives a result.  Events at
     exactly a deadline's time come before it, and deadlines after the last
-    event still fire.  Output: key, first_sec, last_sec, hits.
+    event still fire.  Output: key, first_sec, last_sec, hits, closed_sec (the
+    deadline's time).
 
     Deadlines are rows too: each hit adds one at ``t + gap``, and the buffer
     between two resets (other events or deadlines) is a segment numbered by
@@ -174,7 +175,7 @@ def deadline_bursts(
     owned = (F.col("_closer_t") >= lo) & (F.col("_closer_t") < lo + slice_s)
     return per_segment.where(
         (F.col("_closer_kind") == 1) & owned & (F.col("hits") >= min_count)
-    ).select(key, "first_sec", "last_sec", F.col("hits").cast("bigint"))
+    ).select(key, "first_sec", "last_sec", F.col("hits").cast("bigint"), F.col("_closer_t").alias("closed_sec"))
 
 
 def next_event_outcome(

@@ -12,8 +12,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 _COMPLETE = "_COMPLETE"
 
@@ -77,16 +75,12 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
 
 
 def last_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The state rows written by the latest batch before ``batch_id``, if any."""
+    """The state written by the latest batch before ``batch_id``, which may have no rows; null without one."""
     previous = batch_folder(root, batch_id - 1)
     if batch_id > 0 and exists(spark, previous):
         return spark.read.parquet(previous)
-    try:
-        states = spark.read.parquet(root)
-    except AnalysisException:
-        return None
-    earlier = states.where(F.col("batch_id") < batch_id)
-    latest = earlier.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return None
-    return earlier.where(F.col("batch_id") == latest).drop("batch_id")
+    fs, folder = _fs(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = [int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")]
+    earlier = [n for n in numbers if n < batch_id]
+    return spark.read.parquet(batch_folder(root, max(earlier))) if earlier else None

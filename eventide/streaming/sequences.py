@@ -1,422 +1,204 @@
 """Continuous failed-login alerts and order payment tracking.
 
-Two streaming queries per job:
-
-1. The arrival gate (``foreachBatch``) merges redelivered copies of an event
-   id and drops events older than an event that arrived before them (equal
-   times are kept), across batch boundaries too, and writes the accepted
-   events once per batch to a staging folder.
-2. A stateful query groups the accepted events by user (or order) with
-   ``applyInPandasWithState`` and an event-time timeout.  Each key keeps only
-   what the rule needs: the buffered failures and pending deadlines of a
-   burst, the last few events for a pattern, or the one open order creation.
-   Deadlines fire when the watermark shows no earlier event can still come.
-
-Accepted events never go back in time, so a 1 ms watermark delay drops
-nothing; at end of input a marker moves the watermark past every pending
-deadline.  Spark's clock for these queries runs at one millisecond for each
-second of event time, so that any event time fits the range of its timestamps
-and of those in pandas.
+Each micro-batch goes through the rules of ``operators.sequences``, the same
+DataFrame steps as in the batch jobs, together with the few earlier events that
+can still matter:
+
+1. Redelivered copies of an event id are merged, and events older than one
+   that arrived before them are dropped (equal times are kept), across batch
+   borders too.  So accepted events never go back in time, and the newest one
+   is the clock.
+2. The rule runs over the accepted events and those carried on from earlier
+   batches: the events within its reach, or the orders still open.  Results
+   that no later event can change are written at once; deadlines count as
+   passed when the clock has passed them.
+3. What can still matter is carried on.
+
+A long backlog that arrives at once is one large batch job: it is spread by key
+and time and may spill, and nothing is held in Python.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.durations import to_seconds
 from eventide.operators.arrival import prior_high_water
-from eventide.session import ship_package, use_rocksdb_state
+from eventide.operators.sequences import adjacent_runs, deadline_bursts, next_event_outcome
 from eventide.streaming import gate
 from eventide.streaming.folders import last_state, read_batches, write_once
 
-ACCEPTED_SCHEMA = "key bigint, event_id bigint, event_type string, sec bigint, ts timestamp, batch_id bigint"
-
-
-class FeedGate:
-    """Stage 1: dedup and arrival-order lateness for a typed event feed."""
-
-    def __init__(self, run_root: str, key_col: str):
-        self.key_col = key_col
-        self.state_root = f"{run_root}/gate_state"
-        self.edges_root = f"{run_root}/gate_edges"
-        self.staging_root = f"{run_root}/accepted"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(
-            F.col(self.key_col).alias("key"), "event_id", "event_type", F.col("event_time").alias("sec")
-        ).dropDuplicates(["event_id"])
-        # Copies of an event accepted in an earlier batch: only those at the
-        # carried high-water time could pass the lateness test again.
-        edges = last_state(spark, self.edges_root, batch_id)
-        if edges is not None:
-            rows = rows.join(edges.select("event_id"), "event_id", "left_anti")
-        carried = gate.carried_high_water(batch, self.state_root, batch_id)
-        rows = rows.persist()
-        marked = prior_high_water(
-            rows, "event_id", "sec", carried=None if carried is None else F.lit(carried)
-        )
-        accepted = marked.where(F.col("prior_max").isNull() | (F.col("sec") >= F.col("prior_max")))
-        accepted = accepted.select("key", "event_id", "event_type", "sec", F.timestamp_millis("sec").alias("ts"))
-        accepted = accepted.persist()
-        try:
-            write_once(accepted, self.staging_root, batch_id)
-            batch_max = accepted.agg(F.max("sec")).first()[0]
-            hw = max([v for v in (carried, batch_max) if v is not None], default=None)
-            new_edges = accepted.where(F.col("sec") == F.lit(hw)).select("event_id")
-            if edges is not None and carried == hw:
-                new_edges = new_edges.unionByName(edges.select("event_id"))
-            write_once(new_edges, self.edges_root, batch_id)
-        finally:
-            accepted.unpersist()
-            rows.unpersist()
-        gate.save_high_water(batch, self.state_root, batch_id, hw)
-
-    def end_of_input(self, spark: SparkSession, reach: int) -> None:
-        end = gate.end_of_input_sec(spark, self.state_root, reach)
-        marker = spark.range(1).selectExpr(
-            "CAST(NULL AS BIGINT) AS key",
-            "CAST(NULL AS BIGINT) AS event_id",
-            "CAST(NULL AS STRING) AS event_type",
-            f"CAST({end} AS BIGINT) AS sec",
-            f"timestamp_millis({end}) AS ts",
-        )
-        gate.write_end_marker(marker, self.staging_root)
+EVENT = "key bigint, event_id bigint, event_type string, sec bigint"
 
 
 # ---------------------------------------------------------------- rules
 #
-# A rule is applied to a *bucket* of keys at a time (keys hashed into a fixed
-# number of buckets): one call of the state function handles every key of the
-# bucket that has new events or due deadlines, which keeps the per-call cost
-# of the Python worker off the per-key path.  The bucket's state holds one
-# small entry per key that is still waiting for something.
+# ``find`` runs a rule over new (``fresh``) and carried events.  ``final`` picks
+# the results that can't change any more and were not final when the clock
+# stood at ``since``; ``waiting`` picks the events to carry on.  ``until`` is the
+# clock now; null means that the input has ended.
 
 
+@dataclass(frozen=True)
 class BurstRule:
     """Per user: failures buffer until deadlines (see ``operators.sequences.deadline_bursts``)."""
 
-    out_schema = "user_id bigint, first_sec bigint, last_sec bigint, failures bigint"
-    state_schema = "keys array<bigint>, buf array<array<bigint>>, deadlines array<array<bigint>>"
+    gap: int
+    min_count: int
+    failure: str = "fail"
+    schema = "user_id bigint, first_sec bigint, last_sec bigint, failures bigint"
 
-    def __init__(self, gap: int, min_count: int, failure: str = "fail"):
-        self.gap, self.min_count, self.failure = gap, min_count, failure
-        self.reach = gap
+    def find(self, events: DataFrame) -> DataFrame:
+        failed = F.col("event_type") == self.failure
+        return deadline_bursts(events, "key", "sec", ["event_id"], failed, self.gap, self.min_count, ["event_id"])
 
-    def load(self, state):
-        keys, bufs, deadlines = state
-        return {k: [list(b), list(d)] for k, b, d in zip(keys, bufs, deadlines)}
+    def final(self, found: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        # Events at a deadline's own time still come before it.
+        closed = F.lit(True) if until is None else F.col("closed_sec") < until
+        if since is not None:
+            closed &= F.col("closed_sec") >= since
+        return found.where(closed).select(F.col("key").alias("user_id"), "first_sec", "last_sec", F.col("hits").alias("failures"))
 
-    def dump(self, entries):
-        keys = list(entries)
-        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
+    def waiting(self, events: DataFrame, found: DataFrame, until: int) -> DataFrame:
+        return events.where(F.col("sec") >= until - 2 * self.gap)
 
-    def new(self):
-        return [[], []]
 
-    def _fire(self, key, entry, limit, out):
-        buf, deadlines = entry
-        while deadlines and deadlines[0] < limit:
-            deadlines.pop(0)
-            if len(buf) >= self.min_count:
-                out.append((key, buf[0], buf[-1], len(buf)))
-            buf.clear()
-
-    def events(self, key, entry, rows, out):
-        buf, deadlines = entry
-        for sec, _, etype in rows:
-            self._fire(key, entry, sec, out)
-            if etype == self.failure:
-                buf.append(sec)
-                deadlines.append(sec + self.gap)
-            else:
-                buf.clear()
+@dataclass(frozen=True)
+class RunRule:
+    """Per user: ``length`` adjacent failures, the last less than ``within`` after the first."""
 
-    def settle(self, key, entry, watermark_ms, out):
-        """Fire what is due; return the next timeout (ms) or None when done."""
-        self._fire(key, entry, watermark_ms / 1000.0, out)
-        return entry[1][0] * 1000 if entry[1] else None
+    length: int
+    within: int
+    failure: str = "fail"
+    schema = "user_id bigint, first_sec bigint, last_sec bigint, first_event_id bigint, last_event_id bigint"
 
+    def find(self, events: DataFrame) -> DataFrame:
+        marked = events.withColumn("mark", F.struct("event_id", "fresh"))
+        failed = F.col("event_type") == self.failure
+        return adjacent_runs(marked, "key", "sec", ["event_id"], failed, self.length, self.within, "mark", ["event_id"])
 
-class RunRule:
-    """Per user: ``length`` adjacent failures, the last less than ``within`` after the first."""
+    def final(self, found: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        ids = [F.col(f"{end}_id.event_id").alias(f"{end}_event_id") for end in ("first", "last")]
+        return found.where("last_id.fresh").select(F.col("key").alias("user_id"), "first_sec", "last_sec", *ids)
 
-    out_schema = "user_id bigint, first_sec bigint, last_sec bigint, first_event_id bigint, last_event_id bigint"
-    state_schema = "keys array<bigint>, secs array<array<bigint>>, ids array<array<bigint>>, fails array<array<boolean>>"
-
-    def __init__(self, length: int, within: int, failure: str = "fail"):
-        self.length, self.within, self.failure = length, within, failure
-        self.reach = within
-
-    def load(self, state):
-        keys, secs, ids, fails = state
-        return {k: [list(a), list(b), list(c)] for k, a, b, c in zip(keys, secs, ids, fails)}
-
-    def dump(self, entries):
-        keys = list(entries)
-        return (keys, *[[entries[k][i] for k in keys] for i in range(3)])
-
-    def new(self):
-        return [[], [], []]
-
-    def events(self, key, entry, rows, out):
-        secs, ids, fails = entry
-        for sec, eid, etype in rows:
-            fail = etype == self.failure
-            if fail and len(fails) == self.length - 1 and all(fails) and (not secs or sec < secs[0] + self.within):
-                first_sec, first_id = (secs[0], ids[0]) if secs else (sec, eid)
-                out.append((key, first_sec, sec, first_id, eid))
-            secs.append(sec)
-            ids.append(eid)
-            fails.append(fail)
-            if len(secs) > self.length - 1:
-                del secs[0], ids[0], fails[0]
-
-    def settle(self, key, entry, watermark_ms, out):
-        # Kept events older than the watermark minus ``within`` can no longer
-        # start a run with anything still to come.
-        secs = entry[0]
-        if secs and (secs[-1] + self.within) * 1000 > watermark_ms:
-            return (secs[-1] + self.within) * 1000
-        return None
+    def waiting(self, events: DataFrame, found: DataFrame, until: int) -> DataFrame:
+        return events.where(F.col("sec") > until - self.within)
 
 
+@dataclass(frozen=True)
 class OrderRule:
-    """Per order: the very next event settles an open creation (strict matching)."""
-
-    out_schema = "order_id bigint, create_event_id bigint, created_sec bigint, resolved_sec bigint, status string"
-    state_schema = "keys array<bigint>, open_sec array<bigint>, open_id array<bigint>"
-
-    def __init__(self, within: int, create: str = "create", pay: str = "pay"):
-        self.within, self.create, self.pay = within, create, pay
-        self.reach = within
-
-    def load(self, state):
-        keys, secs, ids = state
-        return {k: [s, i] for k, s, i in zip(keys, secs, ids)}
-
-    def dump(self, entries):
-        keys = list(entries)
-        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
-
-    def new(self):
-        return [None, None]
-
-    def events(self, key, entry, rows, out):
-        for sec, eid, etype in rows:
-            open_sec, open_id = entry
-            if open_sec is not None:
-                if sec - open_sec >= self.within:
-                    out.append((key, open_id, open_sec, open_sec + self.within, "timeout"))
-                elif etype == self.pay:
-                    out.append((key, open_id, open_sec, sec, "paid"))
-                else:
-                    out.append((key, open_id, open_sec, sec, "interrupted"))
-                entry[0] = entry[1] = None
-            if etype == self.create:
-                entry[0], entry[1] = sec, eid
-
-    def settle(self, key, entry, watermark_ms, out):
-        open_sec, open_id = entry
-        if open_sec is None:
-            return None
-        deadline_ms = (open_sec + self.within) * 1000
-        # No event earlier than the deadline can still come once the watermark
-        # (newest time minus 1 ms) reaches the deadline minus 1 ms.
-        if watermark_ms >= deadline_ms - 1:
-            out.append((key, open_id, open_sec, open_sec + self.within, "timeout"))
-            entry[0] = entry[1] = None
-            return None
-        return deadline_ms - 2
-
-
-class RelaxedOrderRule:
-    """Per order: a pay settles every open creation it comes less than
-    ``within`` after, whatever lies between (relaxed matching)."""
-
-    out_schema = OrderRule.out_schema
-    state_schema = "keys array<bigint>, open_sec array<array<bigint>>, open_id array<array<bigint>>"
-
-    def __init__(self, within: int, create: str = "create", pay: str = "pay"):
-        self.within, self.create, self.pay = within, create, pay
-        self.reach = within
-
-    def load(self, state):
-        keys, secs, ids = state
-        return {k: [list(a), list(b)] for k, a, b in zip(keys, secs, ids)}
-
-    def dump(self, entries):
-        keys = list(entries)
-        return (keys, [entries[k][0] for k in keys], [entries[k][1] for k in keys])
-
-    def new(self):
-        return [[], []]
-
-    def _expire(self, key, entry, before_sec, out):
-        secs, ids = entry
-        keep = [(c, i) for c, i in zip(secs, ids) if c + self.within > before_sec]
-        for c, i in zip(secs, ids):
-            if c + self.within <= before_sec:
-                out.append((key, i, c, c + self.within, "timeout"))
-        entry[0], entry[1] = [c for c, _ in keep], [i for _, i in keep]
-
-    def events(self, key, entry, rows, out):
-        for sec, eid, etype in rows:
-            self._expire(key, entry, sec, out)
-            if etype == self.pay:
-                for c, i in zip(*entry):
-                    out.append((key, i, c, sec, "paid"))
-                entry[0], entry[1] = [], []
-            elif etype == self.create:
-                entry[0].append(sec)
-                entry[1].append(eid)
-
-    def settle(self, key, entry, watermark_ms, out):
-        # Creations whose deadline the watermark has reached can no longer be paid.
-        self._expire(key, entry, (watermark_ms + 1) // 1000, out)
-        if not entry[0]:
-            return None
-        return (min(entry[0]) + self.within) * 1000 - 2
-
-
-def bucket_step(rule):
-    """The ``applyInPandasWithState`` function that runs ``rule`` for a bucket of keys."""
-    columns = [f.split()[0] for f in rule.out_schema.split(", ")]
-
-    def step(bucket, pdfs, state: GroupState):
-        entries = rule.load(state.get) if state.exists else {}
-        out: list = []
-        if not state.hasTimedOut:
-            per_key: dict = {}
-            for pdf in pdfs:
-                for key, sec, eid, etype in zip(
-                    pdf["key"].tolist(), pdf["sec"].tolist(), pdf["event_id"].tolist(), pdf["event_type"].tolist()
-                ):
-                    if key is None or key != key:
-                        continue  # the end-of-input marker only moves the watermark
-                    per_key.setdefault(int(key), []).append((int(sec), int(eid), etype))
-            for key, rows in per_key.items():
-                rows.sort(key=lambda r: (r[0], r[1]))
-                entry = entries.get(key) or rule.new()
-                rule.events(key, entry, rows, out)
-                entries[key] = entry
-        # The clock's milliseconds are seconds of event time; rules take milliseconds of it.
-        clock = state.getCurrentWatermarkMs()
-        watermark = (clock + 1) * 1000 - 1
-        waiting, next_ms = {}, None
-        for key, entry in entries.items():
-            due = rule.settle(key, entry, watermark, out)
-            if due is not None:
-                waiting[key] = entry
-                next_ms = due if next_ms is None else min(next_ms, due)
-        if waiting:
-            state.update(rule.dump(waiting))
-            state.setTimeoutTimestamp(max((next_ms + 1) // 1000 - 1, clock + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    return step
+    """Per order: what settles each creation (see ``operators.sequences.next_event_outcome``)."""
+
+    within: int
+    strict: bool = True
+    create: str = "create"
+    pay: str = "pay"
+    schema = "order_id bigint, create_event_id bigint, created_sec bigint, resolved_sec bigint, status string"
+
+    def find(self, events: DataFrame) -> DataFrame:
+        created, paid = F.col("event_type") == self.create, F.col("event_type") == self.pay
+        return next_event_outcome(events, "key", "sec", ["event_id"], created, paid, self.within, "event_id", ["event_id"], self.strict)
+
+    def _open(self, until: int | None) -> Column:
+        """Without a payment so far, and not yet too late for one."""
+        return F.lit(False) if until is None else (F.col("status") == "timeout") & (F.col("resolved_sec") > until)
+
+    def final(self, found: DataFrame, since: int | None, until: int | None) -> DataFrame:
+        names = {"key": "order_id", "start_id": "create_event_id", "start_sec": "created_sec"}
+        return found.where(~self._open(until)).withColumnsRenamed(names)
+
+    def waiting(self, events: DataFrame, found: DataFrame, until: int) -> DataFrame:
+        return found.where(self._open(until)).select(
+            "key", F.col("start_id").alias("event_id"), F.lit(self.create).alias("event_type"), F.col("start_sec").alias("sec")
+        )
 
 
 # ------------------------------------------------------------------ jobs
 
 
 class SequenceStreamJob:
-    """Gate plus one stateful rule over a typed event feed.
-
-    ``key_buckets`` is the number of hash buckets keys are grouped into for
-    the state function.  Fewer buckets mean fewer Python calls per
-    micro-batch; more buckets mean less state per bucket, which is read and
-    rewritten whole whenever the bucket sees an event.  By default it is
-    ``BUCKETS_PER_PARTITION`` times the session's shuffle partitions, so the
-    state per bucket stays about the same as a cluster and its partition
-    count grow.
+    """One rule over a typed event feed.
+
+    Results are appended to ``results_root``, and those of each status in
+    ``sinks`` also to a folder of their own.  They depend neither on how the
+    feed is split into files and batches nor on restarts.
     """
 
-    BUCKETS_PER_PARTITION = 16
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        run_root: str,
-        key_col: str,
-        rule,
-        key_buckets: int | None = None,
-        sinks: tuple[str, ...] = (),
-    ):
-        self.spark = spark
-        self.root = run_root
-        self.gate = FeedGate(run_root, key_col)
-        self.rule = rule
-        if key_buckets is None:
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            key_buckets = self.BUCKETS_PER_PARTITION * partitions
-        self.key_buckets = key_buckets
+    def __init__(self, spark: SparkSession, run_root: str, key_col: str, rule, sinks: tuple[str, ...] = ()):
+        self.spark, self.root, self.key_col, self.rule = spark, run_root, key_col, rule
+        self.clock_root = f"{run_root}/clock"
+        self.newest_root = f"{run_root}/newest"
+        self.waiting_root = f"{run_root}/waiting"
         self.results_root = f"{run_root}/results"
         self.sinks = {status: f"{run_root}/{status}" for status in sinks}
 
-    def _write(self, matched: DataFrame, batch_id: int) -> None:
-        """All results of a batch, and those of each status in ``sinks`` to a folder of their own."""
-        matched = matched.persist()
+    def _batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col(self.key_col).alias("key"), "event_id", "event_type", F.col("event_time").alias("sec"))
+        rows = rows.dropDuplicates(["event_id"])
+        # Copies of an event of an earlier batch: only those at the newest time could pass as new.
+        newest = last_state(self.spark, self.newest_root, batch_id)
+        if newest is not None:
+            rows = rows.join(newest, "event_id", "left_anti")
+        since = gate.carried_high_water(batch, self.clock_root, batch_id)
+        rows = rows.persist()
+        marked = prior_high_water(rows, "event_id", "sec", carried=None if since is None else F.lit(since))
+        accepted = marked.where(F.col("prior_max").isNull() | (F.col("sec") >= F.col("prior_max"))).drop("prior_max").persist()
+        try:
+            seen = accepted.agg(F.max("sec")).first()[0]
+            until = since if seen is None else seen  # accepted events are never older than the clock
+            if until is not None:
+                self._apply(accepted, batch_id, since, until)
+            at_newest = accepted.where(F.col("sec") == F.lit(until)).select("event_id")
+            if newest is not None and since == until:
+                at_newest = at_newest.union(newest.select("event_id"))
+            write_once(at_newest, self.newest_root, batch_id)
+        finally:
+            accepted.unpersist()
+            rows.unpersist()
+        gate.save_high_water(batch, self.clock_root, batch_id, until)
+
+    def _apply(self, accepted: DataFrame, batch_id: int, since: int | None, until: int | None) -> None:
+        events = accepted.withColumn("fresh", F.lit(True))
+        carried = last_state(self.spark, self.waiting_root, batch_id)
+        if carried is not None:
+            events = events.unionByName(carried.withColumn("fresh", F.lit(False)))
+        found = self.rule.find(events).persist()
         try:
+            final = self.rule.final(found, since, until)
             for status, folder in self.sinks.items():
-                write_once(matched.where(F.col("status") == status), folder, batch_id)
-            write_once(matched, self.results_root, batch_id)
+                write_once(final.where(F.col("status") == status), folder, batch_id)
+            write_once(final, self.results_root, batch_id)
+            if until is not None:
+                waiting = self.rule.waiting(events, found, until)
+                write_once(waiting.select("key", "event_id", "event_type", "sec"), self.waiting_root, batch_id)
         finally:
-            matched.unpersist()
-
-    def start_gate(self, events: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
-        return (
-            events.writeStream.foreachBatch(self.gate)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"}))
-            .start()
-        )
+            found.unpersist()
 
-    def start_rule(self, checkpoint: str, **trigger) -> StreamingQuery:
-        ship_package(self.spark)
-        use_rocksdb_state(self.spark)
-        accepted = self.spark.readStream.schema(ACCEPTED_SCHEMA).parquet(self.gate.staging_root)
-        bucket = F.pmod(F.xxhash64("key"), F.lit(self.key_buckets)).alias("bucket")
-        matched = (
-            accepted.withWatermark("ts", "1 millisecond")
-            .select(bucket, "key", "event_id", "event_type", "sec", "ts")
-            .groupBy("bucket")
-            .applyInPandasWithState(
-                bucket_step(self.rule),
-                self.rule.out_schema,
-                self.rule.state_schema,
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-        )
+    def start(self, events: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return (
-            matched.writeStream.outputMode("append")
-            .foreachBatch(self._write)
+            events.writeStream.foreachBatch(self._batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start()
         )
 
     def end_of_input(self) -> None:
-        """Let every pending deadline fire: the input has ended."""
-        self.gate.end_of_input(self.spark, self.rule.reach)
+        """Let every pending deadline pass: the input has ended."""
+        clock = last_state(self.spark, self.clock_root, gate.END_BATCH_ID)
+        since = None if clock is None else clock.first()["hw"]
+        self._apply(self.spark.createDataFrame([], EVENT), gate.END_BATCH_ID, since, None)
 
     def results(self) -> DataFrame:
-        return read_batches(self.spark, self.results_root, f"{self.rule.out_schema}, batch_id bigint").drop("batch_id")
+        return read_batches(self.spark, self.results_root, f"{self.rule.schema}, batch_id bigint").drop("batch_id")
 
     def run_to_end(self, events: DataFrame) -> DataFrame:
-        q = self.start_gate(events, f"{self.root}/checkpoints/gate", availableNow=True)
-        q.awaitTermination()
+        """Process everything available, let all deadlines pass, return all results."""
+        self.start(events, f"{self.root}/checkpoint", availableNow=True).awaitTermination()
         self.end_of_input()
-        q = self.start_rule(f"{self.root}/checkpoints/rule", availableNow=True)
-        q.awaitTermination()
         return self.results()
 
 
@@ -429,5 +211,4 @@ def login_pairs_job(spark: SparkSession, run_root: str, gap="2 seconds", length:
 
 
 def order_timeouts_job(spark: SparkSession, run_root: str, within="15 minutes", strict: bool = True) -> SequenceStreamJob:
-    rule = OrderRule(to_seconds(within)) if strict else RelaxedOrderRule(to_seconds(within))
-    return SequenceStreamJob(spark, run_root, "order_id", rule, sinks=("paid", "timeout"))
+    return SequenceStreamJob(spark, run_root, "order_id", OrderRule(to_seconds(within), strict), sinks=("paid", "timeout"))

@@ -4,7 +4,9 @@ files and micro-batches, nor on stops and restarts."""
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import ingest
@@ -74,11 +76,10 @@ def test_login_alert_streams_survive_restarts(spark, sf001, scratch_dir):
         run = os.path.join(scratch_dir, name)
         j = job(spark, run)
         source = spark.readStream.schema(LOGIN_EVENT_SCHEMA).option("maxFilesPerTrigger", "2").parquet(landing + "/*")
-        j.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
-        # A second start of the same gate finds nothing new and repeats nothing.
-        j.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
+        j.start(source, f"{run}/checkpoint", availableNow=True).awaitTermination()
+        # A second start finds nothing new and repeats nothing.
+        j.start(source, f"{run}/checkpoint", availableNow=True).awaitTermination()
         j.end_of_input()
-        j.start_rule(f"{run}/checkpoints/rule", availableNow=True).awaitTermination()
         out = j.results().select(
             "user_id",
             F.timestamp_seconds("first_sec").alias("first_ts"),
@@ -127,9 +128,8 @@ def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir)
         run = os.path.join(scratch_dir, f"orders-{strict}")
         job = sequences.order_timeouts_job(spark, run, strict=strict)
         source = spark.readStream.schema(ORDER_EVENT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing + "/*")
-        job.start_gate(source, f"{run}/checkpoints/gate", availableNow=True).awaitTermination()
+        job.start(source, f"{run}/checkpoint", availableNow=True).awaitTermination()
         job.end_of_input()
-        job.start_rule(f"{run}/checkpoints/rule", availableNow=True).awaitTermination()
         out = job.results().select(
             "order_id",
             "create_event_id",
@@ -142,3 +142,27 @@ def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir)
             sunk = spark.read.parquet(job.sinks[status])
             assert sunk.select("status").distinct().collect() == [(status,)]
             assert sunk.count() == out.where(F.col("status") == status).count()
+
+
+@pytest.mark.parametrize("pieces", [1, 7])
+def test_alerts_do_not_depend_on_the_split(spark, scratch_dir, pieces):
+    """Made-up attempts within a few seconds of each other, many at equal times, with copies and late ones."""
+    rng = random.Random(12)
+    rows, sec = [], 100
+    for k in range(400):
+        sec += rng.choice([0, 0, 0, 1, 1, 2, 5])
+        late = rng.random() < 0.05
+        rows.append((k, rng.randint(1, 4), None, rng.choice(["fail", "fail", "fail", "success", None]), sec - 3 * late))
+    rows = sorted(rows + rng.sample(rows, 30))
+    table = spark.createDataFrame(rows, LOGIN_EVENT_SCHEMA)
+    os.makedirs(f"{scratch_dir}/tables")
+    table.toPandas().to_parquet(f"{scratch_dir}/tables/login_events.parquet")
+    _land(spark, table, f"{scratch_dir}/in", "event_id", pieces)
+    for name, job, sql in [
+        ("pairs", sequences.login_pairs_job(spark, f"{scratch_dir}/pairs"), lateness_sql.STREAM_LOGIN_PAIRS),
+        ("bursts", sequences.login_bursts_job(spark, f"{scratch_dir}/bursts"), lateness_sql.STREAM_LOGIN_BURSTS),
+    ]:
+        source = spark.readStream.schema(LOGIN_EVENT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(f"{scratch_dir}/in/*")
+        out = job.run_to_end(source)
+        renamed = out.select("user_id", F.timestamp_seconds("first_sec").alias("first_ts"), F.timestamp_seconds("last_sec").alias("last_ts"), *out.columns[3:])
+        assert assert_same_rows(renamed, f"{scratch_dir}/tables", sql) > 10, name
