@@ -45,15 +45,13 @@ def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return name
 
 
-def _names(data: np.ndarray, size: int, width: int) -> np.ndarray:
-    """Names of the strings of ``size`` bytes from each position, from names for ``width`` bytes."""
+def _names(data: np.ndarray, size: int, width: int, place: np.ndarray) -> np.ndarray:
+    """Names of the strings of ``size`` bytes from these positions, from names for ``width`` bytes."""
     name, covered = data.astype(np.uint64) + np.uint64(1), 1
     while covered < width:
         n = max(0, len(name) - 2 * covered)
         name, covered = _triple(name[:n], name[covered : covered + n], name[2 * covered : 2 * covered + n]), 3 * covered
-    n = max(0, len(data) - size + 1)
-    middle, last = min(width, size - width), size - width
-    return mix(_triple(name[:n], name[middle : middle + n], name[last : last + n]))
+    return mix(_triple(name[place], name[place + min(width, size - width)], name[place + size - width]))
 
 
 def _fitting(starts: np.ndarray, n: int, size: int) -> np.ndarray:
@@ -70,11 +68,11 @@ def _samples(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     covered = np.isin(np.arange(_PERIOD), _COVER)
     places, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first, some, own in parts(data, starts):
-        name = _names(some, _SEED, 9)
-        within = np.arange(len(name)) - np.repeat(own[:-1], np.diff(own))[: len(name)]
-        place = np.flatnonzero(covered[within % _PERIOD] & _fitting(own, len(name), _SEED))
+        n = max(0, len(some) - _SEED + 1)
+        within = np.arange(n) - np.repeat(own[:-1], np.diff(own))[:n]
+        place = np.flatnonzero(covered[within % _PERIOD] & _fitting(own, n, _SEED))
         places.append(place + starts[first])
-        names.append(name[place])
+        names.append(_names(some, _SEED, 9, place))
     return np.concatenate(places), np.concatenate(names)
 
 
@@ -113,7 +111,7 @@ def _strings(data: np.ndarray, starts: np.ndarray, replies: list[tuple], bits: i
         if here.any():
             here = np.flatnonzero(here & _fitting(own, len(here), LENGTH))
             places.append(here + starts[first])
-            names.append(_names(some, LENGTH, 27)[here])
+            names.append(_names(some, LENGTH, 27, here))
     place = np.concatenate(places)
     return place, np.concatenate(names), np.searchsorted(starts, place, "right") - 1
 
@@ -157,9 +155,12 @@ def _answer(shard: int, rows: list[tuple]):
 def _remove(bits: int):
     def remove(block: int, keys: pa.Array, data: np.ndarray, starts: np.ndarray, replies: list[tuple]) -> pa.Table:
         place, name, text = _strings(data, starts, replies, bits)
-        _, first, number = np.unique(name, return_index=True, return_inverse=True)
+        order = np.argsort(name)
+        new = np.diff(name[order], prepend=~name[order[:1]]) != 0
+        first = np.minimum.reduceat(text[order], np.flatnonzero(new)) if len(name) else text
+        number = np.cumsum(new) - 1
         earlier = _bits(replies, _STRINGS)[number] if len(name) else np.zeros(0, bool)
-        gone = place[earlier | (text > text[first][number])]
+        gone = place[order[earlier | (text[order] > first[number])]]
         edges = np.zeros(len(data) + 1, np.int32)
         np.add.at(edges, gone, 1)
         np.add.at(edges, gone + LENGTH, -1)
