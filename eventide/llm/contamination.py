@@ -10,6 +10,7 @@ Words are runs of letters and digits, lower-cased in ASCII only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import types as T
 
 from eventide.llm.fmindex import FMIndex
 from eventide.llm.textcolumn import add_from_text
-from eventide.llm.wordbytes import ALPHANUMERIC, LOWER, parts, text_bytes, word_hashes, word_spans
+from eventide.llm.wordbytes import ALPHANUMERIC, LOWER, PART_BYTES, distinct, parts, pieces, text_bytes, word_hashes, word_spans
 
 WINDOW = 13
-_PART_BYTES = 16 << 20
+_PART_BYTES = 16 << 20  # of the benchmark, sent together
+_WINDOWS = 1 << 18  # searched at a time
+_INDEXED = 1 << 21  # words in one index
 _SPAN = T.StructType([T.StructField(n, T.LongType()) for n in ("first_word", "end_word", "first_byte", "end_byte")])
 _HITS = T.StructType(
     [
@@ -36,44 +39,76 @@ _HITS = T.StructType(
 
 @dataclass(frozen=True)
 class _Phrases:
-    """Benchmark windows as numbers of the words in ``vocabulary`` (from 1), aligned to the right."""
+    """The benchmark's texts as numbers of the words in ``vocabulary`` (from 1), one text after the other.
+
+    Windows are places in that sequence, so the benchmark takes less space than as text.
+    """
 
     vocabulary: np.ndarray
-    patterns: np.ndarray
-    lengths: np.ndarray
-    owner: np.ndarray  # the item of each window
+    words: np.ndarray
+    first: np.ndarray  # each item's first word, and the end
     items: list[str]
+    window: int
+
+    def shortest(self) -> int:
+        sizes = np.diff(self.first)
+        return int(np.minimum(sizes[sizes > 0], self.window).min(initial=self.window))
+
+    def windows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """End, length and item of all windows, a bounded number at a time."""
+        for start in range(0, len(self.words), _WINDOWS):
+            at = np.arange(start, min(start + _WINDOWS, len(self.words)))
+            item = np.searchsorted(self.first, at, "right") - 1
+            length = np.minimum(self.first[item + 1] - self.first[item], self.window)
+            fits = at + length <= self.first[item + 1]
+            yield (at + length)[fits], length[fits], item[fits]
 
 
 def _words(column: pa.Array):
-    """Word hashes, text numbers and byte spans within each text, part by part."""
+    """Hash, text number, place in the text and byte span of every word, some texts or a piece of a long text at a time."""
     data, starts = text_bytes(column)
     for first, some, own in parts(data, starts):
-        some = LOWER[some]
-        begin, end, text = word_spans(some, own, ALPHANUMERIC)
-        yield word_hashes(some, begin, end), text + first, begin - own[text], end - own[text]
+        long = len(some) > 2 * PART_BYTES  # then it is a single text
+        offset = before = 0
+        for piece in pieces(some, ALPHANUMERIC) if long else [some]:
+            piece = LOWER[piece]
+            begin, end, text = word_spans(piece, np.array([0, len(piece)]) if long else own, ALPHANUMERIC)
+            place = before + np.arange(len(text)) - np.searchsorted(text, text)
+            shift = offset - own[text]
+            yield word_hashes(piece, begin, end), text + first, place, begin + shift, end + shift
+            offset, before = offset + len(piece), before + len(text)
 
 
 def _phrases(items: list[str], texts: pa.Array, window: int) -> _Phrases:
-    found = list(_words(texts))
-    hashes = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.uint64)
-    text = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.int64)
-    vocabulary, number = np.unique(hashes, return_inverse=True)
-    counts = np.bincount(text, minlength=len(items))
-    first = np.cumsum(counts) - counts
-    size = np.minimum(counts, window)
-    windows = np.where(counts > 0, counts - size + 1, 0)
-    owner = np.repeat(np.arange(len(items)), windows)
-    at = first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    patterns = np.zeros((len(owner), window), np.int64)
-    for k in range(1, window + 1):
-        has = size[owner] >= k
-        patterns[has, -k] = number[(at + size[owner] - k)[has]] + 1
-    return _Phrases(vocabulary, patterns, size[owner], owner, items)
+    found = [(hashes, np.bincount(text, minlength=len(items))) for hashes, text, *_ in _words(texts)]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *[f[0] for f in found]])
+    vocabulary = distinct(hashes)
+    counts = sum((f[1] for f in found), np.zeros(len(items), np.int64))
+    number = (np.searchsorted(vocabulary, hashes) + 1).astype(np.int32)
+    return _Phrases(vocabulary, number, np.concatenate([[0], np.cumsum(counts)]), items, window)
+
+
+def _occurrences(phrases: _Phrases, symbols: np.ndarray, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Place, length and item of all windows in runs of words, where ``opens`` marks each run's first word.
+
+    Long sequences are indexed in parts that overlap by a window less a word, so some places come twice.
+    """
+    for start in range(0, len(symbols), _INDEXED):
+        part = slice(start, start + _INDEXED + phrases.window - 1)
+        # A word number of 0 stands before each run, so no match goes over its edge.
+        spot = np.arange(len(symbols[part])) + np.cumsum(opens[part])
+        line, source = np.zeros(spot[-1] + 1, np.int64), np.zeros(spot[-1] + 1, np.int64)
+        line[spot], source[spot] = symbols[part], np.arange(start, start + len(spot))
+        index = FMIndex(line)
+        for ends, lengths, item in phrases.windows():
+            low, high = index.search(phrases.words, ends, lengths)
+            which = np.repeat(np.arange(len(low)), high - low)
+            rows = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high + low, high - low) + low[which]
+            yield source[index.locate(rows)], lengths[which], item[which]
 
 
 def _finder(phrases: _Phrases):
-    shortest = int(phrases.lengths.min(initial=WINDOW))
+    shortest = phrases.shortest()
 
     def number(hashes: np.ndarray) -> np.ndarray:
         if not len(phrases.vocabulary):
@@ -82,46 +117,37 @@ def _finder(phrases: _Phrases):
         return np.where(phrases.vocabulary[at] == hashes, at + 1, 0).astype(np.int32)
 
     def find(column: pa.Array) -> list[dict]:
-        counts, kept = np.zeros(len(column), np.int64), []
-        for hashes, text, begin, end in _words(column):
-            counts += np.bincount(text, minlength=len(column))
-            place = np.arange(len(text)) - np.searchsorted(text, text)
+        counts, kept = np.zeros(len(column), np.int64), [[np.zeros(0, np.int32)] * 5]
+        for hashes, *where in _words(column):
+            counts += np.bincount(where[0], minlength=len(column))
             symbols = number(hashes)
-            starts = np.ones(len(text), bool)
-            starts[1:] = (symbols[1:] == 0) | (symbols[:-1] == 0) | (text[1:] != text[:-1])
-            breaks = np.flatnonzero(starts)
-            length = np.diff(np.append(breaks, len(text)))
-            run = np.repeat(length >= shortest, length) & (symbols > 0)
-            kept.append([x[run] for x in (symbols, text, place, begin, end, starts)])
+            # No text has 2^31 bytes, so half the space does for places.
+            kept.append([x[symbols > 0].astype(np.int32) for x in (symbols, *where)])
         out = [{"n_words": int(n), "spans": [], "items": []} for n in counts]
-        symbols, text, place, begin, end, opens = (np.concatenate(x) for x in zip(*kept)) if kept else [np.zeros(0, np.int64)] * 6
-        if not len(symbols) or not len(phrases.patterns):
+        symbols, text, place, begin, end = (np.concatenate(x) for x in zip(*kept))
+        del kept
+        opens = np.ones(len(symbols), bool)
+        opens[1:] = (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1)
+        length = np.diff(np.append(np.flatnonzero(opens), len(symbols)))
+        run = np.repeat(length >= shortest, length)
+        symbols, text, place, begin, end, opens = (x[run] for x in (symbols, text, place, begin, end, opens))
+        if not len(symbols):
             return out
-        # A word number of 0 stands before each run, so no match goes over its edge.
-        spot = np.arange(len(symbols)) + np.cumsum(opens)
-        line = np.zeros(spot[-1] + 1, np.int64)
-        line[spot] = symbols
-        source = np.zeros(len(line), np.int64)
-        source[spot] = np.arange(len(symbols))
-        index = FMIndex(line)
-        low, high = index.search(phrases.patterns, phrases.lengths)
-        which = np.repeat(np.arange(len(low)), high - low)
-        rows = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high + low, high - low) + low[which]
-        at = source[index.locate(rows)]
-        edges = np.zeros(len(symbols) + 1, np.int64)
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + phrases.lengths[which], -1)
+        edges, pairs = np.zeros(len(symbols) + 1, np.int64), []
+        for at, lengths, item in _occurrences(phrases, symbols, opens):
+            np.add.at(edges, at, 1)
+            np.add.at(edges, at + lengths, -1)
+            pairs.append(distinct(text[at].astype(np.int64) * len(phrases.items) + item))
         hit = np.cumsum(edges[:-1]) > 0
         joined = np.zeros(len(symbols), bool)  # a hit word that goes on with the span before it
-        joined[1:] = hit[1:] & hit[:-1] & (text[1:] == text[:-1]) & (place[1:] == place[:-1] + 1)
+        joined[1:] = hit[1:] & hit[:-1] & ~opens[1:]
         first = np.flatnonzero(hit & ~joined)
         last = np.flatnonzero(hit & ~np.append(joined[1:], False))
         for a, b in zip(first.tolist(), last.tolist()):
             out[text[a]]["spans"].append(
                 {"first_word": int(place[a]), "end_word": int(place[b]) + 1, "first_byte": int(begin[a]), "end_byte": int(end[b])}
             )
-        pairs = np.unique(text[at] * len(phrases.items) + phrases.owner[which])
-        for pair in pairs.tolist():
+        for pair in distinct(np.concatenate(pairs)).tolist():
             out[pair // len(phrases.items)]["items"].append(phrases.items[pair % len(phrases.items)])
         return out
 

@@ -52,12 +52,12 @@ class FMIndex:
             first = np.where(one, zeros + ones[first], first - ones[first])
         return at - first
 
-    def search(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the suffixes that begin with each pattern; patterns end at the right edge."""
-        low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self._last))
-        for k in range(1, patterns.shape[1] + 1):
+    def search(self, words: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of the suffixes that begin with each pattern: the ``lengths`` symbols of ``words`` before ``ends``."""
+        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self._last))
+        for k in range(1, int(lengths.max(initial=0)) + 1):
             live = np.flatnonzero((lengths >= k) & (low < high))
-            symbol = patterns[live, -k] + 1
+            symbol = words[ends[live] - k].astype(np.int64) + 1
             known = (symbol > 1) & (symbol < len(self._below) - 1)
             high[live[~known]] = low[live[~known]]
             live, symbol = live[known], symbol[known]

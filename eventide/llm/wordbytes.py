@@ -103,7 +103,7 @@ def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[begin]) * down[begin])
 
 
-def _pieces(data: np.ndarray, is_word: np.ndarray) -> Iterator[np.ndarray]:
+def pieces(data: np.ndarray, is_word: np.ndarray) -> Iterator[np.ndarray]:
     """A text's bytes in pieces of about PART_BYTES, cut between words."""
     first = 0
     while first < len(data):
@@ -132,7 +132,7 @@ def hashed_words(data: np.ndarray, starts: np.ndarray, is_word: np.ndarray) -> I
             yield first, n, word_hashes(some, begin, end), text
             continue
         found = []
-        for piece in _pieces(some, is_word):
+        for piece in pieces(some, is_word):
             piece = LOWER[piece]
             begin, end, _ = word_spans(piece, np.array([0, len(piece)]), is_word)
             found.append(word_hashes(piece, begin, end))
