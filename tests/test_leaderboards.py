@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import ingest
 from eventide.operators.windows import sliding_count, sliding_min
+from eventide.plans import leaderboards
 from eventide.plans.leaderboards import category_conversion_of, leaderboard, page_views_of
 from eventide.operators.ranking import leaderboard_report
 from eventide.plans.sensors import sensor_min_of
@@ -99,6 +102,14 @@ def test_window_fan_out_matches_per_row_windows(spark):
         assert mins == set(want)
 
 
+@pytest.mark.parametrize("job", ["hot_users"])
+def test_keys_are_counted_before_windows_are_spelled_out(spark, sf0001, job):
+    """Merging a row for each key and window would take many times the memory and disk."""
+    plan = getattr(leaderboards, job)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    later, windows, _ = plan.partition("Generate explode(")
+    assert windows and not re.search(r"Aggregate \[[^\]]*\b(user_id|item_id|url)#", later)
+
+
 def test_report_shows_every_ranked_entry(spark):
     end = dt.datetime(2024, 1, 1, 1, 0, tzinfo=dt.timezone.utc)
     ranked = spark.createDataFrame(
