@@ -84,9 +84,11 @@ def relay_topic(
 class BehaviorIngestJob:
     """Continuous ingest of landing behaviour log files.
 
-    Each micro-batch is parsed once; good rows go to the typed table and bad
-    lines, with their reason, to the quarantine table.  Both are written once
-    per batch, so a restarted job neither loses nor repeats lines.
+    Good rows of each micro-batch go to the typed table and bad lines, with
+    their reason, to the quarantine table.  Both are written once per batch, so
+    a restarted job neither loses nor repeats lines.  Each write parses the
+    files again: parsed lines, kept for the second one, are several times as
+    large as the files.
     """
 
     def __init__(self, spark: SparkSession, run_root: str):
@@ -96,12 +98,9 @@ class BehaviorIngestJob:
         self.rejects_root = f"{run_root}/rejects"
 
     def _batch(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_behavior(lines).persist()
-        try:
-            write_once(ingest.good(parsed, ingest.BEHAVIOR_COLUMNS), self.typed_root, batch_id)
-            write_once(ingest.rejects(parsed), self.rejects_root, batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = ingest.parse_behavior(lines)
+        write_once(ingest.good(parsed, ingest.BEHAVIOR_COLUMNS), self.typed_root, batch_id)
+        write_once(ingest.rejects(parsed), self.rejects_root, batch_id)
 
     def start(self, lines: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return (

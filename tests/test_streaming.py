@@ -120,6 +120,18 @@ def test_ingest_stream_writes_each_line_once_across_restarts(spark, sf0001, scra
     assert job.typed().count() + job.rejects().count() == lines.count()
 
 
+def test_behavior_ingest_keeps_no_parsed_lines(spark, scratch_dir, monkeypatch):
+    """They would be several times as large as the files they come from."""
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda frame, *_: kept.append(frame) or frame)
+    lines = spark.createDataFrame([(1, "1,10,7,pv,1704067200"), (2, "no fields")], "line_id bigint, line string")
+    job = text.BehaviorIngestJob(spark, os.path.join(scratch_dir, "run"))
+    job._batch(lines, 0)
+    assert [r["line_id"] for r in job.typed().collect()] == [1]
+    assert [r["line_id"] for r in job.rejects().collect()] == [2]
+    assert not kept
+
+
 def test_order_streams_match_strict_and_relaxed_rules(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     events = spark.read.parquet(f"{sf001}/order_events.parquet")
