@@ -102,7 +102,7 @@ def test_window_fan_out_matches_per_row_windows(spark):
         assert mins == set(want)
 
 
-@pytest.mark.parametrize("job", ["hot_users", "window_visitors", "hot_items_per_category", "item_window_counts"])
+@pytest.mark.parametrize("job", ["hot_users", "window_visitors", "hot_items_per_category", "item_window_counts", "url_window_counts"])
 def test_keys_are_counted_before_windows_are_spelled_out(spark, sf0001, job):
     """Merging a row for each key and window would take many times the memory and disk."""
     plan = getattr(leaderboards, job)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
