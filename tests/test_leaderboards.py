@@ -110,6 +110,32 @@ def test_keys_are_counted_before_windows_are_spelled_out(spark, sf0001, job):
     assert windows and not re.search(r"Aggregate \[[^\]]*\b(user_id|item_id|url)#", later)
 
 
+def test_keys_are_ranked_in_their_group_where_they_are_counted(spark, sf0001):
+    """Sending a row for each key and window to the ranking would take many times the log's size."""
+    plan = leaderboards.hot_items_per_category(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    later, windows, _ = plan.partition("Generate explode(")
+    assert windows and "Window" in later and "Exchange" not in later
+
+
+@pytest.mark.parametrize("size, slide", [(60, 20), (50, 20), (20, 50)])
+def test_ranks_within_groups_match_counting_each_window(spark, size, slide):
+    # Made-up rows before and after the epoch, over many stretches of windows.
+    data = [(k % 3 or None, k * k % 5, (k * 37) % 3000 - 1000) for k in range(600)]
+    df = spark.createDataFrame(data, "g int, k int, s long").withColumn("ts", F.timestamp_seconds("s"))
+    counts = {}
+    for g, k, s in data:
+        for j in range((s - size) // slide + 1, s // slide + 1):
+            held = counts.setdefault((j * slide + size, g), {})
+            held[k] = held.get(k, 0) + 1
+    want = {
+        (end, g, rank, k, n)
+        for (end, g), held in counts.items()
+        for rank, (k, n) in enumerate(sorted(held.items(), key=lambda x: (-x[1], x[0]))[:2], start=1)
+    }
+    got = [(_secs(r[0]), *r[1:]) for r in leaderboard(df, "k", "ts", size, slide, 2, ["g"]).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_report_shows_every_ranked_entry(spark):
     end = dt.datetime(2024, 1, 1, 1, 0, tzinfo=dt.timezone.utc)
     ranked = spark.createDataFrame(
